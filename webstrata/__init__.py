@@ -13,3 +13,21 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions used in Arrow UDFs are serialised with their code instead of
+    by module name, so executors need only PySpark itself.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
