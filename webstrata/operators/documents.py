@@ -32,6 +32,18 @@ FRAGMENT_FIELDS = [
 DOCUMENT_FIELDS = ["id"] + PAGE_FIELDS + FRAGMENT_FIELDS
 
 
+def spread_by_content(df: DataFrame) -> DataFrame:
+    """Hash-partition page work by content id over the shuffle partitions.
+
+    Decoding and parsing are CPU-bound; an explicit partition count keeps
+    them spread over the cluster even when the bytes involved are small
+    enough for adaptive execution to merge the partitions, and the
+    following de-duplication reuses this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "content_id")
+
+
 def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> DataFrame:
     """Payloads that some version refers to, one per content id.
 
@@ -42,7 +54,7 @@ def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> Dat
     ids = versions.select("content_id").distinct()
     data = (payload_records.where(F.col("kind") == "data")
             .select(F.col("record_id").alias("content_id"), "body"))
-    return (data.join(ids, "content_id", "left_semi")
+    return (spread_by_content(data.join(ids, "content_id", "left_semi"))
             .dropDuplicates(["content_id"])
             .withColumn("n_bytes", F.octet_length("body").cast("long")))
 
