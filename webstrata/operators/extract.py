@@ -128,3 +128,27 @@ def fragment_date_texts(responses: DataFrame) -> DataFrame:
     frags = explode_fragments(usable_pages(parse_responses(responses)))
     raw = frags.select(F.explode("date_raw").alias("raw")).distinct()
     return raw.select("raw", free_text_date(F.col("raw")).alias("ts"))
+
+
+# ------------------------------------------------------------ segmentation
+
+def segment_pages(decoded: DataFrame) -> DataFrame:
+    """Segment decoded pages in the executors into ``(content_id, response)``.
+
+    The answer has the segmentation service's JSON shape, so the result
+    feeds :func:`parse_responses` like cached service answers do.  Pages
+    pass through Python in Arrow batches, one partition at a time.
+    """
+    import pyarrow as pa
+
+    from webstrata.functions.segment import segment_json
+
+    def run(batches):
+        for b in batches:
+            ids = b.column("content_id")
+            html = b.column("html").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([segment_json(h) for h in html], pa.string())],
+                names=["content_id", "response"])
+
+    return decoded.select("content_id", "html").mapInArrow(run, schemas.SEGMENT_RESPONSES)
