@@ -75,8 +75,9 @@ def daily_captures(captures: DataFrame) -> DataFrame:
            .groupBy("site", "day").agg(F.count(F.lit(1)).alias("n_new_contents")))
     base = captures.groupBy("site", "day").agg(
         F.count(F.lit(1)).alias("n_captures"), F.count_distinct("url").alias("n_urls"))
-    return (base.join(new, ["site", "day"], "left")
-            .select("site", "day", "n_captures", "n_urls",
+    cond = base["site"].eqNullSafe(new["site"]) & (base["day"] == new["day"])
+    return (base.join(new, cond, "left")
+            .select(base["site"], base["day"], "n_captures", "n_urls",
                     F.coalesce("n_new_contents", F.lit(0)).cast("long").alias("n_new_contents")))
 
 
