@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """``df`` (broadcast when small) and its row count, capped at ``max_rows + 1``."""
+    n = df.limit(max_rows + 1).count()
+    return (F.broadcast(df) if n <= max_rows else df), n
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it.
 

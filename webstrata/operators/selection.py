@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.urls import is_forum_thread
-from webstrata.operators.broadcast import small_side
+from webstrata.operators.broadcast import sized, small_side
 
 # URLs of archived forum listings are left out of every selection.
 DEFAULT_EXCLUSIONS = ("/forum/archive/",)
@@ -28,10 +28,10 @@ def filter_sites(captures: DataFrame, sites: DataFrame | None) -> DataFrame:
     """
     if sites is None:
         return captures
-    sites = sites.select("site").distinct()
-    if sites.limit(1).count() == 0:
+    sites, n = sized(sites.select("site").distinct())
+    if n == 0:
         return captures
-    return captures.join(small_side(sites), "site", "left_semi")
+    return captures.join(sites, "site", "left_semi")
 
 
 def exclude_urls(captures: DataFrame, exclusions: Sequence[str] = DEFAULT_EXCLUSIONS) -> DataFrame:

@@ -85,10 +85,14 @@ def reject_reason() -> Column:
 
 
 def classify_captures(records: DataFrame) -> DataFrame:
-    """Typed metadata rows, one per record id, with their reject reason."""
-    return (typed_metadata(records)
-            .dropDuplicates(["record_id"])
-            .withColumn("reason", reject_reason()))
+    """Typed metadata rows, one per record id, with their reject reason.
+
+    Copies are removed on the raw records first (rows with equal ids are
+    identical), so each record is parsed once, after the shuffle, in as
+    many tasks as the shuffle has partitions.
+    """
+    distinct = records.where(F.col("kind") == "metadata").dropDuplicates(["record_id"])
+    return typed_metadata(distinct).withColumn("reason", reject_reason())
 
 
 def scan_captures(records: DataFrame) -> DataFrame:
