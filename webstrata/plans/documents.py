@@ -7,6 +7,7 @@ decoded, and each content id is decoded and parsed once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +22,39 @@ from webstrata.sinks import lines as line_sink
 
 
 class FragmentRun:
-    """The shared inputs of one fragment or event run."""
+    """The shared inputs of one fragment or event run.
+
+    A run that writes several outputs passes ``keep=True``: the versions,
+    which feed the payload prune, the documents and the stage counts, are
+    then persisted (memory, then local disk) so the metadata archive, the
+    largest input, is scanned and grouped once.  Lost blocks are recomputed
+    from the archive.  ``close`` releases them.  A single lazy result keeps
+    nothing, since nobody would release it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES):
+    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES,
+                 keep: bool = False):
         self.archive = Archive(spark, folder)
         self.days = selection.check_boundaries(boundaries)
         self.versions = versions.version_history(selected_windowed(self.archive, boundaries))
+        if keep:
+            self.versions = self.versions.persist(StorageLevel.MEMORY_AND_DISK)
         self.payloads = docs.selected_payload_ids(self.archive.payload_records(), self.versions)
         self.headers = extract.page_headers(extract.decode_payloads(self.payloads))
         self.parsed = extract.parse_responses(self.archive.responses())
         self.usable = extract.usable_pages(self.parsed)
 
+    def close(self) -> None:
+        self.versions.unpersist()
+
     def page_documents(self) -> DataFrame:
         return docs.page_documents(self.versions, self.headers)
 
     def fragment_documents(self) -> DataFrame:
-        usable_ids = self.usable.select("content_id")
-        pages = docs.page_documents(self.versions.join(usable_ids, "content_id", "left_semi"),
-                                    self.headers)
-        return docs.fragment_documents(pages, extract.explode_fragments(self.usable))
+        """Documents of versions with a payload and a usable answer (the
+        inner join with the fragments drops the others)."""
+        return docs.fragment_documents(docs.page_documents(self.versions, self.headers),
+                                       extract.explode_fragments(self.usable))
 
     def page_events(self) -> DataFrame:
         return docs.page_events(self.versions, self.headers, self.usable)
@@ -99,7 +114,7 @@ def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUN
     Failed pages are written as a rejects table next to the documents, and
     the run's stage counts are returned with the output locations.
     """
-    run = FragmentRun(spark, folder, boundaries)
+    run = FragmentRun(spark, folder, boundaries, keep=True)
     out = out or run_dir(spark, "fragment-index")
     index_docs = docs.index_documents(run.fragment_documents())
     index_docs.write.mode("overwrite").parquet(f"{out}/documents")
@@ -110,6 +125,7 @@ def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUN
         index_sink.write_bulk_files(written, f"{out}/bulk", batch_size)
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
     run.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
+    run.close()
     return {"out": out, "documents": f"{out}/documents", "failed_pages": f"{out}/failed_pages",
             "stage_counts": f"{out}/stage_counts"}
 
@@ -159,9 +175,11 @@ def page_events(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES)
 def run_page_events(spark: SparkSession, folder: str, out: str,
                     boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """Write the event lines under ``out``; failed pages go to a rejects table."""
-    run = FragmentRun(spark, folder, boundaries)
+    run = FragmentRun(spark, folder, boundaries, keep=True)
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
-    return line_sink.write_event_lines(run.page_events(), f"{out}/events")
+    lines = line_sink.write_event_lines(run.page_events(), f"{out}/events")
+    run.close()
+    return lines
 
 
 def write_event_lines(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
