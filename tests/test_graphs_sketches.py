@@ -7,7 +7,9 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.test_analytics import captures
@@ -118,16 +120,31 @@ def test_similar_pairs_recall_and_exactness(spark):
         assert v == pytest.approx(want[k])
 
 
-def test_near_duplicate_versions_are_exact_and_share_a_url(spark, data_root):
+def test_near_duplicate_versions_match_all_pairs(spark, data_root):
+    """Every pair of contents sharing a URL, scored in plain Python."""
     folder = f"{data_root}/sf0.01"
-    rows = reports.near_duplicate_versions(spark, folder).collect()
+    got = {(r["content_a"], r["content_b"]): r["similarity"]
+           for r in reports.near_duplicate_versions(spark, folder).collect()}
     caps, _ = captures(folder)
-    urls = defaultdict(set)
+    by_url = defaultdict(set)
     for c in caps:
-        urls[c["content_id"]].add(c["url"])
-    for r in rows:
-        assert r["content_a"] < r["content_b"] and r["similarity"] >= 0.8
-        assert urls[r["content_a"]] & urls[r["content_b"]]
+        by_url[c["url"]].add(c["content_id"])
+    shingles = {}
+    for r in pq.read_table(f"{folder}/payload_records.parquet").to_pylist():
+        if r["kind"] == "data" and r["record_id"] not in shingles:
+            text = regex.sub(r"<[^>]*>", "", r["body"].decode("utf-8", "replace"))
+            tok = [t for t in regex.split(r"\p{White_Space}+", text) if t]
+            shingles[r["record_id"]] = {" ".join(tok[i:i + 5]) for i in range(len(tok) - 4)}
+    want = {}
+    for ids in by_url.values():
+        for a, b in itertools.combinations(sorted(i for i in ids if shingles.get(i)), 2):
+            j = _jaccard(shingles[a], shingles[b])
+            if j >= 0.8:
+                want[(a, b)] = j
+    assert want, "the archive should hold near-duplicate versions"
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert v == pytest.approx(want[k], abs=1e-12)
 
 
 def test_bloom_prune_has_no_false_negatives(spark):

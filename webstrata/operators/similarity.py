@@ -24,13 +24,20 @@ ROWS = 5
 def token_shingles(text: Column, n: int, lower: bool) -> Column:
     """Distinct ``n``-token shingles of a text (tokens split on white space).
 
-    A text with fewer than ``n`` tokens has no shingles.
+    A text with fewer than ``n`` tokens has no shingles.  The token array
+    enters the shingle lambda as a lambda variable: a lambda that referred
+    to the split expression itself would split the text again for every
+    shingle, which is quadratic in the length of a page.
     """
     t = F.lower(text) if lower else text
     tokens = F.filter(F.split(t, r"(?U)\s+"), lambda x: x != "")
-    idx = F.sequence(F.lit(0), F.size(tokens) - n)
-    sh = F.transform(idx, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-    return F.when(F.size(tokens) >= n, F.array_distinct(sh)).otherwise(F.array().cast("array<string>"))
+
+    def of(toks: Column) -> Column:
+        sh = F.transform(F.sequence(F.lit(0), F.size(toks) - n),
+                         lambda i: F.array_join(F.slice(toks, i + 1, n), " "))
+        return F.when(F.size(toks) >= n, F.array_distinct(sh)).otherwise(F.array().cast("array<string>"))
+
+    return F.element_at(F.transform(F.array(tokens), of), 1)
 
 
 def minhash_bands(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
