@@ -98,7 +98,8 @@ def merge_version_state(current: DataFrame, partial: DataFrame) -> DataFrame:
 def merge_shard(table: VersionedTable, shard_id: str, windowed: DataFrame) -> bool:
     """Merge one shard of windowed captures into the versions table."""
     partial = version_partials(windowed)
-    return table.commit(shard_id, lambda cur: merge_version_state(cur, partial))
+    return table.commit(shard_id, lambda cur: merge_version_state(cur, partial),
+                        touched=windowed.select("window_start"))
 
 
 def _windowed(a: Archive, captures: DataFrame, boundaries) -> DataFrame:
@@ -116,7 +117,7 @@ def merge_versions(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARI
     first = F.substring("record_id", 1, 1)
     old = caps.where(first.isin(list("01234567")))
     new = caps.where(~first.isin(list("01234567")))
-    table = VersionedTable(spark, run_dir(spark, "versions"), VERSION_STATE)
+    table = VersionedTable(spark, run_dir(spark, "versions"), VERSION_STATE, partition="window_start")
     merge_shard(table, "old", _windowed(a, old, boundaries))
     merge_shard(table, "new", _windowed(a, new, boundaries))
     merge_shard(table, "new", _windowed(a, new, boundaries))

@@ -9,7 +9,8 @@ tables already written, in an order that makes a replayed micro-batch
 * aggregate views are recomputed for the days a micro-batch touches, from
   the store, and written with dynamic partition overwrite;
 * merged views are versioned tables whose commit log names the
-  micro-batches already applied.
+  micro-batches already applied; the versions table is partitioned by
+  window, so a micro-batch rewrites only the windows its captures fall in.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def stream_version_history(spark: SparkSession, stream: DataFrame, sites: DataFr
                            boundaries) -> DataFrame:
     """Keep a versions table current as captures (late ones too) arrive."""
     store = CaptureStore(spark, f"{out}/store")
-    table = VersionedTable(spark, f"{out}/versions", VERSION_STATE)
+    table = VersionedTable(spark, f"{out}/versions", VERSION_STATE, partition="window_start")
     sites = sites.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +139,8 @@ def stream_version_history(spark: SparkSession, stream: DataFrame, sites: DataFr
         sel = selection.assign_windows(
             selection.exclude_urls(selection.filter_sites(new, sites)), boundaries)
         partial = version_partials(sel)
-        table.commit(f"batch-{batch_id}", lambda cur: merge_version_state(cur, partial))
+        table.commit(f"batch-{batch_id}", lambda cur: merge_version_state(cur, partial),
+                     touched=sel.select("window_start"))
         store.append(new, rej)
         new.unpersist()
 

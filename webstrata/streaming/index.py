@@ -4,7 +4,9 @@ Versions, the segmenter's answers and the site list are static inputs;
 the versions are computed once and written before the stream starts.
 Each micro-batch extracts only payloads not processed before, builds their
 documents for every window, and upserts them by id into a versioned index
-table whose log names the applied micro-batches.
+table whose log names the applied micro-batches.  The processed payload ids
+are appended as one folder per micro-batch, so a micro-batch writes its own
+ids only.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 
 from webstrata.operators import documents as docs
 from webstrata.operators import extract
-from webstrata.sinks.tables import VersionedTable
+from webstrata.sinks.tables import BatchSet, VersionedTable
 from webstrata.streaming.captures import run_stream
 
 INDEX_SCHEMA = T.StructType([
@@ -34,7 +36,7 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
     versions.write.mode("overwrite").parquet(f"{out}/static/versions")
     extract.parse_responses(responses).write.mode("overwrite").parquet(f"{out}/static/parsed")
     index = VersionedTable(spark, f"{out}/index", INDEX_SCHEMA)
-    seen = VersionedTable(spark, f"{out}/seen", SEEN_SCHEMA)
+    seen = BatchSet(spark, f"{out}/seen", SEEN_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -52,7 +54,7 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
         new_rows = docs.latest_per_id(frag_docs).select(*INDEX_SCHEMA.fieldNames())
         index.commit(tag, lambda cur: cur.join(new_rows.select("id"), "id", "left_anti")
                      .unionByName(new_rows))
-        seen.commit(tag, lambda cur: cur.unionByName(payloads.select("content_id")).distinct())
+        seen.add(tag, payloads.select("content_id"))
         payloads.unpersist()
 
     run_stream(payload_stream, process, f"{out}/_checkpoint")
