@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from webstrata import schemas
 from webstrata.functions.dates import compact_instant, free_text_date, iso_instant, text_day
 from webstrata.functions.urls import is_forum_thread, sha256_hex, url_domain, url_space
-from webstrata.operators import extract, selection, versions
+from webstrata.operators import broadcast, extract, selection, versions
 from webstrata.operators.documents import date_level
 from webstrata.plans.documents import change_timeline_of
 from webstrata.sinks.lines import event_lines
@@ -181,3 +181,18 @@ def test_event_line_escapes(spark):
     ev = spark.createDataFrame([("id", "a;b\nc", "http://x/;y", dt.datetime(2010, 1, 2, 3, 4, 5))],
                                "id string, title string, url string, date timestamp")
     assert event_lines(ev).first()["line"] == "id;a,b c;http://x/%3By;2010-01-02T03:04:05Z"
+
+
+def _hinted(df) -> bool:
+    return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_broadcast_needs_small_rows_and_bytes(spark):
+    lst = spark.createDataFrame([("a" * 100, "s1"), ("b" * 100, None), (None, "s2")], "url string, site string")
+    assert broadcast.measure(lst) == (3, 3 * 24 + 200 + 4)
+    assert _hinted(broadcast.small_side(lst))
+    assert not _hinted(broadcast.small_side(lst, max_rows=2))
+    assert not _hinted(broadcast.small_side(lst, max_bytes=200))
+    # the row count is exact up to the cap whichever way the list is joined
+    assert broadcast.sized(lst, max_bytes=10)[1] == 3
+    assert broadcast.sized(lst, max_rows=1)[1] == 2
