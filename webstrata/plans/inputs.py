@@ -38,6 +38,9 @@ class Archive:
     def payloads(self) -> DataFrame:
         return archive.scan_payloads(self.payload_records())
 
+    def payload_sizes(self) -> DataFrame:
+        return archive.payload_sizes(self.payload_records())
+
     def sites(self) -> DataFrame:
         return archive.load_site_list(archive.site_list_lines(self.spark, self.folder))
 

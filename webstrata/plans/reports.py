@@ -95,7 +95,7 @@ def missing_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Stored payloads no usable capture refers to."""
     a = Archive(spark, folder)
-    return profiles.orphan_payloads(a.payloads(), a.captures())
+    return profiles.orphan_payloads(a.payload_sizes(), a.captures())
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 def mime_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Captures, contents and stored bytes per declared MIME type."""
     a = Archive(spark, folder)
-    return profiles.mime_profile(a.captures(), a.payloads())
+    return profiles.mime_profile(a.captures(), a.payload_sizes())
 
 
 def client_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +292,7 @@ def approx_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and tail payload sizes."""
-    return sketches.payload_size_quantiles(Archive(spark, folder).payloads())
+    return sketches.payload_size_quantiles(Archive(spark, folder).payload_sizes())
 
 
 def heavy_contents(spark: SparkSession, folder: str) -> DataFrame:

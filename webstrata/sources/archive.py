@@ -115,6 +115,18 @@ def scan_payloads(records: DataFrame) -> DataFrame:
             .withColumn("n_bytes", F.octet_length("body").cast("long")))
 
 
+def payload_sizes(records: DataFrame) -> DataFrame:
+    """``(content_id, n_bytes)`` per content id, without the bodies.
+
+    The length is taken in the scan, before copies are removed, so the
+    de-duplication shuffles one number per record instead of the body
+    (equal ids carry equal bodies, so any copy gives the same length).
+    """
+    return (records.where(F.col("kind") == "data")
+            .select(F.col("record_id").alias("content_id"), F.octet_length("body").cast("long").alias("n_bytes"))
+            .dropDuplicates(["content_id"]))
+
+
 def load_site_list(lines: DataFrame) -> DataFrame:
     """Sites of the allow-list: trimmed, no blanks or ``#`` comments, distinct.
 
