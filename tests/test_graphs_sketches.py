@@ -209,3 +209,19 @@ def test_site_sample_is_sized_and_repeatable(spark, data_root):
         got[r["site"]] += 1
     assert dict(got) == {s: min(50, k) for s, k in per.items()}
     assert len({r["record_id"] for r in a}) == len(a)
+
+
+def test_payload_selection_is_exact_on_both_paths(spark, data_root, monkeypatch):
+    """The broadcast path and the Bloom-then-semi-join path keep the same payloads."""
+    from webstrata.operators import broadcast
+    from webstrata.operators.documents import selected_payload_ids
+    from webstrata.plans.inputs import Archive
+    a = Archive(spark, f"{data_root}/sf0.01")
+    caps = a.captures().where(F.col("day") < F.lit("2010-06-01").cast("date"))
+    want = {r["content_id"] for r in caps.select("content_id").collect()}
+    stored = {r["content_id"] for r in a.payload_sizes().collect()}
+    small = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+    large = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
+    assert set(small) == want & stored
+    assert large == small
