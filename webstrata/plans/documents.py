@@ -7,6 +7,8 @@ decoded, and each content id is decoded and parsed once.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,19 @@ class FragmentRun:
         self.versions = versions.version_history(selected_windowed(self.archive, boundaries))
         if keep:
             self.versions = self.versions.persist(StorageLevel.MEMORY_AND_DISK)
-        self.payloads = docs.selected_payload_ids(self.archive.payload_records(), self.versions)
-        self.headers = extract.page_headers(extract.decode_payloads(self.payloads))
         self.parsed = extract.parse_responses(self.archive.responses())
         self.usable = extract.usable_pages(self.parsed)
 
+    @cached_property
+    def payloads(self) -> DataFrame:
+        """Selected payloads with their bodies (built on first use, since
+        choosing how to select them takes a pass over the versions)."""
+        return docs.selected_payload_ids(self.archive.payload_records(), self.versions)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return extract.page_headers(extract.decode_payloads(self.payloads))
+
     def close(self) -> None:
         self.versions.unpersist()
 
@@ -60,8 +70,14 @@ class FragmentRun:
         return docs.page_events(self.versions, self.headers, self.usable)
 
     def stage_counts(self) -> DataFrame:
-        """Per window: versions, with payload, parsed, failed, fragments."""
-        has_payload = self.payloads.select("content_id", F.lit(True).alias("has_payload"))
+        """Per window: versions, with payload, parsed, failed, fragments.
+
+        Whether a version has a payload is decided on record ids alone, so
+        no body is read into a shuffle.
+        """
+        stored = (self.archive.payload_records().where(F.col("kind") == "data")
+                  .select(F.col("record_id").alias("content_id")).distinct())
+        has_payload = stored.select("content_id", F.lit(True).alias("has_payload"))
         answers = self.parsed.select("content_id", "error",
                                      F.coalesce(F.size("frags"), F.lit(0)).alias("n_frags"))
         v = (self.versions.select("window_start", "content_id")
