@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from webstrata.functions.dates import free_text_date
 from webstrata.functions.urls import sha256_hex, url_domain, url_space
 from webstrata.operators import broadcast, sketches
+from webstrata.session import shared_dir
 
 PAGE_FIELDS = [
     "archive_active", "archive_corpus", "archive_mime_type", "archive_country", "archive_lang",
@@ -54,7 +55,11 @@ def keep_selected(data: DataFrame, ids: DataFrame) -> DataFrame:
     through a Bloom filter of the ids built on the executors, so only the
     selected bodies and a small share of others reach the exact semi-join.
     A selection too large even for the capped filter is joined directly.
+    The ids are checkpointed to the shared folder first, so measuring,
+    the filter and the join read them once computed.
     """
+    shared_dir(ids.sparkSession)
+    ids = ids.checkpoint(eager=True)
     n, nbytes = broadcast.measure(ids)
     if n <= broadcast.MAX_BROADCAST_ROWS and nbytes <= broadcast.MAX_BROADCAST_BYTES:
         return data.join(F.broadcast(ids), "content_id", "left_semi")
