@@ -225,3 +225,16 @@ def test_payload_selection_is_exact_on_both_paths(spark, data_root, monkeypatch)
     large = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
     assert set(small) == want & stored
     assert large == small
+
+
+def test_components_of_long_chains_need_few_rounds(spark):
+    """A 200-node path and a 50-node cycle, named so the smallest node sits
+    at one end; twenty rounds suffice, where neighbour-only propagation
+    would need about two hundred."""
+    path = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(199)]
+    cycle = [(f"c{i:02d}", f"c{(i + 1) % 50:02d}") for i in range(50)]
+    edges = spark.createDataFrame(path + cycle, "a string, b string")
+    got = {r["node"]: r["component"] for r in links.connected_components(edges, max_iter=20).collect()}
+    assert len(got) == 250
+    assert all(got[f"p{i:03d}"] == "p000" for i in range(200))
+    assert all(got[f"c{i:02d}"] == "c00" for i in range(50))

@@ -108,8 +108,13 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Smallest-label connected components of an undirected graph.
 
     ``edges`` has columns ``a`` and ``b``.  Each node starts with its own
-    label and repeatedly takes the smallest label among its neighbours
-    until no label changes.  Returns ``node, component``.
+    label; every round it takes the smallest label among its neighbours and
+    then the previous label of the node its label names (pointer jumping),
+    until no label changes.  A label is always a node of the same component and
+    never grows, so the fixpoint gives every node its component's smallest
+    node.  The jump lets labels travel along long chains in a number of
+    rounds that grows with the logarithm of the chain length rather than
+    with the length itself.  Returns ``node, component``.
     """
     und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     und = _cut(und.where(F.col("a") != F.col("b")).distinct(), 0)
@@ -118,10 +123,15 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     for i in range(1, max_iter + 1):
         nbr = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        new = (labels.join(nbr, "node", "left")
-               .select("node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("moved")))
-        new = _cut(new, i)
+        prop = (labels.join(nbr, "node", "left")
+                .select("node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"),
+                        F.col("label").alias("prev")))
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("ll"))
+        new = (prop.join(parent, "label", "left")
+               .select("node", F.least("label", F.coalesce("ll", F.col("label"))).alias("label"), "prev")
+               .select("node", "label", (F.col("label") < F.col("prev")).alias("moved")))
+        # every round is written: the plan reads the last labels three times
+        new = _cut(new, 0)
         changed = new.where(F.col("moved")).limit(1).count()
         labels.unpersist()
         labels = new.select("node", "label")
