@@ -17,24 +17,31 @@ from webstrata.sinks.tables import VersionedTable
 from webstrata.sources import archive
 
 
-def run_archive_ingest(spark: SparkSession, folder: str, out: str, files_per_day: int = 1) -> DataFrame:
+def by_day_ranges(captures: DataFrame) -> DataFrame:
+    """Range-partition captures by day and record id for a day-partitioned write.
+
+    The ranges come from a sample of the keys, so a day holding a large
+    share of all captures is cut into many tasks while small days share
+    one, and each day folder gets few files.
+    """
+    return captures.repartitionByRange(F.col("day"), F.col("record_id"))
+
+
+def run_archive_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write ``captures`` (partitioned by day), ``rejects`` and ``payloads``.
 
     Each table is replaced as a whole, so a rerun after a stop yields the
-    same tables.  Captures are hash-partitioned by day (and by record id
-    into ``files_per_day`` buckets) before the write, so each day folder
-    gets a few files instead of one per task.  The classified metadata is
+    same tables.  Captures are range-partitioned by day and record id
+    before the write (see :func:`by_day_ranges`).  The classified metadata is
     kept on local disk between the two writes (a lost block is recomputed
     from the archive), and row counts are observed during the writes.
     """
     a = Archive(spark, folder)
     classified = archive.classify_captures(a.capture_records()).persist(StorageLevel.DISK_ONLY)
     obs = {t: Observation(t) for t in ("captures", "rejects", "payloads")}
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("record_id"), F.lit(files_per_day))
     (classified.where(F.col("reason").isNull()).select(*schemas.CAPTURES.fieldNames())
      .observe(obs["captures"], F.count(F.lit(1)).alias("n"))
-     .repartition(n, F.col("day"), bucket)
+     .transform(by_day_ranges)
      .write.mode("overwrite").partitionBy("day").parquet(f"{out}/captures"))
     (classified.where(F.col("reason").isNotNull()).select(*schemas.REJECTS.fieldNames())
      .observe(obs["rejects"], F.count(F.lit(1)).alias("n"))

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from webstrata import schemas
 from webstrata.operators import selection
-from webstrata.plans.ingest import VERSION_STATE, MERGED_COLUMNS, merge_version_state, version_partials
+from webstrata.plans.ingest import (VERSION_STATE, MERGED_COLUMNS, by_day_ranges, merge_version_state,
+                                    version_partials)
 from webstrata.sinks.tables import VersionedTable
 from webstrata.sources import archive
 
@@ -84,7 +85,7 @@ class CaptureStore:
         return caps.join(existing, ["day", "record_id"], "left_anti")
 
     def append(self, new_caps: DataFrame, rejects: DataFrame) -> None:
-        (new_caps.repartition("day").write.mode("append").partitionBy("day")
+        (by_day_ranges(new_caps).write.mode("append").partitionBy("day")
          .parquet(self.captures_path))
         seen = self.rejects().select("record_id")
         rejects.join(seen, "record_id", "left_anti").write.mode("append").parquet(self.rejects_path)
