@@ -56,3 +56,15 @@ def test_merge_versions_equals_one_pass(spark, sf001):
     _, got = spark_rows(ingest.merge_versions(spark, sf001))
     _, want = spark_rows(catalog.version_history(spark, sf001).select(*cols))
     assert got == want
+
+
+def test_batch_set_latest_row_per_key(spark, scratch_dir):
+    s = BatchSet(spark, os.path.join(scratch_dir, "upserts"), SCHEMA)
+    w = dt.date(2010, 1, 1)
+    s.add("000000000002", spark.createDataFrame([(w, "x", 2), (w, "y", 2)], SCHEMA))
+    s.add("000000000010", spark.createDataFrame([(w, "x", 10)], SCHEMA))
+    s.add("000000000001", spark.createDataFrame([(w, "x", 1), (w, "z", 1)], SCHEMA))
+    _, got = spark_rows(s.latest("k"))
+    assert got == rows_of([(w, "x", 10), (w, "y", 2), (w, "z", 1)])
+    _, rest = spark_rows(s.read(exclude="000000000010"))
+    assert rest == rows_of([(w, "x", 1), (w, "x", 2), (w, "y", 2), (w, "z", 1)])

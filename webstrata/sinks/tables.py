@@ -127,17 +127,34 @@ class BatchSet:
     """An append-only table written as one folder per batch.
 
     A replayed batch overwrites its own folder, so the set never holds a
-    batch twice; readers see every batch folder written so far.
+    batch twice; readers see every batch folder written so far.  Batch tags
+    that sort as text in arrival order (zero-padded numbers) also make the
+    set an upsert log: :meth:`latest` keeps, per key, the row of the last
+    batch, so each batch writes only its own rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def read(self) -> DataFrame:
+    def _tagged(self) -> DataFrame:
+        tagged = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+            return self.spark.read.schema(tagged).parquet(self.path)
         except Exception:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], tagged)
+
+    def read(self, exclude: str | None = None) -> DataFrame:
+        """All rows, or those of every batch but ``exclude``."""
+        rows = self._tagged()
+        if exclude is not None:
+            rows = rows.where(F.col("batch") != F.lit(exclude))
+        return rows.select(*self.schema.fieldNames())
+
+    def latest(self, key: str) -> DataFrame:
+        """Per ``key``, the row of the last batch holding it."""
+        fields = self.schema.fieldNames()
+        best = F.max_by(F.struct(*fields), F.col("batch"))
+        return self._tagged().groupBy(key).agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in fields])
 
     def add(self, batch: str, rows: DataFrame) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")

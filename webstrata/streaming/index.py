@@ -2,11 +2,12 @@
 
 Versions, the segmenter's answers and the site list are static inputs;
 the versions are computed once and written before the stream starts.
-Each micro-batch extracts only payloads not processed before, builds their
-documents for every window, and upserts them by id into a versioned index
-table whose log names the applied micro-batches.  The processed payload ids
-are appended as one folder per micro-batch, so a micro-batch writes its own
-ids only.
+Each micro-batch extracts only payloads that no other micro-batch has
+processed, builds their documents for every window, and appends them, with
+the processed payload ids, as folders of its own.  The index is the latest
+row per id over those folders, which equals upserting each micro-batch in
+turn; a micro-batch therefore writes its own rows only, and a replayed one
+rewrites the same rows, since it never subtracts its own processed ids.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from webstrata.operators import documents as docs
 from webstrata.operators import extract
-from webstrata.sinks.tables import BatchSet, VersionedTable
+from webstrata.sinks.tables import BatchSet
 from webstrata.streaming.captures import run_stream
 
 INDEX_SCHEMA = T.StructType([
@@ -35,15 +36,15 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
     """Index the fragment documents of arriving payloads; returns the index."""
     versions.write.mode("overwrite").parquet(f"{out}/static/versions")
     extract.parse_responses(responses).write.mode("overwrite").parquet(f"{out}/static/parsed")
-    index = VersionedTable(spark, f"{out}/index", INDEX_SCHEMA)
+    index = BatchSet(spark, f"{out}/index", INDEX_SCHEMA)
     seen = BatchSet(spark, f"{out}/seen", SEEN_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = f"{batch_id:012d}"
         v = spark.read.parquet(f"{out}/static/versions")
         parsed = spark.read.parquet(f"{out}/static/parsed")
         fresh = (batch.where(F.col("kind") == "data")
-                 .join(seen.read(), F.col("record_id") == F.col("content_id"), "left_anti"))
+                 .join(seen.read(exclude=tag), F.col("record_id") == F.col("content_id"), "left_anti"))
         payloads = docs.selected_payload_ids(fresh, v).persist()
         headers = extract.page_headers(extract.decode_payloads(payloads))
         usable = extract.usable_pages(parsed)
@@ -52,10 +53,9 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
         frag_docs = docs.fragment_documents(docs.page_documents(vv, headers),
                                             extract.explode_fragments(usable))
         new_rows = docs.latest_per_id(frag_docs).select(*INDEX_SCHEMA.fieldNames())
-        index.commit(tag, lambda cur: cur.join(new_rows.select("id"), "id", "left_anti")
-                     .unionByName(new_rows))
+        index.add(tag, new_rows)
         seen.add(tag, payloads.select("content_id"))
         payloads.unpersist()
 
     run_stream(payload_stream, process, f"{out}/_checkpoint")
-    return index.read()
+    return index.latest("id")
