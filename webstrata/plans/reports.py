@@ -193,14 +193,17 @@ def _forum_posts(a: Archive) -> tuple[DataFrame, DataFrame]:
 
 
 def forum_post_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct forum posts and authors per domain and posting day."""
+    """Distinct forum posts and authors per domain and posting day.
+
+    Every post has at least one author, so exploding the authors keeps
+    every post and both distinct counts come from one aggregation.
+    """
     posts, where = _forum_posts(Archive(spark, folder))
-    p = posts.join(where, "content_id").withColumn("day", utc_day(F.col("post_time")))
-    n_posts = p.groupBy("domain", "day").agg(F.count_distinct("post_id").alias("n_posts"))
-    n_auth = (p.select("domain", "day", F.explode("author").alias("a"))
-              .groupBy("domain", "day").agg(F.count_distinct("a").alias("n_authors")))
-    return n_posts.join(n_auth, ["domain", "day"], "left").select(
-        "domain", "day", "n_posts", F.coalesce("n_authors", F.lit(0)).cast("long").alias("n_authors"))
+    p = (posts.join(where, "content_id")
+         .select("domain", utc_day(F.col("post_time")).alias("day"), "post_id",
+                 F.explode("author").alias("a")))
+    return p.groupBy("domain", "day").agg(
+        F.count_distinct("post_id").alias("n_posts"), F.count_distinct("a").cast("long").alias("n_authors"))
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:
