@@ -104,7 +104,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         "domain", "rank", "out_degree", "in_degree")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest-label connected components of an undirected graph.
 
     ``edges`` has columns ``a`` and ``b``.  Each node starts with its own
@@ -116,27 +116,20 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     rounds that grows with the logarithm of the chain length rather than
     with the length itself.  Returns ``node, component``.
     """
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = _cut(und.where(F.col("a") != F.col("b")).distinct(), 0)
-    labels = und.select(F.col("a").alias("node")).union(edges.select(F.col("a").alias("node")))
-    labels = _cut(labels.distinct().withColumn("label", F.col("node")), 0)
-    for i in range(1, max_iter + 1):
-        nbr = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-               .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        prop = (labels.join(nbr, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"),
-                        F.col("label").alias("prev")))
-        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        new = (prop.join(parent, "label", "left")
-               .select("node", F.least("label", F.coalesce("ll", F.col("label"))).alias("label"), "prev")
-               .select("node", "label", (F.col("label") < F.col("prev")).alias("moved")))
-        # every round is written: the plan reads the last labels three times
-        new = _cut(new, 0)
-        changed = new.where(F.col("moved")).limit(1).count()
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
+    # every round is written: the plan reads the last labels three times
+    both = _cut(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), 0)
+    links = both.where(F.col("a") != F.col("b"))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label"))
+    labels = _cut(labels, 0)
+    moved = True
+    while moved:
+        near = (links.join(labels.select(F.col("node").alias("b"), F.col("label").alias("near")), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near")))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        labels = _cut(labels.join(near, "node", "left").join(parents, "label")
+                      .select("node", F.least("near", "parent").alias("label"), F.col("label").alias("before")), 0)
+        moved = bool(labels.where(F.col("label") != F.col("before")).head(1))
+        labels = labels.select("node", "label")
     return labels.withColumnRenamed("label", "component")
 
 
