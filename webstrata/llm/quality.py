@@ -92,20 +92,21 @@ def _weights(z, squares, l1, l2, rate):
     return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((1 + np.sqrt(squares)) / rate + l2))
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-                      docs_per_label: int = 8000, l1: float = 0.05, l2: float = 0.1,
+def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality",
+                      key: str = "doc_id", docs_per_label: int = 8000, l1: float = 0.05, l2: float = 0.1,
                       rate: float = 0.1) -> QualityModel:
-    """Learn from labelled texts (1 good, 0 bad).
+    """Learn from texts and their labels (1 good, 0 bad), matched by ``key``.
 
-    At most about ``docs_per_label`` rows of each label are read, drawn and
-    ordered by the hash of ``key``, by one task in one pass.  Rows without a
-    label are left out, null texts are empty ones.  No rows give a model that
-    scores every text 0.5.
+    At most about ``docs_per_label`` rows of each label take part, drawn and
+    ordered by the hash of ``key``, in one task and one pass.  The draw comes
+    before the join, so what is broadcast has that bound and no text is
+    shuffled but those drawn.  Rows without a label are left out, null texts
+    are empty ones.  No rows give a model that scores every text 0.5.
     """
-    rows = labelled.where(F.col(label).isin(0, 1))
-    sample = (sample_by_label(rows, label, key, docs_per_label)
-              .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
-                      unit_hash(key, seed=1).alias("turn")))
+    drawn = sample_by_label(labels.where(F.col(label).isin(0, 1)), label, key, docs_per_label)
+    sample = (docs.select(key, F.col(text).alias("text"))
+              .join(F.broadcast(drawn.select(key, F.col(label).cast("double").alias("label"))), key)
+              .select("text", "label", unit_hash(key, seed=1).alias("turn")))
     trained = (sample.repartition(1).sortWithinPartitions("turn", "text", "label")
                .mapInArrow(_train(l1, l2, rate), "weights binary").collect())
     weights = np.frombuffer(trained[0]["weights"]) if trained else np.zeros((1 << SLOT_BITS) + 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webstrata.llm import language, quality
+from webstrata.llm import language, quality, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +32,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "quality").where(fold("doc_id", 5) != 0)
-    model = quality.fit_quality_model(docs.join(labels, "doc_id"))
+    model = quality.fit_quality_model(docs, labels)
     return (quality.score_quality(docs, model)
             .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and near-duplicate component."""
+    groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
