@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webstrata.llm import language, quality, simhash
+from webstrata.llm import benchmark_overlap, language, main_text, nearest, quality, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,23 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate component."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the span and edits of what was found."""
+    return benchmark_overlap.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one, by inner product of whole numbers."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("embedding"))
+    found = nearest.top_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = table(spark, folder, "pages").select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
