@@ -5,10 +5,13 @@ Each function takes the session and the folder and returns the full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webstrata.llm import benchmark_overlap, language, main_text, nearest, quality, simhash
+from webstrata.llm import (benchmark_overlap, language, main_text, mixing, nearest, pseudo_likelihood, quality, simhash,
+                            token_counts)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,32 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = table(spark, folder, "pages").select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked language model score of every document, by a network trained on all of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    frequent = pseudo_likelihood.frequent_words(docs)
+    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_network(docs, frequent), frequent)
+    return scored.select("doc_id", "n_words", "log_likelihood",
+                         (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("per_word"))
+
+
+def document_line_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document and of each of its lines.
+
+    ``tokenizers`` is the folder of the rank file, by default the one that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    lines = F.split("text", r"(?<=\n)")
+    counted = table(spark, folder, "documents").select("doc_id", token_counts.part_token_counts(lines, ranks).alias("line_tokens"))
+    total = F.aggregate("line_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
+    return counted.select("doc_id", F.coalesce(total, F.lit(0)).alias("n_tokens"), "line_tokens")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in training order, with the sources at evened-out weights."""
+    docs = table(spark, folder, "documents")
+    return mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_words")), F.col("n_words"))
