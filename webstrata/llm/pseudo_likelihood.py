@@ -6,7 +6,9 @@ each hidden in turn, add up to its pseudo-log-likelihood: fluent text
 scores high, noise and word salad low.
 
 The vocabulary holds the most frequent words of the whole corpus; any other
-word stands for the words that end like it.  Training passes over all
+word stands for the words that end like it.  Its tokens are dealt into
+groups: the network predicts the group of a word and then the word within
+it, which costs two small choices instead of one large one.  Training passes over all
 documents once, in rounds: every task trains a copy of the network on its
 own documents, and the copies are averaged after each round.
 """
@@ -26,35 +28,39 @@ from webstrata.llm.sampling import unit_hash
 from webstrata.llm.text_arrays import blocks, mix, sums_per_text, words
 
 CONTEXT = (-2, -1, 1, 2)
-FREQUENT_WORDS = 191
-ENDINGS = 64
-TOKENS = 1 + FREQUENT_WORDS + ENDINGS  # token 0 stands for "outside the text"
+GROUP = 32
+TOKENS = GROUP * GROUP
+ENDINGS = 256
+FREQUENT_WORDS = TOKENS - ENDINGS - 1  # token 0 stands for "outside the text"
 HIDDEN = 16
 BATCH = 4096
 ROUNDS = 3
 RATE = 0.1
+MERGERS = 16
 
 
 class Network(NamedTuple):
-    context: np.ndarray  # places x tokens x hidden
-    inner: np.ndarray    # hidden
-    output: np.ndarray   # hidden x tokens
-    bias: np.ndarray     # tokens
+    context: np.ndarray      # places x hidden x tokens
+    inner: np.ndarray        # hidden x 1
+    groups: np.ndarray       # groups x hidden
+    group_bias: np.ndarray   # groups x 1
+    members: np.ndarray      # groups x members x hidden
+    member_bias: np.ndarray  # members x groups
 
 
 def new_network() -> Network:
     draw = np.random.default_rng(0)
     return Network(*(x.astype(np.float32) for x in (
-        draw.normal(0, 0.3, (len(CONTEXT), TOKENS, HIDDEN)), np.zeros(HIDDEN),
-        draw.normal(0, 0.1, (HIDDEN, TOKENS)), np.zeros(TOKENS))))
+        draw.normal(0, 0.3, (len(CONTEXT), HIDDEN, TOKENS)), np.zeros((HIDDEN, 1)),
+        draw.normal(0, 0.1, (GROUP, HIDDEN)), np.zeros((GROUP, 1)),
+        draw.normal(0, 0.1, (GROUP, GROUP, HIDDEN)), np.zeros((GROUP, GROUP)))))
 
 
 def _count_words(batches):
-    """Count the words of each batch."""
+    """Count the words of each block of texts."""
     for batch in batches:
-        codes = [words(raw, offsets).code for _, raw, offsets in blocks(pc.utf8_lower(batch.column("text")))]
-        if codes:
-            code, n = np.unique(np.concatenate(codes), return_counts=True)
+        for _, raw, offsets in blocks(pc.utf8_lower(batch.column("text"))):
+            code, n = np.unique(words(raw, offsets).code, return_counts=True)
             yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "n": n})
 
 
@@ -90,29 +96,62 @@ def neighbours(token: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def predict(net: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probability of every token, for each gap."""
-    hidden = np.tanh(sum((net.context[i][row] for i, row in enumerate(around)), net.inner))
-    logits = hidden @ net.output + net.bias
-    logits -= logits.max(1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
+def _log_shares(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(0)
+    return logits - np.log(np.exp(logits).sum(0))
+
+
+def _groups(token: np.ndarray) -> list[tuple[int, slice]]:
+    """Each group among tokens in ascending order, and where it lies."""
+    edges = np.searchsorted(token, np.arange(0, TOKENS + 1, GROUP))
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+
+
+def predict(net: Network, around: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden layer, log-probabilities of the groups, and those of the members of each token's own group.
+
+    Each has one column for every token; ``token`` is in ascending order.
+    """
+    hidden = np.tanh(sum((places.take(row, 1) for places, row in zip(net.context, around)), net.inner))
+    members = net.member_bias.take(token // GROUP, 1)
+    for own, at in _groups(token):
+        members[:, at] += net.members[own] @ hidden[:, at]
+    return hidden, _log_shares(net.groups @ hidden + net.group_bias), _log_shares(members)
 
 
 def train(net: Network, squares: Network, around: np.ndarray, token: np.ndarray) -> None:
     """One step of gradient descent, in place, with a rate for each parameter."""
-    hidden, logs = predict(net, around)
-    slope = np.exp(logs)
-    slope[np.arange(len(token)), token] -= 1
-    slope /= len(token)
-    inner = slope @ net.output.T * (1 - hidden ** 2)
-    slots = np.arange(HIDDEN)
-    context = [np.bincount((row[:, None] * HIDDEN + slots).ravel(), inner.ravel(), TOKENS * HIDDEN).reshape(TOKENS, HIDDEN)
-               for row in around]
-    for weights, square, gradient in zip(net, squares, (np.stack(context), inner.sum(0), hidden.T @ slope, slope.sum(0))):
+    order = np.argsort(token)
+    around, token = around[:, order], token[order]
+    hidden, groups, members = predict(net, around, token)
+    slopes = [np.exp(groups), np.exp(members)]
+    for slope, chosen in zip(slopes, (token // GROUP, token % GROUP)):
+        slope[chosen, np.arange(len(token))] -= 1
+        slope /= len(token)
+    by_group, by_member = slopes
+    inner = net.groups.T @ by_group
+    own, own_bias = np.zeros_like(net.members), np.zeros_like(net.member_bias)
+    for i, at in _groups(token):
+        inner[:, at] += net.members[i].T @ by_member[:, at]
+        own[i] = by_member[:, at] @ hidden[:, at].T
+        own_bias[:, i] = by_member[:, at].sum(1)
+    inner *= 1 - hidden ** 2
+    context = np.array([[np.bincount(row, slope, TOKENS) for slope in inner] for row in around], np.float32)
+    gradients = (context, inner.sum(1, keepdims=True), by_group @ hidden.T, by_group.sum(1, keepdims=True), own, own_bias)
+    for weights, square, gradient in zip(net, squares, gradients):
         square += gradient ** 2
         weights -= RATE * gradient / np.sqrt(square + 1e-8)
 
 
+def log_likelihoods(net: Network, around: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Log-probability of each token in its gap."""
+    order = np.argsort(token)
+    own, rows, out = token[order], np.arange(len(token)), np.empty(len(token))
+    _, groups, members = predict(net, around[:, order], own)
+    out[order] = groups[own // GROUP, rows] + members[own % GROUP, rows]
+    return out
+
+
 def _train_copy(start: Network, frequent: np.ndarray):
     """Train a copy of the network on the documents of a task."""
     def run(batches):
@@ -153,14 +192,14 @@ def _merge_batches(batches):
 def fit_network(docs: DataFrame, frequent: np.ndarray, text: str = "text", key: str = "doc_id") -> Network:
     """Train on every document once; each round takes the documents whose key hashes to it.
 
-    The copies of all tasks are first averaged in a few tasks, so the driver
-    gets a handful whatever the size of the corpus.
+    The copies of all tasks are first averaged in ``MERGERS`` tasks, so the
+    driver gets that many whatever the size of the corpus.
     """
     net, copies = new_network(), "weights binary, seen long"
     turn = F.floor(unit_hash(key, seed=5) * ROUNDS)
     for i in range(ROUNDS):
         trained = docs.where(turn == i).select(F.col(text).alias("text")).mapInArrow(_train_copy(net, frequent), copies)
-        merged, seen = _merge(trained.repartition(8).mapInArrow(_merge_batches, copies).collect())
+        merged, seen = _merge(trained.repartition(MERGERS).mapInArrow(_merge_batches, copies).collect())
         if seen:
             ends = np.cumsum([x.size for x in net])[:-1]
             net = Network(*(part.astype(np.float32).reshape(x.shape) for part, x in zip(np.split(merged, ends), net)))
@@ -180,8 +219,7 @@ def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: s
             token, of = tokens(raw, offsets, frequent)
             around, logs = neighbours(token, of), np.empty(len(token))
             for i in range(0, len(token), BATCH):
-                own = token[i:i + BATCH]
-                logs[i:i + BATCH] = predict(net, around[:, i:i + BATCH])[1][np.arange(len(own)), own]
+                logs[i:i + BATCH] = log_likelihoods(net, around[:, i:i + BATCH], token[i:i + BATCH])
             here = slice(first, first + len(offsets) - 1)
             n_words[here] = np.bincount(of, minlength=len(offsets) - 1)
             total[here] = sums_per_text(logs, of, len(offsets) - 1)
