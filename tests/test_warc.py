@@ -5,7 +5,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from webstrata.operators import warc as ops
+from webstrata.plans.warc import replay_key
 from webstrata.sources import warc
 
 
@@ -72,3 +75,28 @@ def test_warc_captures_payloads_and_revisits(spark):
     assert rev[(1, 2)]["resolved"] and (rev[(1, 2)]["original_file_id"], rev[(1, 2)]["original_position"]) == (1, 1)
     assert not rev[(3, 3)]["resolved"] and rev[(3, 3)]["original_file_id"] is None
     assert len(ops.warc_errors(recs).collect()) == 2
+
+
+def test_every_place_holds_just_its_record(spark):
+    files = {fid: content for fid, _, content in make_files()}
+    frame = spark.createDataFrame(make_files(), "file_id bigint, file_name string, content binary")
+    places = warc.record_places(frame).collect()
+    assert len(places) == 3 + 2 + 4 + 1
+    for p in places:
+        own = list(warc.parse_records(files[p.file_id][p.offset:p.offset + p.length]))
+        assert [(r["warc_type"], r["target_uri"], r["error"]) for r in own] == [(p.warc_type, p.target_uri, None)]
+
+
+def test_replay_keys(spark):
+    urls = {"http://www.a.com:80/X?b#c": "com,a)/x?b", "https://b.Example.org": "org,example,b)/", "http://c.org?q=http://d.org/E": "org,c)/?q=http://d.org/e"}
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in frame.select(replay_key(F.col("url"))).collect()] == list(urls.values())
+
+
+def test_batches_are_bounded_by_bytes(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1000)
+    content = b"".join(record("response", f"http://a.example/{i}", "2010-01-01T00:00:00Z", HTTP + b"x" * 400) for i in range(20))
+    table = pa.RecordBatch.from_pydict({"file_id": [1], "content": [content]})
+    sizes = [b.num_rows for b in warc._split_files([table])]
+    assert sum(sizes) == 20 and max(sizes) <= 3
