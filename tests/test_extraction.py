@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import rows_of, spark_rows
+from webstrata.functions import segment
+from webstrata.functions.segment import segment_html
+from webstrata.operators import extract
 from webstrata.plans import pages
 
 MONTHS = {m: i + 1 for i, m in enumerate(
@@ -207,3 +210,54 @@ def test_page_headers_match_python_parser(spark, data_root, scale):
             want[r["record_id"]] = (r["record_id"], *py_head(r["body"].decode("utf-8", "replace")))
     _, got = spark_rows(pages.page_headers(spark, folder))
     assert got == rows_of(list(want.values()))
+
+
+ANSWERS = {  # invented answers, most of them broken
+    '[] junk': "not_json", "[{'text':'a'}]": "not_json", '[{"text":"a"}] junk': "not_json", "[NaN]": "not_json", "": "not_json",
+    '["{abc"]': "bad_fragment", '["{\\"text\\":\\"x\\"}"]': "bad_fragment", '[{"type":[null]}]': "bad_fragment", "null": "not_array", "{}": "not_array",
+    "[]": None, '[{"type":[1.10, 1e3, 12345678901234567890123, true, "x", {"a": 1.0}], "text": "\\ud83d"}]': None,
+}
+
+
+def test_broken_answers_and_number_text(spark):
+    frame = spark.createDataFrame(list(zip(map(str, range(len(ANSWERS))), ANSWERS)), "content_id string, response string")
+    parsed = {int(r.content_id): r for r in extract.parse_responses(frame).collect()}
+    assert [parsed[i].error for i in range(len(ANSWERS))] == list(ANSWERS.values())
+    assert parsed[11].frags[0]["type"] == ["1.10", "1e3", "12345678901234567890123", "true", "x", '{"a":1.0}']
+
+
+def test_attributes_with_quoted_marks(spark):
+    page = """<html><head><title>T</title><META content='a > b' name=Description>
+      <meta content="my name=foo" name="publisher"><meta property=article:published_time content=2010-01-02></head>"""
+    frame = spark.createDataFrame([("x", page)], "content_id string, html string")
+    row = extract.page_headers(frame).first()
+    assert (row.title, row.description, row.publisher, row.published_raw) == ("T", "a > b", "my name=foo", "2010-01-02")
+
+
+def texts(page):
+    return [(f["node"][0], f["text"]) for f in segment_html(page)]
+
+
+def test_segments_of_hand_written_pages():
+    assert texts("<html><head><title>no</title><body>a<article>b <p>c</article>d") == [("body", "a d"), ("article", "b c")]
+    assert texts("<head><title>no</title><p>unclosed head</p><section>s</section>") == [("body", "unclosed head"), ("section", "s")]
+    assert texts("text only") == [("body", "text only")]
+    assert texts("<article>x</article>after<body id=b>more") == [("article", "x"), ("body", "after more")]
+    assert texts("<head><style>p{}</style></head><script>no()</script>") == []
+    long_page = "<body>" + "<p>word</p>" * 300_000 + "<article>the end</article>"
+    assert len(long_page) > 2_000_000 and texts(long_page)[-1] == ("article", "the end")
+    posts = segment_html('<div class="post" id=7><b class=author>Ann</b><time datetime="2010-01-02">x</time><a href=/l>hi</a></div>')
+    assert posts[0]["author"] == ["Ann"] and posts[0]["date"] == ["2010-01-02"] and posts[0]["href"] == ["/l"] and posts[0]["nodeId"] == ["7"]
+
+
+def test_pages_that_cannot_be_segmented_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(segment, "segment_html", lambda html: (_ for _ in ()).throw(RecursionError()))
+    frame = spark.createDataFrame([("x", segment.segment_json("<p>made up"))], "content_id string, response string")
+    assert extract.failed_pages(extract.parse_responses(frame)).first().error == "not_json"
+
+
+def test_segment_pages_covers_every_payload(spark, sf0001):
+    found = {r[0] for r in pages.segment_pages(spark, sf0001).select("content_id").distinct().collect()}
+    rows = pq.read_table(f"{sf0001}/payload_records.parquet").to_pylist()
+    visible = {r["record_id"] for r in rows if r["kind"] == "data" and segment_html(r["body"].decode("utf-8", "replace"))}
+    assert found == visible

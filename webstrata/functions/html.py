@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
-_META = r"(?is)<meta\b[^>]*>"
+# a quoted value may hold any character, '>' and '=' included
+_META = r"""(?is)<meta\b(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+_ATTRIBUTE = r"""(?is)([^\s=>/"']+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)"""
 
 
 def _attr(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in a tag, quoted or not; '' if absent."""
-    pat = r"(?is)\s" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    return F.concat(F.regexp_extract(tag, pat, 1), F.regexp_extract(tag, pat, 2),
-                    F.regexp_extract(tag, pat, 3))
+    """Value of the first attribute ``name`` in a tag, without its quotes; '' if absent."""
+    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1), F.lower)
+    values = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2)
+    value = F.get(values, (F.array_position(names, name) - 1).cast("int"))
+    return F.coalesce(F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2"), F.lit(""))
 
 
 def _first_meta(metas: Column, key: str, value: str) -> Column:

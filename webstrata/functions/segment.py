@@ -3,7 +3,9 @@
 A fragment is the visible text of one *container*: ``article``,
 ``section``, ``nav``, ``header``, ``footer``, ``aside``, an element whose
 class is ``post``, ``comment`` or ``message``, or else ``body``.  Text in
-``head``, ``script``, ``style`` and comments is ignored.  Each text node
+``head``, ``script``, ``style`` and comments is ignored.  A head ends at the
+first text or tag that belongs into a body, and a page without a ``body`` tag
+has one all the same.  Each text node
 belongs to its nearest container; containers are ordered by their start
 tag.  The HTML is read with the standard library's tolerant parser and a
 tag stack that closes unclosed elements, so cut-off pages and unclosed
@@ -20,6 +22,7 @@ CONTAINER_CLASSES = {"post", "comment", "message"}
 SKIP_TAGS = {"head", "script", "style", "title", "noscript", "template"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
+HEAD_TAGS = {"head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -55,33 +58,48 @@ class _Segmenter(HTMLParser):
         self.feed(html)
         self.close()
 
-    def _container(self) -> _Fragment | None:
+    def _body(self) -> _Fragment:
+        if self.body is None:
+            self.body = _Fragment("body", None, self._offset())
+            self.frags.append(self.body)
+        return self.body
+
+    def _container(self) -> _Fragment:
         for _, frag, _, _ in reversed(self.stack):
             if frag is not None:
                 return frag
-        return None
+        return self._body()
+
+    def _end_head(self):
+        """Close an open ``head`` that body content follows."""
+        if self.stack and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
 
     def _skipping(self) -> bool:
         return any(skip for _, _, skip, _ in self.stack)
 
     def handle_starttag(self, tag, attrs):
+        if tag == "html":
+            return
+        if tag not in HEAD_TAGS:
+            self._end_head()
         a = dict(attrs)
         classes = set((a.get("class") or "").split())
         frag = None
         if not self._skipping():
             if tag in CONTAINER_TAGS or classes & CONTAINER_CLASSES:
                 frag = _Fragment(tag, a.get("id"), self._offset())
-            elif tag == "body" and self.body is None:
-                frag = self.body = _Fragment("body", a.get("id"), self._offset())
-            if frag is not None:
                 self.frags.append(frag)
+            elif tag == "body":
+                frag = self._body()
+                frag.node_id = frag.node_id or a.get("id")
         author = "author" in classes
         if tag not in VOID_TAGS:
             self.stack.append((tag, frag, tag in SKIP_TAGS, author))
             self._author_depth += author
-        cur = self._container()
-        if cur is None or self._skipping():
+        if self._skipping() or tag in HEAD_TAGS:
             return
+        cur = self._container()
         if tag == "a" and a.get("href") is not None:
             cur.hrefs.append(a["href"])
         if tag in HEADING_TAGS:
@@ -103,14 +121,13 @@ class _Segmenter(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self._skipping():
-            return
-        cur = self._container()
-        if cur is None:
-            return
         text = " ".join(data.split())
         if not text:
             return
+        self._end_head()
+        if self._skipping():
+            return
+        cur = self._container()
         cur.texts.append(text)
         if self._author_depth > 0:
             cur.authors.append(text)
@@ -118,15 +135,12 @@ class _Segmenter(HTMLParser):
             self._time_text.append(data)
 
 
-def segment_html(html: str | None, max_chars: int = 2_000_000) -> list[dict]:
+def segment_html(html: str | None) -> list[dict]:
     """Ordered fragments of one page as dicts with the service's keys."""
     if not html:
         return []
     p = _Segmenter()
-    try:
-        p.feed_page(html[:max_chars])
-    except Exception:
-        return []
+    p.feed_page(html)
     frags = [f for f in p.frags if f.texts]
     frags.sort(key=lambda f: f.offset)
     total = sum(len(" ".join(f.texts)) for f in frags) or 1
@@ -143,5 +157,12 @@ def segment_html(html: str | None, max_chars: int = 2_000_000) -> list[dict]:
 
 
 def segment_json(html: str | None) -> str:
-    """The fragments of a page as the segmentation service's JSON answer."""
-    return json.dumps(segment_html(html), ensure_ascii=False)
+    """The fragments of a page as the segmentation service's JSON answer.
+
+    A page that the parser gives up on gets the reason instead, which is not
+    JSON, so it is reported among the failed pages.
+    """
+    try:
+        return json.dumps(segment_html(html), ensure_ascii=False)
+    except (AssertionError, RecursionError, ValueError) as reason:
+        return f"parser: {reason!r}"

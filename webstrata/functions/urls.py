@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The host is the text after the first "://" (or from the start) up to the
-# first '/', '?', '#' or the end.
-_HOST = r"^(?s)(?:.*?://)?([^/?#]*)"
-_SPACE = r"^(?s)(?:.*?://)?[^/?#]*/([^/?#]*)"
+# first '/', '?', '#' or the end.  The scheme is matched once and for all, so
+# a URL within the query is never taken for the page's own.
+_HOST = r"^(?s)(?>(?:.*?://)?)([^/?#]*)"
+_SPACE = r"^(?s)(?>(?:.*?://)?)[^/?#]*/([^/?#]*)"
 
 
 def sha256_hex(c: Column) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from webstrata import schemas
 from webstrata.functions.dates import free_text_date
+from webstrata.functions.fragments import parse_fragments
 from webstrata.functions.html import clean_value, raw_head
 
 REPLACEMENT = "�"
@@ -56,13 +56,6 @@ def normalize_dates(raw: Column) -> Column:
 
 # ---------------------------------------------------------------- fragments
 
-_LISTS = ["type", "author", "href", "node", "nodeId"]
-
-
-def _has_null(c: Column) -> Column:
-    return F.coalesce(F.exists(c, lambda x: x.isNull()), F.lit(False))
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Classify each answer and parse its fragments (one row per content id).
 
@@ -70,20 +63,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     but not an array), ``bad_fragment`` (an element is not an object or a
     list field holds a null) or null; ``frags`` holds the typed fragments.
     """
-    r = F.col("response")
-    valid = F.get_json_object(r, "$").isNotNull() | (F.trim(r) == "null")
-    is_array = F.json_array_length(r).isNotNull()
-    elements = F.from_json(r, T.ArrayType(T.StringType()))
-    frags = F.transform(elements, lambda e: F.from_json(e, schemas.FRAGMENT_JSON))
-    bad_element = F.exists(elements, lambda e: e.isNull() | ~F.ltrim(e).startswith("{"))
-    bad_list = F.exists(frags, lambda f: _has_null(f["type"]) | _has_null(f["author"])
-                        | _has_null(f["href"]) | _has_null(f["node"]) | _has_null(f["nodeId"])
-                        | _has_null(f["date"]))
-    error = (F.when(~valid | r.isNull(), F.lit("not_json"))
-             .when(~is_array, F.lit("not_array"))
-             .when(bad_element | bad_list, F.lit("bad_fragment")))
-    return (responses.dropDuplicates(["content_id"])
-            .select("content_id", error.alias("error"), frags.alias("frags")))
+    answers = responses.dropDuplicates(["content_id"]).select("content_id", parse_fragments(F.col("response")).alias("answer"))
+    return answers.select("content_id", "answer.error", "answer.frags")
 
 
 def failed_pages(parsed: DataFrame) -> DataFrame:

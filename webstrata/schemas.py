@@ -34,6 +34,15 @@ WATCH_URLS = T.StructType([
     T.StructField("site", S),
 ])
 
+LINK_CHECKS = T.StructType([
+    T.StructField("check_id", T.LongType()),
+    T.StructField("url", S),
+    T.StructField("date", S),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("headers", T.ArrayType(T.StructType([T.StructField("name", S), T.StructField("value", S)]))),
+    T.StructField("content", S),
+])
+
 CAPTURES = T.StructType([
     T.StructField("record_id", S),
     T.StructField("content_id", S),
@@ -65,8 +74,8 @@ PAYLOADS = T.StructType([
     T.StructField("n_bytes", T.LongType()),
 ])
 
-# One element of the segmentation service's JSON answer.  List fields are
-# read as strings so that numbers keep their JSON text.
+# One element of the segmentation service's JSON answer; numbers in its
+# lists keep their JSON text.
 FRAGMENT_JSON = T.StructType([
     T.StructField("type", T.ArrayType(S)),
     T.StructField("author", T.ArrayType(S)),
@@ -78,3 +87,8 @@ FRAGMENT_JSON = T.StructType([
     T.StructField("text", S),
     T.StructField("date", T.ArrayType(S)),
 ])
+
+PARSED_ANSWER = T.StructType([
+    T.StructField("error", S),
+    T.StructField("frags", T.ArrayType(FRAGMENT_JSON)),
+])
