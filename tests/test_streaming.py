@@ -3,10 +3,12 @@ replayed records; final tables must equal the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, spark_rows
 from webstrata.plans import catalog, documents, reports
@@ -89,3 +91,17 @@ def test_fragment_index_from_payload_stream(spark, sf001, scratch_dir):
     _, want = spark_rows(full)
     assert got == want
     assert want_df.count() == len(want)
+
+
+def test_streams_read_folder_tables_and_shards_in_any_order(spark, sf001, shard_dir, scratch_dir):
+    """One file, a folder written by Spark and shards in any order give equal hours."""
+    folder = os.path.join(scratch_dir, "spark-written")
+    spark.read.parquet(f"{sf001}/capture_records.parquet").repartition(3).write.parquet(f"{folder}/capture_records.parquet")
+    results = [spark_rows(sc.stream_session_activity(spark, capture_record_stream(spark, source), os.path.join(scratch_dir, f"hours-{i}")))[1]
+               for i, source in enumerate((sf001, folder, shard_dir))]
+    assert results[0] and results[0] == results[1] == results[2]
+    captures = Archive(spark, sf001).captures().where("download_ts is not null")
+    end = captures.agg(F.max("download_ts")).first()[0] - dt.timedelta(days=1)
+    hours = (captures.groupBy("site", F.date_trunc("hour", "download_ts").alias("h")).count()
+             .select("site", "h", (F.col("h") + F.expr("INTERVAL 1 HOUR")).alias("end"), "count").where(F.col("end") <= F.lit(end)))
+    assert results[0] == spark_rows(hours)[1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +69,15 @@ def test_batch_set_latest_row_per_key(spark, scratch_dir):
     assert got == rows_of([(w, "x", 10), (w, "y", 2), (w, "z", 1)])
     _, rest = spark_rows(s.read(exclude="000000000010"))
     assert rest == rows_of([(w, "x", 1), (w, "x", 2), (w, "y", 2), (w, "z", 1)])
+
+
+def test_unreadable_log_is_not_an_empty_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "broken")
+    t = VersionedTable(spark, path, SCHEMA)
+    assert t.read().count() == 0
+    rows = spark.createDataFrame([(dt.date(2010, 1, 1), "x", 1)], SCHEMA)
+    t.commit("a", lambda cur: cur.unionByName(rows))
+    with open(os.path.join(path, "_log", "0", "part-made-up.json.gz"), "wb") as f:
+        f.write(b"made up for the test: not gzip")
+    with pytest.raises(Exception):
+        t.read().count()

@@ -36,9 +36,17 @@ def change_lines(timeline: DataFrame) -> DataFrame:
 def write_change_lines(timeline: DataFrame, path: str) -> DataFrame:
     """Write change lines in one folder per watched URL.
 
-    Folders are named ``url_id=<sha256 of the url>``; earlier output under
-    ``path`` is replaced.
+    Each folder is named by the SHA-256 of its URL; earlier output under
+    ``path`` is replaced.  Returns the lines as read back.
     """
-    lines = change_lines(timeline).withColumn("url_id", sha256_hex(F.col("url")))
+    spark, lines = timeline.sparkSession, change_lines(timeline).withColumn("url_id", sha256_hex(F.col("url")))
     lines.select("url_id", "line").write.mode("overwrite").partitionBy("url_id").text(path)
-    return lines.select("url", "line")
+    # Spark names the folders url_id=<hash>; there is one for each watched URL
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for entry in files.globStatus(to_path(f"{path}/url_id=*")):
+        files.rename(entry.getPath(), to_path(path, entry.getPath().getName().removeprefix("url_id=")))
+    written = spark.read.option("recursiveFileLookup", "true").text(path)
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return (written.select(folder.alias("url_id"), F.col("value").alias("line"))
+            .join(lines.select("url", "url_id").distinct(), "url_id").select("url", "line"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,20 @@ _LOG_SCHEMA = T.StructType([
 _PART = "_part"
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a Parquet folder, none if nothing was written there yet.
+
+    Any other problem is raised, since taking an unreadable table for an
+    empty one would lose its rows at the next write.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  partition: str | None = None):
@@ -42,7 +57,9 @@ class VersionedTable:
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.path}/_log").collect())
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: r["version"])
 
@@ -83,10 +100,7 @@ class VersionedTable:
     def _written_parts(self, folder: str) -> list[str]:
         """Partition values that have files in a snapshot folder."""
         schema = T.StructType(self.schema.fields + [T.StructField(_PART, T.StringType())])
-        try:
-            files = self.spark.read.schema(schema).parquet(folder).inputFiles()
-        except Exception:
-            return []
+        files = self.spark.read.schema(schema).parquet(folder).inputFiles()
         marker = f"/{_PART}="
         return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 
@@ -138,10 +152,7 @@ class BatchSet:
 
     def _tagged(self) -> DataFrame:
         tagged = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
-        try:
-            return self.spark.read.schema(tagged).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], tagged)
+        return read_if_there(self.spark, self.path, tagged)
 
     def read(self, exclude: str | None = None) -> DataFrame:
         """All rows, or those of every batch but ``exclude``."""

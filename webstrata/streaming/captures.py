@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,17 +25,10 @@ from webstrata import schemas
 from webstrata.operators import selection
 from webstrata.plans.ingest import (VERSION_STATE, MERGED_COLUMNS, by_day_ranges, merge_version_state,
                                     version_partials)
-from webstrata.sinks.tables import VersionedTable
+from webstrata.sinks.tables import VersionedTable, read_if_there
 from webstrata.sources import archive
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``process`` on every micro-batch available now, then stop.
 
@@ -64,17 +56,14 @@ class CaptureStore:
         return f"{self.path}/rejects"
 
     def captures(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.captures_path, schemas.CAPTURES)
+        return read_if_there(self.spark, self.captures_path, schemas.CAPTURES)
 
     def rejects(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.rejects_path, schemas.REJECTS)
+        return read_if_there(self.spark, self.rejects_path, schemas.REJECTS)
 
     def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Usable captures and rejects of a micro-batch, one per record id."""
-        c = archive.classify_captures(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        caps = c.where(F.col("reason").isNull()).select(*schemas.CAPTURES.fieldNames())
-        rej = c.where(F.col("reason").isNotNull()).select(*schemas.REJECTS.fieldNames())
-        return caps, rej
+        return archive.scan_captures(batch), archive.capture_rejects(batch)
 
     def unseen(self, caps: DataFrame) -> DataFrame:
         """Captures of the batch not yet in the store (same day partitions)."""
@@ -124,7 +113,7 @@ def stream_daily_captures(spark: SparkSession, stream: DataFrame, out: str) -> D
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path))
 
     run_stream(stream, process, f"{out}/_checkpoint")
-    return _read_or_empty(spark, daily_path, DAILY_SCHEMA).select("site", "day", "n_captures", "n_urls")
+    return read_if_there(spark, daily_path, DAILY_SCHEMA).select("site", "day", "n_captures", "n_urls")
 
 
 def stream_version_history(spark: SparkSession, stream: DataFrame, sites: DataFrame, out: str,
@@ -132,7 +121,6 @@ def stream_version_history(spark: SparkSession, stream: DataFrame, sites: DataFr
     """Keep a versions table current as captures (late ones too) arrive."""
     store = CaptureStore(spark, f"{out}/store")
     table = VersionedTable(spark, f"{out}/versions", VERSION_STATE, partition="window_start")
-    sites = sites.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         caps, rej = store.split(batch)
@@ -162,7 +150,7 @@ def stream_change_alerts(spark: SparkSession, stream: DataFrame, watch: DataFram
     replaced if the batch is replayed.
     """
     table = VersionedTable(spark, f"{out}/changes", CHANGE_SCHEMA)
-    watch = watch.select("url", "site").distinct().persist()
+    watch = watch.select("url", "site").distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         caps = archive.scan_captures(batch)
@@ -182,25 +170,35 @@ def stream_change_alerts(spark: SparkSession, stream: DataFrame, watch: DataFram
     return table.read()
 
 
+HOURLY_SCHEMA = "site string, hour_start timestamp, n_captures bigint, day date"
+
+
 def stream_session_activity(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """Hourly captures per site, final once the one-day watermark passes.
+    """Hourly captures per site, final once a day of later downloads has arrived.
 
-    Native streaming aggregation: captures are de-duplicated by record id
-    within the watermark, counted per site and download hour, and each
-    hour is appended once it can no longer change.
+    Shards arrive in any order and some captures come weeks late, so no
+    hour is closed while the stream runs: each micro-batch counts the days it
+    touches anew from the store.  The result holds the hours that ended at
+    least a day before the latest download.
     """
-    caps = (archive.typed_metadata(stream)
-            .withColumn("reason", archive.reject_reason())
-            .where(F.col("reason").isNull() & F.col("download_ts").isNotNull())
-            .withWatermark("download_ts", "1 day")
-            .dropDuplicatesWithinWatermark(["record_id"]))
-    hourly = (caps.groupBy(F.window("download_ts", "1 hour").alias("w"), "site")
-              .agg(F.count(F.lit(1)).alias("n_captures"))
-              .select("site", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
-                      "n_captures"))
-    q = (hourly.writeStream.outputMode("append").format("parquet")
-         .option("path", f"{out}/hourly").option("checkpointLocation", f"{out}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return _read_or_empty(spark, f"{out}/hourly",
-                          "site string, hour_start timestamp, hour_end timestamp, n_captures bigint")
+    store = CaptureStore(spark, f"{out}/store")
+    hourly_path = f"{out}/hourly"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        caps, rej = store.split(batch)
+        store.append(store.unseen(caps), rej)
+        days = [r["day"] for r in caps.select("day").distinct().collect()]
+        if days:
+            touched = store.captures().where(F.col("day").isin(days) & F.col("download_ts").isNotNull())
+            (touched.groupBy("site", F.date_trunc("hour", "download_ts").alias("hour_start"), "day")
+             .agg(F.count(F.lit(1)).alias("n_captures")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_path))
+
+    run_stream(stream, process, f"{out}/_checkpoint")
+    # a day as written can hold downloads of two UTC days
+    hourly = (read_if_there(spark, hourly_path, HOURLY_SCHEMA).groupBy("site", "hour_start")
+              .agg(F.sum("n_captures").alias("n_captures")))
+    latest = store.captures().agg(F.max("download_ts")).first()[0]
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    return (hourly.where(hour_end <= F.lit(latest) - F.expr("INTERVAL 1 DAY"))
+            .select("site", "hour_start", hour_end.alias("hour_end"), "n_captures"))

@@ -9,14 +9,13 @@ from webstrata import schemas
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files named ``<name>*.parquet`` under ``folder``.
+    """Stream ``<name>*.parquet`` under ``folder``: single files, or folders that Spark wrote.
 
     The schema is fixed up front, never inferred.
     """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder}/{name}*.parquet"))
 
 
 def capture_record_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
