@@ -147,10 +147,10 @@ def test_near_duplicate_versions_match_all_pairs(spark, data_root):
         assert v == pytest.approx(want[k], abs=1e-12)
 
 
-def test_bloom_prune_has_no_false_negatives(spark):
+def test_prune_by_hash_has_no_false_negatives(spark):
     ids = spark.createDataFrame([(f"id{i}",) for i in range(0, 4000, 2)], "content_id string")
     universe = spark.createDataFrame([(f"id{i}",) for i in range(4000)], "content_id string")
-    kept = {r["content_id"] for r in sketches.bloom_prune(universe, ids, fpp=0.005).collect()}
+    kept = {r["content_id"] for r in sketches.prune_by_hash(universe, ids).collect()}
     selected = {f"id{i}" for i in range(0, 4000, 2)}
     assert selected <= kept
     assert len(kept - selected) <= 0.01 * 2000
@@ -212,7 +212,7 @@ def test_site_sample_is_sized_and_repeatable(spark, data_root):
 
 
 def test_payload_selection_is_exact_on_both_paths(spark, data_root, monkeypatch):
-    """The broadcast path and the Bloom-then-semi-join path keep the same payloads."""
+    """Selections that are broadcast and larger ones keep the same payloads."""
     from webstrata.operators import broadcast
     from webstrata.operators.documents import selected_payload_ids
     from webstrata.plans.inputs import Archive
@@ -221,20 +221,19 @@ def test_payload_selection_is_exact_on_both_paths(spark, data_root, monkeypatch)
     want = {r["content_id"] for r in caps.select("content_id").collect()}
     stored = {r["content_id"] for r in a.payload_sizes().collect()}
     small = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
-    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(broadcast, "small_side", lambda df: df)
     large = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
     assert set(small) == want & stored
     assert large == small
 
 
-def test_components_of_long_chains_need_few_rounds(spark):
+def test_components_of_long_chains(spark):
     """A 200-node path and a 50-node cycle, named so the smallest node sits
-    at one end; twenty rounds suffice, where neighbour-only propagation
-    would need about two hundred."""
+    at one end."""
     path = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(199)]
     cycle = [(f"c{i:02d}", f"c{(i + 1) % 50:02d}") for i in range(50)]
     edges = spark.createDataFrame(path + cycle, "a string, b string")
-    got = {r["node"]: r["component"] for r in links.connected_components(edges, max_iter=20).collect()}
+    got = {r["node"]: r["component"] for r in links.connected_components(edges).collect()}
     assert len(got) == 250
     assert all(got[f"p{i:03d}"] == "p000" for i in range(200))
     assert all(got[f"c{i:02d}"] == "c00" for i in range(50))

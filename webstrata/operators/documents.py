@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from webstrata.functions.dates import free_text_date
 from webstrata.functions.urls import sha256_hex, url_domain, url_space
-from webstrata.operators import broadcast, sketches
-from webstrata.session import shared_dir
+from webstrata.operators import broadcast
+from webstrata.session import stored
 
 PAGE_FIELDS = [
     "archive_active", "archive_corpus", "archive_mime_type", "archive_country", "archive_lang",
@@ -46,24 +46,14 @@ def spread_by_content(df: DataFrame) -> DataFrame:
     return df.repartition(n, "content_id")
 
 
-def keep_selected(data: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``data`` whose ``content_id`` is in ``ids``, exactly.
+def keep_selected(data: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of ``data`` whose ``content_id`` some version has.
 
-    Bodies are the bulk of an archive, so the filter is placed where no
-    unselected body is shuffled: a selection proven small (rows and bytes,
-    in one bounded pass) is broadcast; a larger one first passes the data
-    through a Bloom filter of the ids built on the executors, so only the
-    selected bodies and a small share of others reach the exact semi-join.
-    A selection too large even for the capped filter is joined directly.
-    The ids are checkpointed to the shared folder first, so measuring,
-    the filter and the join read them once computed.
+    Ids that are proven few are broadcast, so no unselected row of ``data``
+    is shuffled.
     """
-    shared_dir(ids.sparkSession)
-    ids = ids.checkpoint(eager=True)
-    n, nbytes = broadcast.measure(ids)
-    if n <= broadcast.MAX_BROADCAST_ROWS and nbytes <= broadcast.MAX_BROADCAST_BYTES:
-        return data.join(F.broadcast(ids), "content_id", "left_semi")
-    return sketches.bloom_prune(data, ids).join(ids, "content_id", "left_semi")
+    return data.join(broadcast.small_side(stored(versions.select("content_id").distinct(), "selected-contents")),
+                     "content_id", "left_semi")
 
 
 def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> DataFrame:
@@ -73,10 +63,9 @@ def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> Dat
     removed, so bodies of unselected pages are neither shuffled nor
     parsed.
     """
-    ids = versions.select("content_id").distinct()
     data = (payload_records.where(F.col("kind") == "data")
             .select(F.col("record_id").alias("content_id"), "body"))
-    return (spread_by_content(keep_selected(data, ids))
+    return (spread_by_content(keep_selected(data, versions))
             .dropDuplicates(["content_id"])
             .withColumn("n_bytes", F.octet_length("body").cast("long")))
 

@@ -1,9 +1,9 @@
 """Links between archived pages and domains, and graph algorithms over them.
 
 Iterative algorithms (PageRank, connected components) run as DataFrame
-joins and aggregations; every few iterations the state is checkpointed to
-the shared checkpoint folder, which cuts the lineage and lets a lost
-executor recompute only the last few steps.
+joins and aggregations until nothing changes any more; each round's state is
+checkpointed to the shared folder, which cuts the lineage and keeps it when
+an executor is lost.
 """
 
 from __future__ import annotations
@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from webstrata.functions.urls import is_absolute_link, sha256_hex, url_domain
 from webstrata.session import shared_dir
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    """Checkpoint every few iterations (reliable, in the shared folder)."""
-    if i % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    """Write a round's state to the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def outlink_edges(captures: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -62,8 +58,7 @@ def site_link_graph(edges: DataFrame) -> DataFrame:
                  F.count_distinct("source_url").alias("n_source_urls")))
 
 
-def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank over an unweighted directed domain graph.
 
     ``graph`` has ``source_domain`` and ``target_domain``; nodes without
@@ -71,7 +66,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     is below ``tol``.  Returns ``domain, rank, out_degree, in_degree``.
     """
     e = graph.select(F.col("source_domain").alias("src"), F.col("target_domain").alias("dst")).distinct()
-    e = _cut(e, 0)
+    e = _cut(e)
     nodes = (e.select(F.col("src").alias("domain")).union(e.select(F.col("dst").alias("domain")))
              .distinct())
     outdeg = e.groupBy(F.col("src").alias("domain")).agg(F.count(F.lit(1)).alias("out_degree"))
@@ -79,12 +74,13 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     deg = (nodes.join(outdeg, "domain", "left").join(indeg, "domain", "left")
            .select("domain", F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
                    F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree")))
-    deg = _cut(deg, 0)
+    deg = _cut(deg)
     n = deg.count()
     if n == 0:
         return deg.select("domain", F.lit(0.0).alias("rank"), "out_degree", "in_degree")
-    ranks = _cut(deg.select("domain", "out_degree", F.lit(1.0 / n).alias("rank")), 0)
-    for i in range(1, max_iter + 1):
+    ranks = _cut(deg.select("domain", "out_degree", F.lit(1.0 / n).alias("rank")))
+    delta = 1.0
+    while delta >= tol:
         dangling = ranks.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (e.join(ranks.select(F.col("domain").alias("src"), "rank", "out_degree"), "src")
                    .groupBy(F.col("dst").alias("domain"))
@@ -94,12 +90,9 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                .join(contrib, "domain", "left")
                .select("domain", "out_degree", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = _cut(new, i)
+        new = _cut(new)
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
         ranks = new.select("domain", "out_degree", "rank")
-        if delta is None or delta < tol:
-            break
     return ranks.join(deg.select("domain", "in_degree"), "domain").select(
         "domain", "rank", "out_degree", "in_degree")
 
@@ -117,17 +110,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the length itself.  Returns ``node, component``.
     """
     # every round is written: the plan reads the last labels three times
-    both = _cut(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), 0)
+    both = _cut(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     links = both.where(F.col("a") != F.col("b"))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label"))
-    labels = _cut(labels, 0)
+    labels = _cut(labels)
     moved = True
     while moved:
         near = (links.join(labels.select(F.col("node").alias("b"), F.col("label").alias("near")), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near")))
         parents = labels.select(F.col("node").alias("label"), F.col("label").alias("parent"))
         labels = _cut(labels.join(near, "node", "left").join(parents, "label")
-                      .select("node", F.least("near", "parent").alias("label"), F.col("label").alias("before")), 0)
+                      .select("node", F.least("near", "parent").alias("label"), F.col("label").alias("before")))
         moved = bool(labels.where(F.col("label") != F.col("before")).head(1))
         labels = labels.select("node", "label")
     return labels.withColumnRenamed("label", "component")

@@ -34,7 +34,7 @@ def select_captures(spark: SparkSession, folder: str, start=DEFAULT_RANGE[0],
                     end=DEFAULT_RANGE[1]) -> DataFrame:
     """Captures of the listed sites in ``[start, end)`` minus forum archives."""
     a = Archive(spark, folder)
-    return (selection.select_captures(a.captures(), a.sites(), start, end)
+    return (a.captures(lambda c: selection.select_captures(c, a.sites(), start, end))
             .select("record_id", "content_id", "url", "site", "day"))
 
 
@@ -44,14 +44,14 @@ ASSIGN_BOUNDARIES = ("2009-06-01", "2010-01-01", "2010-02-01", "2011-06-01")
 def assign_windows(spark: SparkSession, folder: str, boundaries=ASSIGN_BOUNDARIES) -> DataFrame:
     """Each usable capture with its date window among uneven boundaries."""
     a = Archive(spark, folder)
-    return (selection.assign_windows(a.captures(), boundaries)
+    return (a.captures(lambda c: selection.assign_windows(c, boundaries))
             .select("record_id", "day", "window_start", "window_end"))
 
 
 def selected_windowed(a: Archive, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """Captures of the listed sites, forum archives removed, in windows."""
-    caps = selection.exclude_urls(selection.filter_sites(a.captures(), a.sites()))
-    return selection.assign_windows(caps, boundaries)
+    return a.captures(lambda c: selection.assign_windows(
+        selection.exclude_urls(selection.filter_sites(c, a.sites())), boundaries))
 
 
 def version_history(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webstrata.functions.urls import sha256_hex
 from webstrata.operators import documents as docs
 from webstrata.operators import extract, selection, versions
 from webstrata.plans.catalog import selected_windowed
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
-from webstrata.session import run_dir
+from webstrata.session import run_dir, stored
 from webstrata.sinks import index as index_sink
 from webstrata.sinks import lines as line_sink
 
@@ -26,37 +24,28 @@ from webstrata.sinks import lines as line_sink
 class FragmentRun:
     """The shared inputs of one fragment or event run.
 
-    A run that writes several outputs passes ``keep=True``: the versions,
-    which feed the payload prune, the documents and the stage counts, are
-    then persisted (memory, then local disk) so the metadata archive, the
-    largest input, is scanned and grouped once.  Lost blocks are recomputed
-    from the archive.  ``close`` releases them.  A single lazy result keeps
-    nothing, since nobody would release it.
+    The versions, which choose the payloads and the segmenter's answers and
+    feed every output, are written to the shared folder first, so the
+    metadata archive, the largest input, is scanned and grouped once.
+    ``sites`` replaces the archive's own site list.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES,
-                 keep: bool = False):
-        self.archive = Archive(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None):
+        self.archive = Archive(spark, folder, sites)
         self.days = selection.check_boundaries(boundaries)
-        self.versions = versions.version_history(selected_windowed(self.archive, boundaries))
-        if keep:
-            self.versions = self.versions.persist(StorageLevel.MEMORY_AND_DISK)
-        self.parsed = extract.parse_responses(self.archive.responses())
+        self.versions = stored(versions.version_history(selected_windowed(self.archive, boundaries)), "versions")
+        self.parsed = extract.parse_responses(docs.keep_selected(self.archive.responses(), self.versions))
         self.usable = extract.usable_pages(self.parsed)
 
     @cached_property
     def payloads(self) -> DataFrame:
-        """Selected payloads with their bodies (built on first use, since
-        choosing how to select them takes a pass over the versions)."""
+        """Selected payloads with their bodies."""
         return docs.selected_payload_ids(self.archive.payload_records(), self.versions)
 
     @cached_property
     def headers(self) -> DataFrame:
         return extract.page_headers(extract.decode_payloads(self.payloads))
 
-    def close(self) -> None:
-        self.versions.unpersist()
-
     def page_documents(self) -> DataFrame:
         return docs.page_documents(self.versions, self.headers)
 
@@ -101,17 +90,18 @@ class FragmentRun:
 
 def selected_payloads(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """Payloads referred to by a selected version, before any parsing."""
-    return FragmentRun(spark, folder, boundaries).payloads.select("content_id", "n_bytes")
+    a = Archive(spark, folder)
+    return docs.keep_selected(a.payload_sizes(), selected_windowed(a, boundaries)).select("content_id", "n_bytes")
 
 
-def page_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
+def page_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
     """Page-level search documents of every selected version with a payload."""
-    return FragmentRun(spark, folder, boundaries).page_documents()
+    return FragmentRun(spark, folder, boundaries, sites).page_documents()
 
 
-def fragment_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
+def fragment_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
     """Fragment search documents over all windows in one plan."""
-    return FragmentRun(spark, folder, boundaries).fragment_documents()
+    return FragmentRun(spark, folder, boundaries, sites).fragment_documents()
 
 
 def stage_counts(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
@@ -119,8 +109,18 @@ def stage_counts(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES
     return FragmentRun(spark, folder, boundaries).stage_counts()
 
 
+def send_documents(fragment_docs: DataFrame, out: str, send, batch_size: int) -> None:
+    """Write the index documents under ``out`` and send them to the index, or to bulk files."""
+    docs.index_documents(fragment_docs).write.mode("overwrite").parquet(f"{out}/documents")
+    written = fragment_docs.sparkSession.read.parquet(f"{out}/documents")
+    if send is not None:
+        index_sink.send_batches(written, send, batch_size)
+    else:
+        index_sink.write_bulk_files(written, f"{out}/bulk", batch_size)
+
+
 def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES,
-                       send=None, out: str | None = None,
+                       sites=None, send=None, out: str | None = None,
                        batch_size: int = index_sink.DEFAULT_BATCH_SIZE) -> dict:
     """Build the fragment documents and hand them to the index.
 
@@ -130,18 +130,11 @@ def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUN
     Failed pages are written as a rejects table next to the documents, and
     the run's stage counts are returned with the output locations.
     """
-    run = FragmentRun(spark, folder, boundaries, keep=True)
+    run = FragmentRun(spark, folder, boundaries, sites)
     out = out or run_dir(spark, "fragment-index")
-    index_docs = docs.index_documents(run.fragment_documents())
-    index_docs.write.mode("overwrite").parquet(f"{out}/documents")
-    written = spark.read.parquet(f"{out}/documents")
-    if send is not None:
-        index_sink.send_batches(written, send, batch_size)
-    else:
-        index_sink.write_bulk_files(written, f"{out}/bulk", batch_size)
+    send_documents(run.fragment_documents(), out, send, batch_size)
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
     run.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
-    run.close()
     return {"out": out, "documents": f"{out}/documents", "failed_pages": f"{out}/failed_pages",
             "stage_counts": f"{out}/stage_counts"}
 
@@ -183,19 +176,17 @@ def index_upsert(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{out}/v2")
 
 
-def page_events(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
+def page_events(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
     """One event per titled, dated page version."""
-    return FragmentRun(spark, folder, boundaries).page_events()
+    return FragmentRun(spark, folder, boundaries, sites).page_events()
 
 
 def run_page_events(spark: SparkSession, folder: str, out: str,
-                    boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
+                    boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
     """Write the event lines under ``out``; failed pages go to a rejects table."""
-    run = FragmentRun(spark, folder, boundaries, keep=True)
+    run = FragmentRun(spark, folder, boundaries, sites)
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
-    lines = line_sink.write_event_lines(run.page_events(), f"{out}/events")
-    run.close()
-    return lines
+    return line_sink.write_event_lines(run.page_events(), f"{out}/events")
 
 
 def write_event_lines(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
@@ -203,25 +194,60 @@ def write_event_lines(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUND
     return run_page_events(spark, folder, run_dir(spark, "page-events"), boundaries)
 
 
-def change_timeline_of(captures: DataFrame, watch: DataFrame) -> DataFrame:
+def change_timeline_of(a: Archive, watch: DataFrame) -> DataFrame:
     """Day each distinct content of a watched URL was first seen."""
-    return (selection.watched_captures(captures, watch)
+    return (a.captures(lambda c: selection.watched_captures(c, watch))
             .groupBy("url", "content_id").agg(F.min("day").alias("first_day")))
 
 
 def change_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per watched URL, the first day of each distinct version."""
     a = Archive(spark, folder)
-    return change_timeline_of(a.captures(), a.watch())
+    return change_timeline_of(a, a.watch())
 
 
 def run_change_timeline(spark: SparkSession, folder: str, watch: DataFrame, out: str) -> DataFrame:
     """Change lines for a watch list, written under ``out``."""
     a = Archive(spark, folder)
-    return line_sink.write_change_lines(change_timeline_of(a.captures(), watch), out)
+    return line_sink.write_change_lines(change_timeline_of(a, watch), out)
 
 
 def write_change_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Change lines of the archive's watch list, written to a new folder."""
     a = Archive(spark, folder)
     return run_change_timeline(spark, folder, a.watch(), run_dir(spark, "change-lines"))
+
+
+STUDY_BOUNDARIES = ("2010-12-01", "2011-03-01")
+
+
+def run_site_study(spark: SparkSession, folder: str, sites, boundaries, out: str, send=None,
+                   batch_size: int = index_sink.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Fragment documents and page events of one study, from one pass over the archive.
+
+    ``sites`` names the sites to study (all if empty).  Documents go to the
+    index, event lines and failed pages to ``out``.  Returns each page version
+    with its number of documents and the date of its event.
+    """
+    run = FragmentRun(spark, folder, boundaries, sites)
+    run.headers = stored(run.headers, "page-heads")  # both outputs need them
+    fragment_docs = stored(run.fragment_documents(), "fragment-documents")
+    send_documents(fragment_docs, out, send, batch_size)
+    events = stored(run.page_events(), "page-events")
+    line_sink.write_event_lines(events, f"{out}/events")
+    extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
+    key = ["window_start", "content_id"]
+    counts = (fragment_docs.groupBy("window_start", F.col("page_downl_id").alias("content_id"))
+              .agg(F.count("*").alias("n_documents")))
+    return (run.versions.select(*key, "url").join(counts, key, "left")
+            .join(events.select(*key, F.col("date").alias("event_date")), key, "left")
+            .select(*key, "url", F.coalesce("n_documents", F.lit(0)).cast("long").alias("n_documents"), "event_date"))
+
+
+def site_study(spark: SparkSession, folder: str, sites=None, boundaries=STUDY_BOUNDARIES) -> DataFrame:
+    """Study some sites, by default the one with the most captures."""
+    if sites is None:
+        largest = (Archive(spark, folder).captures().where("site is not null").groupBy("site").count()
+                   .orderBy(F.desc("count"), "site").first())
+        sites = [largest["site"]] if largest else []
+    return run_site_study(spark, folder, sites, boundaries, run_dir(spark, "site-study"))

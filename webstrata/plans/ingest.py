@@ -6,15 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import StorageLevel
 
-from webstrata import schemas
 from webstrata.operators import selection
 from webstrata.operators.versions import HISTORY_KEY
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
 from webstrata.session import run_dir
 from webstrata.sinks.tables import VersionedTable
-from webstrata.sources import archive
 
 
 def by_day_ranges(captures: DataFrame) -> DataFrame:
@@ -32,21 +29,18 @@ def run_archive_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Each table is replaced as a whole, so a rerun after a stop yields the
     same tables.  Captures are range-partitioned by day and record id
-    before the write (see :func:`by_day_ranges`).  The classified metadata is
-    kept on local disk between the two writes (a lost block is recomputed
-    from the archive), and row counts are observed during the writes.
+    before the write (see :func:`by_day_ranges`), and row counts are observed
+    during the writes.
     """
     a = Archive(spark, folder)
-    classified = archive.classify_captures(a.capture_records()).persist(StorageLevel.DISK_ONLY)
     obs = {t: Observation(t) for t in ("captures", "rejects", "payloads")}
-    (classified.where(F.col("reason").isNull()).select(*schemas.CAPTURES.fieldNames())
+    (a.captures()
      .observe(obs["captures"], F.count(F.lit(1)).alias("n"))
      .transform(by_day_ranges)
      .write.mode("overwrite").partitionBy("day").parquet(f"{out}/captures"))
-    (classified.where(F.col("reason").isNotNull()).select(*schemas.REJECTS.fieldNames())
+    (a.rejects()
      .observe(obs["rejects"], F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(f"{out}/rejects"))
-    classified.unpersist()
     (a.payloads().observe(obs["payloads"], F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(f"{out}/payloads"))
     counts = [(t, int(o.get["n"])) for t, o in obs.items()]

@@ -3,6 +3,8 @@ folder, built once per job as lazy plans."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from webstrata.session import use_utc
@@ -14,11 +16,16 @@ DEFAULT_RANGE = ("2010-01-01", "2011-01-01")
 
 
 class Archive:
-    """Lazy typed views of one archive folder."""
+    """Lazy typed views of one archive folder.
+
+    ``sites`` names the sites to study; by default the archive's own list
+    does.  An empty list stands for all sites.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sites: Sequence[str] | None = None):
         self.spark = use_utc(spark)
         self.folder = folder
+        self.site_names = sites
 
     def capture_records(self) -> DataFrame:
         return archive.capture_records(self.spark, self.folder)
@@ -29,8 +36,8 @@ class Archive:
     def responses(self) -> DataFrame:
         return archive.segment_responses(self.spark, self.folder)
 
-    def captures(self) -> DataFrame:
-        return archive.scan_captures(self.capture_records())
+    def captures(self, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return archive.scan_captures(self.capture_records(), select)
 
     def rejects(self) -> DataFrame:
         return archive.capture_rejects(self.capture_records())
@@ -42,6 +49,8 @@ class Archive:
         return archive.payload_sizes(self.payload_records())
 
     def sites(self) -> DataFrame:
+        if self.site_names is not None:
+            return self.spark.createDataFrame([(s,) for s in self.site_names], "site string")
         return archive.load_site_list(archive.site_list_lines(self.spark, self.folder))
 
     def watch(self) -> DataFrame:

@@ -304,11 +304,11 @@ def heavy_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bloom_prune_payloads(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
-    """Payload ids passing a Bloom filter of the selected versions' ids."""
+    """Payload ids whose hash is that of a selected version's id."""
     from webstrata.operators import versions as V
     a = Archive(spark, folder)
     vs = V.version_summary(selected_windowed(a, boundaries))
-    return sketches.bloom_prune(profiles.payload_ids(a.payload_records()), vs)
+    return sketches.prune_by_hash(profiles.payload_ids(a.payload_records()), vs)
 
 
 def site_capture_sample(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:

@@ -8,6 +8,8 @@ copies of a record can occur; every scan keeps one per record id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,26 +87,24 @@ def reject_reason() -> Column:
 
 
 def classify_captures(records: DataFrame) -> DataFrame:
-    """Typed metadata rows, one per record id, with their reject reason.
+    """Typed metadata rows with their reject reason, copies included."""
+    return typed_metadata(records).withColumn("reason", reject_reason())
 
-    Copies are removed on the raw records first (rows with equal ids are
-    identical), so each record is parsed once, after the shuffle, in as
-    many tasks as the shuffle has partitions.
-    """
-    distinct = records.where(F.col("kind") == "metadata").dropDuplicates(["record_id"])
-    return typed_metadata(distinct).withColumn("reason", reject_reason())
 
+def scan_captures(records: DataFrame, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Usable captures: non-empty content and URL and a valid day, one per record id.
 
-def scan_captures(records: DataFrame) -> DataFrame:
-    """Usable captures: non-empty content and URL and a valid day."""
-    return (classify_captures(records).where(F.col("reason").isNull())
-            .select(*schemas.CAPTURES.fieldNames()))
+    ``select`` narrows the captures down.  It runs before copies are removed
+    (rows with equal ids are identical), so only what it keeps is shuffled.
+    """
+    usable = classify_captures(records).where(F.col("reason").isNull()).select(*schemas.CAPTURES.fieldNames())
+    return (select(usable) if select else usable).dropDuplicates(["record_id"])
 
 
 def capture_rejects(records: DataFrame) -> DataFrame:
     """Metadata records that cannot be used, with the first reason."""
     return (classify_captures(records).where(F.col("reason").isNotNull())
-            .select("record_id", "reason", "url", "date"))
+            .select("record_id", "reason", "url", "date").dropDuplicates(["record_id"]))
 
 
 def scan_payloads(records: DataFrame) -> DataFrame:
