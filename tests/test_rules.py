@@ -12,7 +12,7 @@ from webstrata.functions.dates import compact_instant, free_text_date, iso_insta
 from webstrata.functions.urls import is_forum_thread, sha256_hex, url_domain, url_space
 from webstrata.operators import broadcast, extract, selection, versions
 from webstrata.operators.documents import date_level
-from webstrata.plans.documents import change_timeline_of
+from webstrata.plans.documents import first_days
 from webstrata.sinks.lines import event_lines
 from webstrata.sources import archive
 
@@ -101,7 +101,7 @@ def test_change_timeline_returns_and_same_day(spark):
             ("5", "D", "u", "s", d(2010, 1, 4)), ("6", "E", "u", "other", d(2010, 1, 5))]
     caps = spark.createDataFrame(rows, "record_id string, content_id string, url string, site string, day date")
     watch = spark.createDataFrame([("u", "s"), ("never", "s")], "url string, site string")
-    got = sorted((r["content_id"], r["first_day"]) for r in change_timeline_of(caps, watch).collect())
+    got = sorted((r["content_id"], r["first_day"]) for r in first_days(selection.watched_captures(caps, watch)).collect())
     assert got == [("A", d(2010, 1, 1)), ("B", d(2010, 1, 2)), ("C", d(2010, 1, 4)), ("D", d(2010, 1, 4))]
 
 

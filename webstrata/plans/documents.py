@@ -194,22 +194,21 @@ def write_event_lines(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUND
     return run_page_events(spark, folder, run_dir(spark, "page-events"), boundaries)
 
 
-def change_timeline_of(a: Archive, watch: DataFrame) -> DataFrame:
-    """Day each distinct content of a watched URL was first seen."""
-    return (a.captures(lambda c: selection.watched_captures(c, watch))
-            .groupBy("url", "content_id").agg(F.min("day").alias("first_day")))
+def first_days(captures: DataFrame) -> DataFrame:
+    """Day each distinct content of a URL was first seen."""
+    return captures.groupBy("url", "content_id").agg(F.min("day").alias("first_day"))
 
 
 def change_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per watched URL, the first day of each distinct version."""
     a = Archive(spark, folder)
-    return change_timeline_of(a, a.watch())
+    return first_days(a.captures(lambda c: selection.watched_captures(c, a.watch())))
 
 
 def run_change_timeline(spark: SparkSession, folder: str, watch: DataFrame, out: str) -> DataFrame:
     """Change lines for a watch list, written under ``out``."""
-    a = Archive(spark, folder)
-    return line_sink.write_change_lines(change_timeline_of(a, watch), out)
+    watched = Archive(spark, folder).captures(lambda c: selection.watched_captures(c, watch))
+    return line_sink.write_change_lines(first_days(watched), out)
 
 
 def write_change_lines(spark: SparkSession, folder: str) -> DataFrame:
