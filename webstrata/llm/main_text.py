@@ -36,6 +36,8 @@ BLOCKS = set("address article blockquote body caption center dd details div dl d
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "option": ({"option"}, {"select"})}
+#: A tag in which a cut-off page ends.
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 PARAGRAPH = ({"p"}, {"button", "td", "th", "table", "caption", "object"})
 
 
@@ -47,7 +49,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.marked = ["html"], [-1], [False]
         self.texts: list[tuple[int, str]] = []  # node and text; an empty text parts two blocks
         self.open = [0]
-        self.feed(html)
+        self.feed(UNFINISHED_TAG.sub("", html))
         self.close()
 
     def handle_starttag(self, tag, attrs):

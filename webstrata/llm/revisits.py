@@ -37,7 +37,7 @@ def header(headers: Column, name: str) -> Column:
 
 def merge_headers(stored: Column, update: Column) -> Column:
     """Headers of a stored response after a 304 answer: permitted new ones replace those of their name."""
-    named = F.transform(F.split(F.lower(F.coalesce(header(update, "connection"), F.lit(""))), ","), F.trim)
+    named = F.transform(F.split(F.lower(F.coalesce(header(update, "connection"), F.lit(""))), ","), lambda name: F.trim(name))
     new = F.filter(update, lambda h: h["name"].isNotNull() & ~F.lower(h["name"]).isin(*KEPT_HEADERS)
                    & ~F.array_contains(named, F.lower(h["name"])))
     names = F.transform(new, lambda h: F.lower(h["name"]))
