@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from webstrata.llm.sampling import unit_hash
+from webstrata.operators.broadcast import small_side
 from webstrata.session import run_dir
 
 #: Blocks that the documents of a source are dealt into.
@@ -111,13 +112,13 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", key: st
     # the block in which a source's budget runs out is taken as far as its documents fit
     last = plan.where(F.col("_plan.room") < F.col("_plan.tokens"))
     running = F.sum("tokens").over(Window.partitionBy("source", "epoch").orderBy("within"))
-    cut = (rows.join(last, own).select("_plan.source", "_plan.epoch", "_plan.room", within.alias("within"), tokens.alias("tokens"))
+    cut = (rows.join(small_side(last), own).select("_plan.source", "_plan.epoch", "_plan.room", within.alias("within"), tokens.alias("tokens"))
            .withColumn("taken", running).where(F.col("taken") > F.col("room"))
            .groupBy("source", "epoch").agg(F.min("within").alias("end")).select(F.struct("*").alias("_cut")))
     ends = F.col("_plan.source").eqNullSafe(F.col("_cut.source")) & (F.col("_plan.epoch") == F.col("_cut.epoch"))
     plan = (plan.join(cut, ends & (F.col("_plan.room") < F.col("_plan.tokens")), "left")
             .select("_plan", F.coalesce("_cut.end", F.lit(1.0)).alias("_end")))
     place = (F.col("_plan.before") + within * F.col("_plan.tokens")) / F.greatest("_plan.all_tokens", F.lit(1))
-    return (rows.join(plan, own).where(within < F.col("_end"))
+    return (rows.join(small_side(plan), own).where(within < F.col("_end"))
             .select(*docs.drop("epoch", "turn").columns, F.col("_plan.epoch").alias("epoch"),
                     F.least((F.col("_plan.epoch") - 1 + place) / F.greatest("_plan.passes", F.lit(1e-9)), F.lit(1.0)).alias("turn")))
