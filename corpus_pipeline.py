@@ -44,9 +44,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
     first = stored(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "first-of-group")
-    once = docs.join(first.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(first.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.union(repeated).select(docs.columns)
+    # most documents are first of their group, so their ids are too many to broadcast
+    once = docs.join(first.where("count = 1").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    repeated = first.where("count > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
