@@ -34,9 +34,9 @@ def run_archive_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """
     a = Archive(spark, folder)
     obs = {t: Observation(t) for t in ("captures", "rejects", "payloads")}
-    (a.captures()
+    # counted after the ranges are drawn, which reads the captures once more
+    (by_day_ranges(a.captures())
      .observe(obs["captures"], F.count(F.lit(1)).alias("n"))
-     .transform(by_day_ranges)
      .write.mode("overwrite").partitionBy("day").parquet(f"{out}/captures"))
     (a.rejects()
      .observe(obs["rejects"], F.count(F.lit(1)).alias("n"))
