@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import prose
+from webstrata.llm import pseudo_likelihood
 from webstrata.llm.pseudo_likelihood import CONTEXT, GROUP, fit_network, frequent_words, neighbours, new_network, score_documents, tokens
 
 
@@ -50,6 +51,21 @@ def test_score_is_the_sum_over_all_words(spark):
         assert row.n_words == len(own) and row.log_likelihood == pytest.approx(total, rel=1e-4)
 
 
+def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch):
+    """Invented words with one ending: each has its share of the ending's probability."""
+    monkeypatch.setattr(pseudo_likelihood, "most_frequent", lambda counts: np.empty(0, np.uint64))
+    docs = spark.createDataFrame([(1, "maxing"), (1, "maxing"), (None, "maxing"), (2, "qzxing"), (3, "maxing qzxing maxing")], "doc_id long, text string")
+    frequent, net = pseudo_likelihood.frequent_words(docs), new_network()
+    scored = score_documents(docs.unionByName(spark.createDataFrame([(4, "newing")], docs.schema)), net, frequent, counts=pseudo_likelihood.word_counts(docs))
+    found = {r.text: r.log_likelihood for r in scored.collect()}
+    assert scored.count() == 6
+    assert found["maxing"] - found["qzxing"] == pytest.approx(np.log(5 / 2))
+    assert found["newing"] == pytest.approx(found["qzxing"] - np.log(2))
+    token = tokens(np.frombuffer(b"maxing", np.uint8), np.array([0, 6]), frequent)[0]
+    of_ending = pseudo_likelihood.log_likelihoods(net, np.zeros((4, 1), int), token)[0]
+    assert found["maxing"] == pytest.approx(of_ending + np.log(5 / 7))
+
+
 def test_neighbours_stay_within_their_text():
     around = neighbours(np.array([1, 2, 3, 4]), np.array([0, 0, 1, 1]))
     assert around.tolist() == [[0, 0, 0, 0], [0, 1, 0, 3], [2, 0, 4, 0], [0, 0, 0, 0]]

@@ -5,8 +5,11 @@ predicts the word in it.  The log-probabilities of all words of a document,
 each hidden in turn, add up to its pseudo-log-likelihood: fluent text
 scores high, noise and word salad low.
 
-The vocabulary holds the most frequent words of the whole corpus; any other
-word stands for the words that end like it.  Its tokens are dealt into
+The network's vocabulary holds the most frequent words of the whole corpus;
+any other word stands for the words that end like it.  Its probability is
+that of its ending in the gap times its share of all words with that ending,
+which comes from a table of the counts of every word of the corpus.  The
+network's tokens are dealt into
 groups: the network predicts the group of a word and then the word within
 it, which costs two small choices instead of one large one.  Training passes over all
 documents once, in rounds: every task trains a copy of the network on its
@@ -25,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.llm.sampling import unit_hash
-from webstrata.llm.text_arrays import blocks, mix, sums_per_text, words
+from webstrata.llm.text_arrays import Words, blocks, mix, sums_per_text, words
+from webstrata.session import stored
 
 CONTEXT = (-2, -1, 1, 2)
 GROUP = 32
@@ -56,31 +60,51 @@ def new_network() -> Network:
         draw.normal(0, 0.1, (GROUP, GROUP, HIDDEN)), np.zeros((GROUP, GROUP)))))
 
 
+def _endings(raw: np.ndarray, found: Words) -> np.ndarray:
+    """Class of each word by its last two bytes."""
+    last = found.start + found.length - 1
+    ending = raw[last].astype(np.uint64) << np.uint64(8) | raw[np.maximum(last - 1, found.start)]
+    return ((mix(ending + np.uint64(1)) >> np.uint64(32)) % np.uint64(ENDINGS)).astype(np.int64)
+
+
 def _count_words(batches):
     """Count the words of each block of texts."""
     for batch in batches:
         for _, raw, offsets in blocks(pc.utf8_lower(batch.column("text"))):
-            code, n = np.unique(words(raw, offsets).code, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "n": n})
+            found = words(raw, offsets)
+            code, first, n = np.unique(found.code, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "ending": _endings(raw, found)[first], "n": n})
+
+
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every word of the documents: its ``code``, the class of its ``ending`` and how often it occurs (``n``)."""
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(_count_words, "code long, ending long, n long")
+    return stored(counts.groupBy("code", "ending").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def most_frequent(counts: DataFrame) -> np.ndarray:
+    """Sorted codes of the words with the highest counts; ties go to the smaller code."""
+    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).collect()
+    return np.sort(np.array([r["code"] for r in top], np.int64).view(np.uint64))
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Sorted codes of the most frequent words of all documents; ties go to the smaller code."""
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(_count_words, "code long, n long")
-    top = counts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).collect()
-    return np.sort(np.array([r["code"] for r in top], np.int64).view(np.uint64))
+    return most_frequent(word_counts(docs, text))
 
 
-def tokens(raw: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token of every word of a block, and the text it belongs to."""
-    found = words(raw, offsets)
-    last = found.start + found.length - 1
-    ending = raw[last].astype(np.uint64) << np.uint64(8) | raw[np.maximum(last - 1, found.start)]
-    token = 1 + FREQUENT_WORDS + (mix(ending + np.uint64(1)) >> np.uint64(32)) % np.uint64(ENDINGS)
+def _tokens(raw: np.ndarray, found: Words, frequent: np.ndarray) -> np.ndarray:
+    token = 1 + FREQUENT_WORDS + _endings(raw, found)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, found.code), len(frequent) - 1)
         token = np.where(frequent[at] == found.code, 1 + at, token)
-    return token.astype(np.int64), found.text
+    return token
+
+
+def tokens(raw: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token of every word of a block, and the text it belongs to."""
+    found = words(raw, offsets)
+    return _tokens(raw, found, frequent), found.text
 
 
 def neighbours(token: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -206,25 +230,58 @@ def fit_network(docs: DataFrame, frequent: np.ndarray, text: str = "text", key:
     return net
 
 
-def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: str = "text") -> DataFrame:
+def _rare_words(code: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each text with their counts, and how many each text has."""
+    order = np.lexsort((code, text))
+    code, text = code[order], text[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    return code[first].view(np.int64), np.diff(first, append=len(code)), np.bincount(text[first], minlength=n_texts)
+
+
+def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: str = "text",
+                    counts: DataFrame | None = None) -> DataFrame:
     """Add ``n_words`` and ``log_likelihood``, the summed log-probabilities of all words.
 
-    A null text, or one without words, has 0 for both.  Columns of ``docs``
-    with these names are replaced.
+    ``counts`` are the ``word_counts`` of the corpus, by default those of
+    ``docs``; a word that they lack counts as one that occurs once.  A null
+    text, or one without words, has 0 for both.  Columns of ``docs`` with
+    these names are replaced.
     """
-    @F.arrow_udf("struct<n_words:long,log_likelihood:double>")
+    counts = word_counts(docs, text) if counts is None else counts
+    rare = counts.where(~F.col("code").isin(frequent.view(np.int64).tolist()))
+    of_ending = np.zeros(ENDINGS)
+    for ending, n in rare.groupBy("ending").agg(F.sum("n")).collect():
+        of_ending[ending] = np.log(n)
+    less = np.concatenate([np.zeros(1 + FREQUENT_WORDS), of_ending])
+
+    @F.arrow_udf("struct<n_words:long,log_likelihood:double,codes:array<long>,times:array<int>>")
     def score(texts: pa.Array) -> pa.Array:
-        n_words, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        n_words, total, sizes = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        codes, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for first, raw, offsets in blocks(pc.utf8_lower(texts)):
-            token, of = tokens(raw, offsets, frequent)
+            found = words(raw, offsets)
+            token, of = _tokens(raw, found, frequent), found.text
             around, logs = neighbours(token, of), np.empty(len(token))
             for i in range(0, len(token), BATCH):
                 logs[i:i + BATCH] = log_likelihoods(net, around[:, i:i + BATCH], token[i:i + BATCH])
             here = slice(first, first + len(offsets) - 1)
             n_words[here] = np.bincount(of, minlength=len(offsets) - 1)
-            total[here] = sums_per_text(logs, of, len(offsets) - 1)
-        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(total)], ["n_words", "log_likelihood"])
-
-    scored = docs.select(*[c for c in docs.columns if c.lower() not in ("n_words", "log_likelihood")],
-                         score(F.col(text)).alias("_score"))
-    return scored.select("*", "_score.*").drop("_score")
+            total[here] = sums_per_text(logs - less[token], of, len(offsets) - 1)
+            seldom = token > FREQUENT_WORDS
+            code, n, sizes[here] = _rare_words(found.code[seldom], of[seldom], len(offsets) - 1)
+            codes.append(code)
+            times.append(n)
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x), t)) for x, t in ((codes, pa.int64()), (times, pa.int32()))]
+        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(total), *lists], ["n_words", "log_likelihood", "codes", "times"])
+
+    kept = [c for c in docs.columns if c.lower() not in ("n_words", "log_likelihood")]
+    scored = stored(docs.select(*kept, score(F.col(text)).alias("_score"), F.monotonically_increasing_id().alias("_row")), "word-scores")
+    # the logarithm of a count of 1 is 0, so only repeated words have to meet their counts
+    own = scored.select("_row", F.explode(F.arrays_zip("_score.codes", "_score.times")).alias("w")).select("_row", "w.codes", "w.times")
+    gained = (own.join(rare.where("n > 1").select("code", F.log("n").alias("log_n")), F.col("codes") == F.col("code"))
+              .groupBy("_row").agg(F.sum(F.col("times") * F.col("log_n")).alias("_gained")))
+    return (scored.join(gained, "_row", "left")
+            .select(*kept, "_score.n_words", (F.col("_score.log_likelihood") + F.coalesce("_gained", F.lit(0.0))).alias("log_likelihood")))

@@ -69,8 +69,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Masked language model score of every document, by a network trained on all of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    frequent = pseudo_likelihood.frequent_words(docs)
-    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_network(docs, frequent), frequent)
+    counts = pseudo_likelihood.word_counts(docs)
+    frequent = pseudo_likelihood.most_frequent(counts)
+    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_network(docs, frequent), frequent, counts=counts)
     return scored.select("doc_id", "n_words", "log_likelihood",
                          (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("per_word"))
 
