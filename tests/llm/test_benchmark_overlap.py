@@ -45,6 +45,19 @@ def test_planted_passages_and_nothing_else(spark):
     assert {r.doc_id for r in found if r.edits == 0} >= {1, 2, 4, 5, 8}
 
 
+def test_passages_from_any_letter(spark):
+    """Excerpts of 100 letters and a few more, exact or with as many edits as are allowed."""
+    letters = item(20, 60).replace(" ", "")[:326]
+    spoilt = [letters[i:i + 100] for i in range(0, 226, 7)]
+    for k in (10, 30, 50, 70, 90):  # digits occur in no item
+        spoilt = [x[:k] + "7" + x[k + 1:] for x in spoilt]
+    texts = [letters[10:140], *(letters[i:i + 100] for i in range(227)), *spoilt]
+    short = [letters[i:i + 90] for i in range(0, 230, 9)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 30)} {x} {prose(-i, 30)}") for i, x in enumerate(texts + short)], "doc_id long, text string")
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, letters)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
+
+
 def test_portions_of_the_benchmark_find_the_same(spark, monkeypatch):
     docs, benchmark = tables(spark)
     monkeypatch.setattr(benchmark_overlap, "BENCHMARK_CHARS", 1000)

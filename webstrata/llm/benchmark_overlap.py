@@ -3,8 +3,10 @@
 A passage copied with at most e edits still shares a known number of its
 character q-grams with the copy, all near one diagonal (the q-gram lemma).
 Shared q-grams are therefore counted in overlapping bands of diagonals, only
-regions that reach the bound are kept, and these are verified by an
-alignment within the band.  Letters and digits alone are compared, in lower
+stretches of an item that reach the bound are kept, and these are verified by
+an alignment within the band.  A passage may start at any letter of an item.
+Starts one letter apart differ by at most one edit, so a few of them are
+aligned first, and the others only near those that come close.  Letters and digits alone are compared, in lower
 case, so layout and punctuation do not hide a copy.
 """
 
@@ -31,15 +33,16 @@ FOLDED = np.array([ord(c.lower()[0]) if c.isalnum() else 0 for c in map(chr, ran
 
 
 class Passages(NamedTuple):
-    """Overlapping pieces of benchmark items and the places of their q-grams."""
+    """Benchmark items and the places of their q-grams."""
 
-    item: list           # item id of each piece
-    start: np.ndarray    # first character of each piece in ``chars``
-    length: np.ndarray
+    item: list           # id of each item
+    start: np.ndarray    # first character of each item in ``chars``
+    size: np.ndarray     # letters and digits of each item
+    length: np.ndarray   # those of a passage of it
     chars: np.ndarray
     grams: np.ndarray    # sorted q-gram codes
-    piece: np.ndarray    # piece of each q-gram
-    at: np.ndarray       # its place in the piece
+    piece: np.ndarray    # item number of each q-gram
+    at: np.ndarray       # its place in the item
     known: np.ndarray    # one flag for each value of a code's leading bits
 
 
@@ -64,95 +67,131 @@ def gram_codes(chars: np.ndarray) -> np.ndarray:
 
 
 def edit_budget(length: np.ndarray, rate: float) -> np.ndarray:
-    """Edits allowed in a piece: its share, as far as one q-gram must survive them."""
+    """Edits allowed in a passage: its share, as far as one q-gram must survive them."""
     return np.minimum((length * rate).astype(int), (length - Q) // Q)
 
 
-def cut_passages(items: list[tuple]) -> Passages:
-    """Cut ``(id, text)`` items into pieces of ``PASSAGE_CHARS`` that overlap by half.
+def index_items(items: list[tuple]) -> Passages:
+    """Index the q-grams of ``(id, text)`` items.
 
-    A shorter item is one piece; one with fewer than ``Q`` letters and digits
-    says too little to be recognised and has none.
+    A passage has ``PASSAGE_CHARS`` letters and digits, or all of a shorter
+    item; an item with fewer than ``Q`` says too little to be recognised and
+    is left out.
     """
-    ids, starts, lengths, chars, total = [], [], [], [], 0
-    for key, text in items:
-        folded, _ = fold(text or "")
-        if len(folded) < Q:
-            continue
-        last = max(0, len(folded) - PASSAGE_CHARS)
-        for start in sorted({*range(0, last, PASSAGE_CHARS // 2), last}):
-            ids.append(key)
-            starts.append(total + start)
-            lengths.append(min(PASSAGE_CHARS, len(folded)))
-        chars.append(folded)
-        total += len(folded)
-    start, length = np.array(starts, int), np.array(lengths, int)
-    joined = np.concatenate([np.empty(0, np.uint32), *chars])
-    piece = np.repeat(np.arange(len(start)), length - Q + 1)
-    at = np.arange(len(piece)) - np.repeat(np.cumsum(length - Q + 1) - (length - Q + 1), length - Q + 1)
+    folded = [(key, fold(text or "")[0]) for key, text in items]
+    folded = [(key, chars) for key, chars in folded if len(chars) >= Q]
+    size = np.array([len(chars) for _, chars in folded], int)
+    start = np.cumsum(size) - size
+    joined = np.concatenate([np.empty(0, np.uint32), *(chars for _, chars in folded)])
+    n_grams = size - Q + 1
+    piece = np.repeat(np.arange(len(size)), n_grams)
+    at = np.arange(len(piece)) - np.repeat(np.cumsum(n_grams) - n_grams, n_grams)
     grams = gram_codes(joined)[start[piece] + at] if len(piece) else np.empty(0, np.uint64)
     order = np.argsort(grams, kind="stable")
     known = np.zeros(1 << 24, bool)
     known[grams >> np.uint64(40)] = True
-    return Passages(ids, start, length, joined, grams[order], piece[order], at[order], known)
+    return Passages([key for key, _ in folded], start, size, np.minimum(size, PASSAGE_CHARS), joined,
+                    grams[order], piece[order], at[order], known)
 
 
-def _align(passages: Passages, piece: np.ndarray, edits: np.ndarray, chars: np.ndarray,
+def _align(own: np.ndarray, start: np.ndarray, length: np.ndarray, edits: np.ndarray, chars: np.ndarray,
            diagonal: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest edits that turn each piece into text near its diagonal, and where that text ends.
+    """Fewest edits that turn each passage into text near its diagonal, and where that text ends.
 
-    Only characters from ``first`` to before ``last`` belong to the text.
+    A passage is the ``length`` characters of ``own`` from ``start``.  Only
+    characters from ``first`` to before ``last`` belong to the text.
     """
     width = 4 * int(edits.max()) + 3
     offsets = np.arange(width)
     corner = diagonal - edits
-    cost = np.zeros((len(piece), width), np.int32)
-    end = np.zeros(len(piece), int)
-    fewest = np.full(len(piece), 1 << 20)
-    for j in range(int(passages.length[piece].max())):
+    cost = np.zeros((len(start), width), np.int32)
+    end = np.zeros(len(start), int)
+    fewest = np.full(len(start), 1 << 20)
+    for j in range(int(length.max())):
         at = corner[:, None] + offsets + j
         inside = (at >= first[:, None]) & (at < last[:, None])
         text = np.where(inside, chars[np.clip(at, 0, len(chars) - 1)], 0)
-        own = passages.chars[np.minimum(passages.start[piece] + j, len(passages.chars) - 1)]
-        skipped = np.concatenate([cost[:, 1:], np.full((len(piece), 1), 1 << 20, np.int32)], 1) + 1
-        cost = np.minimum(cost + (text != own[:, None]), skipped)
+        letter = own[np.minimum(start + j, len(own) - 1)]
+        skipped = np.concatenate([cost[:, 1:], np.full((len(start), 1), 1 << 20, np.int32)], 1) + 1
+        cost = np.minimum(cost + (text != letter[:, None]), skipped)
         cost = np.minimum.accumulate(cost - offsets, 1) + offsets
-        done = passages.length[piece] == j + 1
+        done = length == j + 1
         fewest[done], end[done] = cost[done].min(1), (at[np.arange(len(at)), cost.argmin(1)] + 1)[done]
     return fewest, end
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers from each ``low`` to its ``high``, and the row that each belongs to."""
+    n = np.maximum(high - low + 1, 0)
+    row = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low[row], row
+
+
+def _candidates(passages: Passages, edits: np.ndarray, text: np.ndarray, piece: np.ndarray, at: np.ndarray,
+                place: np.ndarray) -> np.ndarray:
+    """Rows ``(text, item, band, start)`` near every passage that shares enough q-grams with a text.
+
+    The starts lie 2e + 1 apart, and the last one of an item is among them, so
+    every such passage has one within e letters.
+    """
+    # each diagonal lies in two bands, so any run of e + 1 diagonals has a band of its own
+    band = (place - at) // (edits[piece] + 1)
+    text, piece, at, band = np.tile(text, 2), np.tile(piece, 2), np.tile(at, 2), np.concatenate([band, band - 1])
+    order = np.lexsort((at, band, piece, text))
+    text, piece, at, band = text[order], piece[order], at[order], band[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (piece[1:] != piece[:-1]) | (band[1:] != band[:-1])
+    region = np.cumsum(new)
+    length = passages.length[piece]
+    far = np.arange(len(text)) + length - (edits[piece] + 1) * Q  # the last of as many q-grams as must be shared
+    close = np.flatnonzero(far < len(text))
+    far = far[close]
+    span = length[close] - Q
+    enough = (region[far] == region[close]) & (at[far] - at[close] <= span)
+    close, far, span = close[enough], far[enough], span[enough]
+    text, piece, band, region = text[close], piece[close], band[close], region[close]
+    last, reach = passages.size[piece] - passages.length[piece], edits[piece]
+    step, highest = 2 * reach + 1, np.minimum(at[close], last)
+    low, high = (np.maximum(at[far] - span, 0) + reach) // step, (highest + reach) // step
+    again = region[1:] == region[:-1]
+    low[1:] = np.where(again, np.maximum(low[1:], high[:-1] + 1), low[1:])
+    number, row = _ranges(low, high)
+    ends = np.flatnonzero(highest == last)
+    row, start = np.concatenate([row, ends]), np.concatenate([np.minimum(number * step[row], last[row]), last[ends]])
+    return np.unique(np.stack([text[row], piece[row], band[row], start], 1), axis=0)
+
+
 def find_passages(texts: list[str | None], passages: Passages, rate: float):
-    """Yield ``(text number, item id, start, end, edits)`` of every piece found in a block of texts."""
+    """Yield ``(text number, item id, start, end, edits)`` of the passages found in a block of texts."""
     folded = [fold(t or "") for t in texts]
     ends = np.cumsum([len(c) for c, _ in folded])
     chars = np.concatenate([c for c, _ in folded])
     codes = gram_codes(chars)
     hits = np.flatnonzero(passages.known[codes >> np.uint64(40)])
     low, high = (np.searchsorted(passages.grams, codes[hits], side) for side in ("left", "right"))
-    times = high - low
-    if not times.sum():
+    gram, hit = _ranges(low, high - 1)
+    if not len(gram):
         return
-    place = np.repeat(hits, times)
-    gram = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-    piece, text = passages.piece[gram], np.searchsorted(ends, place, "right")
+    place = hits[hit]
     edits = edit_budget(passages.length, rate)
-    step = edits[piece] + 1
-    # each diagonal lies in two bands, so any run of e + 1 diagonals has a band of its own
-    band = (place - passages.at[gram] + PASSAGE_CHARS) // step
-    regions, counts = np.unique(np.stack([np.tile(text, 2), np.tile(piece, 2), np.concatenate([band, band - 1])], 1),
-                                axis=0, return_counts=True)
-    length = passages.length[regions[:, 1]]
-    regions = regions[counts >= length + 1 - (edits[regions[:, 1]] + 1) * Q]
-    for i in range(0, len(regions), CANDIDATES):
-        text, piece, band = regions[i:i + CANDIDATES].T
-        first = np.where(text > 0, ends[text - 1], 0)
-        cost, end = _align(passages, piece, edits[piece], chars, band * (edits[piece] + 1) - PASSAGE_CHARS, first, ends[text])
-        for k in np.flatnonzero(cost <= edits[piece]):
-            at = folded[text[k]][1]
-            stop = min(end[k] - first[k], len(at))
-            yield (int(text[k]), passages.item[piece[k]], int(at[max(0, stop - passages.length[piece[k]])]),
-                   int(at[stop - 1]) + 1, int(cost[k]))
+    rows = _candidates(passages, edits, np.searchsorted(ends, place, "right"), passages.piece[gram], passages.at[gram], place)
+    for refined in (False, True):
+        close = [np.empty((0, 4), int)]
+        for i in range(0, len(rows), CANDIDATES):
+            text, piece, band, start = rows[i:i + CANDIDATES].T
+            first, allowed, length = np.where(text > 0, ends[text - 1], 0), edits[piece], passages.length[piece]
+            cost, end = _align(passages.chars, passages.start[piece] + start, length, allowed, chars,
+                               band * (allowed + 1) + start, first, ends[text])
+            for k in np.flatnonzero(cost <= allowed):
+                at = folded[text[k]][1]
+                stop = min(end[k] - first[k], len(at))
+                yield (int(text[k]), passages.item[piece[k]], int(at[max(0, stop - length[k])]), int(at[stop - 1]) + 1, int(cost[k]))
+            if not refined:
+                near = np.flatnonzero((cost > allowed) & (cost <= 2 * allowed))
+                last = passages.size[piece] - length
+                other, row = _ranges(np.maximum(start - allowed, 0)[near], np.minimum(start + allowed, last)[near])
+                close.append(np.stack([text[near][row], piece[near][row], band[near][row], other], 1))
+        rows = np.unique(np.concatenate(close), axis=0)
 
 
 def _scan(passages: Passages, rate: float):
@@ -177,11 +216,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
                        item: str = "item_id", rate: float = 0.05) -> DataFrame:
     """Find the benchmark items that documents contain, whole or in part.
 
-    A document contains an item if it has a piece of ``PASSAGE_CHARS`` letters
-    and digits of it (all of a shorter item) with at most ``rate`` edits per
-    character.  Returns one row per document and item: ``key``, ``item``,
-    the character span from the first to the last piece found, the number of
-    pieces and the fewest edits of one.  Null and empty texts hold and match
+    A document contains an item if it has a passage of ``PASSAGE_CHARS`` letters
+    and digits of it (all of a shorter item), from any letter on, with at most
+    ``rate`` edits per character.  Returns one row per document and item: ``key``, ``item``,
+    the character span from the first to the last passage found, the number of
+    places found (``pieces``) and the fewest edits of one.  Null and empty texts hold and match
     nothing; repeated rows count once.
 
     The benchmark is looked for in portions of about ``BENCHMARK_CHARS``
@@ -195,7 +234,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     found = None
     for i in range(portions):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(portions)) == i).orderBy("item", "text").collect()
-        hits = rows.mapInArrow(_scan(cut_passages([(r["item"], r["text"]) for r in own]), rate),
+        hits = rows.mapInArrow(_scan(index_items([(r["item"], r["text"]) for r in own]), rate),
                                "key long, item long, start long, end long, edits long")
         found = hits if found is None else found.union(hits)
     return (found.distinct().groupBy(F.col("key").alias(key), F.col("item").alias(item))
