@@ -36,30 +36,32 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return scored.where(F.col("predicted") == 1).select("doc.*")
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """The documents with a number for each row, ``_row``, written so that the numbers stay the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of several rows with that id one stays.  Rows without an id go, because
-    no group can be kept in their name.
+    Of several rows with that id one stays.  A row without an id stays if no
+    row of its group has one.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = stored(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "first-of-group")
-    # most documents are first of their group, so their ids are too many to broadcast
-    once = docs.join(first.where("count = 1").hint("merge"), "doc_id", "left_semi").select(docs.columns)
-    repeated = first.where("count > 1")
-    if repeated.isEmpty():
-        return once
-    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    rows = numbered(docs, "near-duplicate-input")
+    groups = simhash.near_duplicate_groups(rows, key="_row", shingle_words=4, max_bits=4)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min_by("_row", rank).alias("_row")).select("_row"))
+    # most documents are first of their group, so their numbers are too many to broadcast
+    return rows.join(stored(first, "first-of-group").hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark.
-
-    Rows without an id go too, because a passage could not be traced to them.
-    """
-    found = benchmark_overlap.benchmark_overlaps(docs, table(spark, folder, "benchmark"))
-    tainted = stored(found.select("doc_id").distinct(), "benchmark-text")
-    return docs.where(F.col("doc_id").isNotNull()).join(tainted, "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain a passage of the benchmark."""
+    rows = numbered(docs, "benchmark-input")
+    found = benchmark_overlap.benchmark_overlaps(rows, table(spark, folder, "benchmark"), key="_row")
+    tainted = stored(found.select("_row").distinct(), "benchmark-text")
+    return rows.join(tainted, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
