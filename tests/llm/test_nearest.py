@@ -29,6 +29,18 @@ def test_equals_a_plain_search(spark, monkeypatch, shard_rows):
     assert sorted(map(tuple, found.collect())) == plain_search(rows, [r for r in rows if r[0] % 20 == 0], 4)
 
 
+def test_queries_from_another_table(spark):
+    """Longer than any searched vector, the queries score higher with each other than with those."""
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(0, 1, 4).tolist()) for i in range(40)]
+    asked = [(100 + i, (draw.normal(0, 1, 4) * 50).tolist()) for i in range(20)]
+    frames = [spark.createDataFrame(x, "vec_id long, embedding array<double>") for x in (rows, asked)]
+    found = sorted(map(tuple, top_neighbours(*frames, 3).collect()))
+    expected = plain_search(rows, asked, 3)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in expected])
+
+
 def test_repeated_ids_and_few_rows(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [5.0, 0.0])], "vec_id long, embedding array<double>")
     found = top_neighbours(frame, frame.where("vec_id = 1"), 5)

@@ -117,18 +117,25 @@ def _search(ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int):
     return run
 
 
-def _first_floor(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """A score that each query's k-th best reaches, from some of the other queries."""
+def _first_floor(ids: np.ndarray, queries: np.ndarray, some_ids: np.ndarray, some: np.ndarray, k: int) -> np.ndarray:
+    """A score that each query's k-th best reaches, from some of the searched vectors with distinct ids."""
     floor = np.full(len(ids), -np.inf)
-    some = slice(0, BOUND_QUERIES)
-    if len(ids[some]) > k:
+    if len(some_ids) > k:
         for i in range(0, len(ids), BOUND_QUERIES):
-            scores = queries[i:i + BOUND_QUERIES] @ queries[some].T
-            scores[ids[i:i + BOUND_QUERIES, None] == ids[some]] = -np.inf
+            scores = queries[i:i + BOUND_QUERIES] @ some.T
+            scores[ids[i:i + BOUND_QUERIES, None] == some_ids] = -np.inf
             floor[i:i + BOUND_QUERIES] = np.partition(scores, -k, axis=1)[:, -k]
+        # the search may round the same sums of fractions further down
+        floor -= np.linalg.norm(queries, axis=1) * np.linalg.norm(some, axis=1).max() * 1e-12
     return floor
 
 
+def _arrays(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a few rows."""
+    table = rows.toArrow()
+    return table.column("id").to_numpy(), table.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size)
+
+
 def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
                    vector: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
@@ -154,13 +161,14 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str = "v
     found = spark.createDataFrame([], "query_id long, id long, score double")
     for size, n in asked.groupBy(F.size("vector")).count().collect():
         blocks = -(-n // QUERY_ROWS)
+        rows = usable(vectors).where(F.size("vector") == size)
+        some_ids, some = _arrays(rows.orderBy(F.xxhash64("id")).limit(BOUND_QUERIES), size)
+        some_ids, firsts = np.unique(some_ids, return_index=True)
         for i in range(blocks):
-            block = (asked.where((F.size("vector") == size) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == i))
-                     .orderBy("id").toArrow())
-            ids = block.column("id").to_numpy()
-            asking = block.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), size)
-            rows = usable(vectors).where(F.size("vector") == size)
-            found = found.union(rows.mapInArrow(_search(ids, asking, _first_floor(ids, asking, k), k), found.schema))
+            block = asked.where((F.size("vector") == size) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == i))
+            ids, asking = _arrays(block.orderBy("id"), size)
+            floor = _first_floor(ids, asking, some_ids, some[firsts], k)
+            found = found.union(rows.mapInArrow(_search(ids, asking, floor, k), found.schema))
     once = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
