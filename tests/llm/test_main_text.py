@@ -23,6 +23,14 @@ def test_density_finds_the_text_of_unmarked_pages():
     assert main_text(page) == f"{A}\n{B}"
 
 
+def test_article_elements_do_not_decide():
+    story = f"<p>{A}</p><p>{B}</p>"
+    assert main_text(f"<body><div>{story}</div><article><p>Read this too</p></article></body>") == f"{A}\n{B}"
+    parts = [prose(i, 50) for i in range(10, 16)]
+    split = "".join(f"<article><p>{a}</p><p>{b}</p></article>" for a, b in zip(parts[::2], parts[1::2]))
+    assert main_text(f"<body><nav>{FURNITURE}</nav><div>{split}</div></body>") == "\n".join(parts)
+
+
 def test_odd_pages(spark):
     long_page = "<main>" + "".join(f"<p>{i} {A}</p>" for i in range(5000)) + "</main>"
     pages = {1: (None, ""), 2: ("", ""), 3: ("just text", "just text"), 4: ("<p>one<p>two", "one\ntwo"), 5: ("<div><nav>x</nav></div>", ""),

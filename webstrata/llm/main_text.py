@@ -140,20 +140,15 @@ def main_text(html: str) -> str:
     density = _densities(page, out)
     parents, n = page.parents, len(page.tags)
     sums = [0.0] * n
-    article = [-1] * n  # outermost article around each node
     for i in range(1, n):
         sums[parents[i]] += density[i]
-        article[i] = article[parents[i]] if article[parents[i]] >= 0 else i if page.tags[i] in ARTICLE and not out[i] else -1
-    articles = [i for i in range(n) if article[i] >= 0 and density[i] > 0]
-    best = max(articles or range(n), key=lambda i: (sums[i] or density[i], -i))
-    chosen = {article[best] if articles else best}
-    if not articles:
-        path = {best}
-        while parents[best] >= 0:
-            best = parents[best]
-            path.add(best)
-        least = min(density[i] for i in path)
-        chosen |= {i for i in range(n) if density[i] >= least and i not in path}
+    best = max(range(n), key=lambda i: (sums[i] or density[i], page.tags[i] in ARTICLE, -i))
+    chosen, path = {best}, {best}
+    while parents[best] >= 0:
+        best = parents[best]
+        path.add(best)
+    least = min(density[i] for i in path)
+    chosen |= {i for i in range(n) if density[i] >= least and i not in path}
     kept = [False] * n
     for i in range(n):
         kept[i] = not out[i] and (i in chosen or i > 0 and kept[parents[i]])
