@@ -31,6 +31,22 @@ def test_article_elements_do_not_decide():
     assert main_text(f"<body><nav>{FURNITURE}</nav><div>{split}</div></body>") == "\n".join(parts)
 
 
+def test_names_of_furniture_on_frames_of_the_text():
+    story, text = f"<p>{A}</p><p>{B}</p>", f"{A}\n{B}"
+    rest = '<div class="sidebar"><p>Short note</p></div>'
+    for frame in ('article class="post category-social"', 'div class="content no-sidebar"', 'div class="elementor-widget"',
+                  'div class="widget"', 'form action="/page.aspx"'):
+        tag = frame.split()[0]
+        assert main_text(f"<body><{frame}>{story}</{tag}>{rest}</body>") == text
+    widgets = "".join(f'<div class="elementor-widget"><p>{x}</p></div>' for x in (A, B))
+    assert main_text(f"<body><form><nav>{FURNITURE}</nav><article>{widgets}</article></form></body>") == text
+
+
+def test_comments_and_adverts_longer_than_the_article():
+    others = f'<div id="comments"><article class="comment-body"><p>{prose(4, 300)}</p></article></div><div class="ad">{prose(5, 200)}</div>'
+    assert main_text(f"<body><article><p>{A}</p></article>{others}</body>") == A
+
+
 def test_odd_pages(spark):
     long_page = "<main>" + "".join(f"<p>{i} {A}</p>" for i in range(5000)) + "</main>"
     pages = {1: (None, ""), 2: ("", ""), 3: ("just text", "just text"), 4: ("<p>one<p>two", "one\ntwo"), 5: ("<div><nav>x</nav></div>", ""),

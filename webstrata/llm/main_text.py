@@ -5,7 +5,8 @@ for text inside links.  A node whose children's densities have the largest
 sum holds the article; the smallest density between it and the body is the
 threshold above which other parts of the page belong to the text as well.
 Parts that declare themselves as page furniture (menus, footers, forms,
-adverts, comments and so on) are taken out first.
+adverts, comments and so on) are taken out first, unless they hold most of
+the page's text.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that are never part of an article's text.
 FURNITURE = set("audio button canvas dialog embed footer form iframe input map math menu nav noscript object "
                 "script select style svg template textarea title video aside".split())
-#: Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                      "complementary consent contentinfo cookie cookies copyright disqus footer form gdpr login "
-                      "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
-                      "promo promotion related respond search share sharing sidebar signup social sponsor sponsored "
-                      "subscribe toolbar topbar widget".split())
+#: Values of a class, id or role that mark page furniture.
+FURNITURE_NAMES = set("banner breadcrumb breadcrumbs complementary consent "
+                      "contentinfo cookie cookies cookie-banner cookie-consent cookie-notice copyright footer form gdpr "
+                      "login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
+                      "promo promotion related related-posts search share sharing sidebar signup site-footer site-header "
+                      "social subscribe toolbar topbar widget".split())
+#: Those that mark what readers or advertisers wrote, which can be longer than the article.
+GUEST_NAMES = set("ad ads advert adverts advertisement advertising comment comments comment-body comment-list comments-area "
+                  "disqus disqus_thread respond sponsor sponsored".split())
 ARTICLE = {"article", "main"}
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
              "h4 h5 h6 header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr "
@@ -46,7 +50,8 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.marked = ["html"], [-1], [False]
+        self.tags, self.parents = ["html"], [-1]
+        self.removed, self.marked, self.guests = [False], [False], [False]
         self.texts: list[tuple[int, str]] = []  # node and text; an empty text parts two blocks
         self.open = [0]
         self.feed(UNFINISHED_TAG.sub("", html))
@@ -65,12 +70,14 @@ class Page(HTMLParser):
         if tag == "br":
             self.texts.append((self.open[-1], " "))
             return
-        words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.findall("[a-z]+", v.lower())}
+        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        outer_header = (tag == "header" or "header" in words) and not any(self.tags[i] in ARTICLE for i in self.open)
+        outer_header = (tag == "header" or "header" in names) and not any(self.tags[i] in ARTICLE for i in self.open)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.marked.append(tag in FURNITURE or hidden or outer_header or not words.isdisjoint(FURNITURE_WORDS))
+        self.removed.append(tag in FURNITURE and tag != "form" or hidden)
+        self.marked.append(tag == "form" or outer_header or not names.isdisjoint(FURNITURE_NAMES))
+        self.guests.append(not names.isdisjoint(GUEST_NAMES))
         if tag in BLOCKS:
             self.texts.append((len(self.tags) - 1, ""))
         if tag not in VOID:
@@ -88,22 +95,49 @@ class Page(HTMLParser):
         self.texts.append((self.open[-1], data))
 
 
+def _text_sizes(page: Page, out: list[bool]) -> list[int]:
+    """Characters in each node outside links and the nodes that are out."""
+    n = len(page.tags)
+    skipped, sizes = [False] * n, [0] * n
+    for i in range(1, n):
+        skipped[i] = skipped[page.parents[i]] or out[i] or page.tags[i] == "a"
+    for node, text in page.texts:
+        if not skipped[node]:
+            sizes[node] += len("".join(text.split()))
+    for i in range(n - 1, 0, -1):
+        sizes[page.parents[i]] += sizes[i]
+    return sizes
+
+
 def _furniture(page: Page) -> list[bool]:
     """Whether each node is page furniture or lies in some.
 
-    An element that only carries a furniture word, but holds an article, is
-    a frame around the page's content and stays.
+    A form, or an element that only carries the name of furniture, is a frame
+    around the page's content and stays if it holds most of the text, or one
+    of the longest articles.  Comments and adverts without an article do not
+    count as text here, unless there is no other.
     """
-    frames = set()
-    for node, tag in enumerate(page.tags):
-        if tag in ARTICLE and not page.marked[node]:
-            while (node := page.parents[node]) > 0 and node not in frames and page.tags[node] not in FURNITURE:
-                if page.tags[node] in ARTICLE and page.marked[node]:
-                    break
-                frames.add(node)
+    n = len(page.tags)
+    marked = [a or b for a, b in zip(page.marked, page.guests)]
+    around = set()
+    for node in range(n):
+        if page.tags[node] in ARTICLE and not marked[node]:
+            while (node := page.parents[node]) > 0 and node not in around and not (page.tags[node] in ARTICLE and marked[node]):
+                around.add(node)
+    removed = [a or b and i not in around for i, (a, b) in enumerate(zip(page.removed, page.guests))]
+    sizes = _text_sizes(page, removed)
+    if not sizes[0]:
+        removed = page.removed
+        sizes = _text_sizes(page, removed)
+    frames = {i for i in range(n) if 2 * sizes[i] > sizes[0]}
+    articles = [i for i in range(n) if page.tags[i] in ARTICLE and not marked[i] and sizes[i]]
+    longest = max((sizes[i] for i in articles), default=0)
+    for node in articles:
+        while 2 * sizes[node] > longest and (node := page.parents[node]) > 0 and node not in frames:
+            frames.add(node)
     out = [False]
-    for node in range(1, len(page.tags)):
-        out.append(out[page.parents[node]] or page.marked[node] and node not in frames)
+    for i in range(1, n):
+        out.append(out[page.parents[i]] or removed[i] or marked[i] and i not in frames)
     return out
 
 
