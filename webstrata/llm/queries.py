@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.llm import (benchmark_overlap, language, main_text, mixing, nearest, pseudo_likelihood, quality, simhash,
-                            token_counts)
+                            token_alignment, token_counts)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,14 +76,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("per_word"))
 
 
-def document_line_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Tokens of every document and of each of its lines.
+def tokenizer_file(name: str, tokenizers: str | None = None) -> bytes:
+    """Content of a tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
 
-    ``tokenizers`` is the folder of the rank file, by default the one that the
-    environment variable ``TOKENIZER_DIR`` names.
-    """
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
-        ranks = f.read()
+def document_line_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
     lines = F.split("text", r"(?<=\n)")
     counted = table(spark, folder, "documents").select("doc_id", token_counts.part_token_counts(lines, ranks).alias("line_tokens"))
     total = F.aggregate("line_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
@@ -94,3 +95,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in training order, with the sources at evened-out weights."""
     docs = table(spark, folder, "documents")
     return mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_words")), F.col("n_words"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    return token_alignment.align_tokenizers(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), tokenizer_file("piece_bpe_32k.model", tokenizers))
