@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webstrata.llm import (benchmark_overlap, language, main_text, mixing, nearest, pseudo_likelihood, quality, simhash,
-                            token_alignment, token_counts)
+from webstrata.llm import (benchmark_overlap, curve_search, language, main_text, mixing, nearest, pseudo_likelihood,
+                            quality, simhash, token_alignment, token_counts)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str |
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
     return token_alignment.align_tokenizers(
         table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten embeddings nearest to every hundredth one, by Euclidean distance."""
+    return curve_search.near_neighbours(table(spark, folder, "embeddings"), 10, F.col("vec_id") % 100 == 0)
