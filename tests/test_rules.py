@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from webstrata import schemas
 from webstrata.functions.dates import compact_instant, free_text_date, iso_instant, text_day
 from webstrata.functions.urls import is_forum_thread, sha256_hex, url_domain, url_space
-from webstrata.operators import broadcast, extract, selection, versions
+from webstrata.operators import broadcast, extract, profiles, selection, versions
 from webstrata.operators.documents import date_level
 from webstrata.plans.documents import first_days
 from webstrata.sinks.lines import event_lines
@@ -196,3 +196,21 @@ def test_broadcast_needs_small_rows_and_bytes(spark):
     # the row count is exact up to the cap whichever way the list is joined
     assert broadcast.sized(lst, max_bytes=10)[1] == 3
     assert broadcast.sized(lst, max_rows=1)[1] == 2
+
+
+def test_a_very_long_number_or_deep_value_stays_within_its_answer(spark):
+    """Made-up answers next to a healthy one."""
+    deep = "[" * 3000 + "]" * 3000
+    answers = [("long", '[{"offset": ' + "9" * 5000 + ', "text": "a"}]'), ("deep", f'[{{"text": {deep}, "author": [{deep}]}}]'),
+               ("deeper", "[" * 200_000 + "]" * 200_000), ("good", '[{"offset": 7, "text": "b"}]')]
+    parsed = extract.parse_responses(spark.createDataFrame(answers, "content_id string, response string"))
+    assert {r.content_id: r.error for r in extract.failed_pages(parsed).collect()} == {"deeper": "not_json"}
+    found = {r.content_id: r for r in extract.explode_fragments(extract.usable_pages(parsed)).collect()}
+    assert (found["good"].offset, found["good"].text, found["long"].offset, found["long"].text) == (7, "b", None, "a")
+    assert found["deep"].text == deep and found["deep"].author == [deep]
+
+
+def test_captures_on_a_subdomain_are_on_the_site(spark):
+    urls = ["http://m.a.com/x", "http://blog.a.com/", "http://www.a.com", "http://ba.com/", "http://a.com.b.org/"]
+    captures = spark.createDataFrame([(u, "www.A.com", u) for u in urls] + [("no site", None, urls[3])], "record_id string, site string, url string")
+    assert {r.url for r in profiles.offsite_captures(captures).collect()} == {"http://ba.com/", "http://a.com.b.org/"}

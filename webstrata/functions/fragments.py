@@ -1,6 +1,7 @@
 """The segmentation service's JSON answers as typed fragments.
 
-An answer must be one JSON array of objects and nothing else.  Numbers keep
+An answer must be one JSON array of objects and nothing else; one nested too
+deeply for the parser counts as no JSON.  Numbers keep
 the digits they are written with, which is why the standard library reads
 them here: the built-in JSON functions print them anew.
 """
@@ -20,7 +21,7 @@ LIST_FIELDS = ("type", "author", "href", "node", "nodeId", "date")
 
 
 class Number(str):
-    """A JSON number as written."""
+    """A JSON number as written; also marks other text that is JSON already."""
 
 
 def _no_number(name: str):
@@ -36,13 +37,29 @@ def _text(value) -> str | None:
 
 
 def _json(value) -> str:
-    if isinstance(value, Number):
-        return str(value)
-    if isinstance(value, list):
-        return "[" + ",".join(map(_json, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
-    return _text(json.dumps(value, ensure_ascii=False))
+    """A value as JSON text; values can be nested deeper than functions can call each other."""
+    out, todo = [], [value]
+    while todo:
+        value = todo.pop()
+        if isinstance(value, Number):
+            out.append(value)
+        elif isinstance(value, (list, dict)):
+            first, last = "[]" if isinstance(value, list) else "{}"
+            inner = [Number(first)]
+            for item in value:
+                inner += [item, Number(":"), value[item], Number(",")] if first == "{" else [item, Number(",")]
+            inner[max(1, len(inner) - 1):] = [Number(last)]
+            todo += reversed(inner)
+        else:
+            out.append(_text(json.dumps(value, ensure_ascii=False)))
+    return "".join(out)
+
+
+def _whole_number(value) -> int | None:
+    """A JSON number that is whole and fits 64 bits; null for anything else."""
+    if isinstance(value, Number) and value.lstrip("-").isdigit() and len(value) <= 20 and abs(int(value)) < 1 << 63:
+        return int(value)
+    return None
 
 
 def parse_answer(answer: str | None) -> tuple[str | None, list[dict] | None]:
@@ -60,10 +77,8 @@ def parse_answer(answer: str | None) -> tuple[str | None, list[dict] | None]:
         row = {k: [_text(x) for x in f[k]] for k in LIST_FIELDS if isinstance(f.get(k), list)}
         if any(None in values for values in row.values()):
             return "bad_fragment", None
-        ratio, offset = f.get("ratio"), f.get("offset")
-        row["ratio"] = float(ratio) if isinstance(ratio, Number) else None
-        whole = isinstance(offset, Number) and offset.lstrip("-").isdigit() and abs(int(offset)) < 1 << 63
-        row["offset"] = int(offset) if whole else None
+        row["ratio"] = float(f["ratio"]) if isinstance(f.get("ratio"), Number) else None
+        row["offset"] = _whole_number(f.get("offset"))
         row["text"] = _text(f.get("text"))
         out.append(row)
     return None, out

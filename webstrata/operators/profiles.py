@@ -27,11 +27,12 @@ def crawl_session_summary(captures: DataFrame) -> DataFrame:
 
 
 def offsite_captures(captures: DataFrame) -> DataFrame:
-    """Captures whose session site differs from the URL's domain."""
+    """Captures of a URL that is neither on the session's site nor on one of its subdomains."""
     dom = url_domain(F.col("url"))
+    site = site_key(F.col("site"))
     return (captures.where(F.col("site").isNotNull())
             .select("record_id", "site", "url", dom.alias("domain"))
-            .where(site_key(F.col("site")) != F.col("domain")))
+            .where((F.col("domain") != site) & ~F.endswith("domain", F.concat(F.lit("."), site))))
 
 
 def shared_content_urls(captures: DataFrame) -> DataFrame:

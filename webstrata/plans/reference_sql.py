@@ -239,7 +239,7 @@ OFFSITE_CAPTURES_SQL = CAPTURES_CTE + r"""
   FROM captures WHERE site IS NOT NULL
 )
 SELECT record_id, site, url, domain FROM d
-WHERE regexp_replace(lower(site), '^www\.', '') <> domain
+WHERE NOT ends_with('.' || domain, '.' || regexp_replace(lower(site), '^www\.', ''))
 """
 
 MIME_PROFILE_SQL = CAPTURES_CTE + """
