@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import rows_of, spark_rows
 from tests.test_warc import make_files
+from webstrata.sources.warc import scan_containers
 from webstrata.plans import catalog, documents, ingest, pages, reports, warc
 from webstrata.plans.inputs import Archive
 
@@ -90,7 +91,7 @@ def test_change_lines_lie_in_folders_named_by_hash(spark, sf001, scratch_dir):
 def test_warc_ingest_writes_captures_payloads_and_errors(spark, scratch_dir):
     files = spark.createDataFrame(make_files(), "file_id bigint, file_name string, content binary")
     for _ in range(2):
-        paths = warc.run_warc_ingest(spark, files, scratch_dir)
+        paths = warc.run_warc_ingest(spark, scan_containers(files), scratch_dir)
     read = {name: spark.read.parquet(path).collect() for name, path in paths.items()}
     assert sorted((r.file_id, r.position, r.kind) for r in read["captures"]) == [
         (1, 1, "response"), (1, 2, "revisit"), (2, 1, "response"), (3, 2, "response"), (3, 3, "revisit")]

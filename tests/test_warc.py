@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import os
+from io import BytesIO
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import rows_of
 from webstrata.operators import warc as ops
-from webstrata.plans.warc import replay_key
+from webstrata.plans.inputs import Archive
+from webstrata.plans.warc import replay_key, run_warc_export
 from webstrata.sources import warc
+from webstrata.sources.warc_files import read_warc_folder, write_warc_folder
 
 
 def record(wtype, uri, date, block, digest=None, extra=""):
@@ -83,7 +89,7 @@ def test_every_place_holds_just_its_record(spark):
     places = warc.record_places(frame).collect()
     assert len(places) == 3 + 2 + 4 + 1
     for p in places:
-        own = list(warc.parse_records(files[p.file_id][p.offset:p.offset + p.length]))
+        own = list(warc.parse_records(BytesIO(files[p.file_id][p.offset:p.offset + p.length])))
         assert [(r["warc_type"], r["target_uri"], r["error"]) for r in own] == [(p.warc_type, p.target_uri, None)]
 
 
@@ -100,3 +106,79 @@ def test_batches_are_bounded_by_bytes(monkeypatch):
     table = pa.RecordBatch.from_pydict({"file_id": [1], "content": [content]})
     sizes = [b.num_rows for b in warc._split_files([table])]
     assert sum(sizes) == 20 and max(sizes) <= 3
+
+
+@pytest.mark.parametrize("status, read", [("20²", None), ("99999999999", None), ("-20", None), ("404", 404)])
+def test_an_odd_http_status_stays_within_its_record(status, read):
+    http = f"HTTP/1.1 {status} Odd\r\n\r\n".encode("latin-1") + BODY
+    content = record("response", "http://a.example/", "0001-01-01T00:00:00+05:00", http) + record("response", "http://b.example/", "2010-01-01T00:00:00Z", HTTP)
+    found = list(warc.parse_records(BytesIO(content)))
+    assert [(r["http_status"], r["payload"], r["error"]) for r in found] == [(read, BODY, None), (200, BODY, None)]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_file_is_read_a_piece_at_a_time(pack):
+    class Watched(BytesIO):
+        def read(self, n=-1):
+            assert 0 < n <= warc.CHUNK
+            return super().read(n)
+
+    one = record("response", "http://a.example/", "2010-01-01T00:00:00Z", HTTP + os.urandom(100_000))
+    stream = warc.Plain(Watched(b"".join(pack(one) for _ in range(30))))
+    for _ in range(30):
+        length = dict(line.split(b": ", 1) for line in stream.head().splitlines()[1:])[b"Content-Length"]
+        assert len(stream.read(int(length))) == len(HTTP) + 100_000 and len(stream.held) <= 20 * warc.CHUNK
+    assert stream.head() is None
+
+
+def test_a_folder_of_files_gives_the_same_records_as_a_table(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/more")
+    for i, (_, name, content) in enumerate(make_files()):
+        with open(f"{scratch_dir}/{'more/' * (i % 2)}{name}", "wb") as f:
+            f.write(content)
+    files = spark.createDataFrame(make_files(), "file_id bigint, file_name string, content binary")
+    own, table = (df.drop("file_id").collect() for df in (read_warc_folder(spark, scratch_dir), warc.scan_containers(files)))
+    assert rows_of(map(tuple, own)) == rows_of(map(tuple, table))
+
+
+def exported_and_read(spark, archive, out):
+    listed = run_warc_export(archive, out).collect()
+    found = read_warc_folder(spark, out).where("error is not null or warc_type != 'warcinfo'").collect()
+    assert not [r for r in found if r.error]
+    own = [(r.warc_type, r.target_uri.strip(), r.warc_date, r.payload_digest, r.n_bytes) for r in listed]
+    read = [(r.warc_type, r.target_uri, r.warc_date, r.payload_digest, None if r.payload is None else len(r.payload)) for r in found]
+    assert rows_of(own) == rows_of(read)
+    for r in found:
+        assert r.payload is None or hashlib.sha256(r.payload).hexdigest() == r.payload_digest[7:]
+    return listed
+
+
+def test_export_reads_back_and_a_rerun_replaces_it(spark, sf0001, data_root, scratch_dir):
+    odd = f"{data_root}/odd"
+    if os.path.isdir(odd):
+        exported_and_read(spark, Archive(spark, odd), scratch_dir)
+    whole = exported_and_read(spark, Archive(spark, sf0001), scratch_dir)
+    contents = {r.payload_digest for r in whole}
+    assert len([r for r in whole if r.warc_type == "response"]) == len(contents) and len(whole) > len(contents)
+    first = {}
+    for r in sorted(whole, key=lambda r: (r.warc_date, r.record_id)):
+        assert r.warc_type == ("revisit" if r.payload_digest in first else "response")
+        first.setdefault(r.payload_digest, r)
+    assert not [name for name in os.listdir(scratch_dir) if name.startswith(".") and not name.endswith(".crc")]
+
+
+def test_odd_captures_of_an_export(spark, scratch_dir):
+    at = "timestamp '2010-01-01 00:00:00'"
+    rows = spark.sql(f"""select * from values
+        ('a', 'response', 'http://a.example/\u2028x y', {at}, 'sha256:0', null, cast('' as binary)),
+        ('b', 'response', 'http://b.example/é', {at}, 'sha256:1', 'text/html; charset=é', cast('x' as binary)),
+        ('c', 'revisit', 'c', {at}, 'sha256:1', null, null)
+        as t(record_id, warc_type, target_uri, warc_date, payload_digest, mime_type, body)""")
+    write_warc_folder(rows.coalesce(1), scratch_dir)
+    found = read_warc_folder(spark, scratch_dir).orderBy("position").collect()
+    assert [(r.target_uri, r.payload, r.error) for r in found] == [
+        (None, None, None), ("http://a.example/\u2028x y", b"", None), ("http://b.example/é", b"x", None), ("c", None, None)]
+    write_warc_folder(rows.limit(0), scratch_dir)
+    assert [r.warc_type for r in read_warc_folder(spark, scratch_dir).collect()] == ["warcinfo"]
+    with pytest.raises(Exception, match="overwrite"):
+        rows.write.format("warc").mode("append").save(scratch_dir)
