@@ -214,15 +214,15 @@ def test_site_sample_is_sized_and_repeatable(spark, data_root):
 def test_payload_selection_is_exact_on_both_paths(spark, data_root, monkeypatch):
     """Selections that are broadcast and larger ones keep the same payloads."""
     from webstrata.operators import broadcast
-    from webstrata.operators.documents import selected_payload_ids
+    from webstrata.operators.documents import selected_contents
     from webstrata.plans.inputs import Archive
     a = Archive(spark, f"{data_root}/sf0.01")
     caps = a.captures().where(F.col("day") < F.lit("2010-06-01").cast("date"))
     want = {r["content_id"] for r in caps.select("content_id").collect()}
     stored = {r["content_id"] for r in a.payload_sizes().collect()}
-    small = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
+    small = {r["content_id"]: r["n_bytes"] for r in a.selected_payloads(selected_contents(caps)).collect()}
     monkeypatch.setattr(broadcast, "small_side", lambda df: df)
-    large = {r["content_id"]: r["n_bytes"] for r in selected_payload_ids(a.payload_records(), caps).collect()}
+    large = {r["content_id"]: r["n_bytes"] for r in a.selected_payloads(selected_contents(caps)).collect()}
     assert set(small) == want & stored
     assert large == small
 

@@ -9,6 +9,9 @@ the results independent of the session time zone.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,10 +67,27 @@ def compact_instant(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{8}T\d{6}Z$"), _parse(canon))
 
 
-def free_text_date(raw: Column) -> Column:
+def pattern_date(text: Column, pattern: str) -> Column:
+    """A text that fits a pattern of ``yyyy``, ``MM``, ``dd`` and literal characters, at midnight UTC.
+
+    Each letter stands for a digit; a missing month or day is 1.  Text that
+    doesn't fit as a whole, or names no real date, is null.
+    """
+    fields = re.findall("yyyy|MM|dd", pattern)
+    if "yyyy" not in fields or len({*fields}) < len(fields):
+        raise ValueError(f"a date format has one yyyy and at most one MM and dd: {pattern!r}")
+    form = "".join(rf"(\d{{{len(x)}}})" if x in fields else re.sub(r"([^\w\s])", r"\\\1", x) for x in re.split("(yyyy|MM|dd)", pattern))
+    field = {x: F.regexp_extract(text, f"^{form}$", i) for i, x in enumerate(fields, 1)}
+    day = F.concat_ws("-", *[field.get(x, F.lit("01")) for x in ("yyyy", "MM", "dd")])
+    return _parse(F.when(text.rlike(f"^{form}$"), F.concat(day, F.lit("T00:00:00Z"))))
+
+
+def free_text_date(raw: Column, formats: Sequence[str] = ()) -> Column:
     """Validate and normalise a date written on a page.
 
-    Accepted forms of the trimmed text (anything else is null):
+    ``formats`` (see :func:`pattern_date`) are tried first, in their order; the
+    first that gives a date counts.  Other accepted forms of the trimmed text
+    (anything else is null):
 
     * ``yyyy-MM-ddTHH:mm:ss`` with ``Z``, ``±HH:mm`` or no zone (UTC)
     * ``yyyy-MM-dd`` (midnight UTC)
@@ -91,7 +111,7 @@ def free_text_date(raw: Column) -> Column:
     named = F.when(t.rlike(named_re) & month.isNotNull(), F.concat(
         F.regexp_extract(t, named_re, 3), F.lit("-"), month, F.lit("-"),
         F.lpad(F.regexp_extract(t, named_re, 1), 2, "0"), F.lit("T00:00:00Z")))
-    return _parse(F.coalesce(iso, day_only, dmy, named))
+    return F.coalesce(*[pattern_date(t, x) for x in formats], _parse(F.coalesce(iso, day_only, dmy, named)))
 
 
 def utc_day(ts: Column) -> Column:

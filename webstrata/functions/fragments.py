@@ -9,6 +9,7 @@ them here: the built-in JSON functions print them anew.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,7 +29,7 @@ def _no_number(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _text(value) -> str | None:
+def json_text(value) -> str | None:
     """A string as it is, anything else as its JSON text."""
     if value is None or isinstance(value, str):
         # half of a surrogate pair cannot be stored as text
@@ -51,7 +52,7 @@ def _json(value) -> str:
             inner[max(1, len(inner) - 1):] = [Number(last)]
             todo += reversed(inner)
         else:
-            out.append(_text(json.dumps(value, ensure_ascii=False)))
+            out.append(json_text(json.dumps(value, ensure_ascii=False)))
     return "".join(out)
 
 
@@ -62,10 +63,15 @@ def _whole_number(value) -> int | None:
     return None
 
 
+def strict_json(text: str):
+    """The value that a JSON text holds, with numbers as written; raises ``ValueError`` for anything else."""
+    return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_no_number)
+
+
 def parse_answer(answer: str | None) -> tuple[str | None, list[dict] | None]:
     """Why an answer is unusable (null if it is not) and its fragments."""
     try:
-        fragments = json.loads(answer or "", parse_int=Number, parse_float=Number, parse_constant=_no_number)
+        fragments = strict_json(answer or "")
     except (ValueError, RecursionError):
         return "not_json", None
     if not isinstance(fragments, list):
@@ -74,16 +80,41 @@ def parse_answer(answer: str | None) -> tuple[str | None, list[dict] | None]:
     for f in fragments:
         if not isinstance(f, dict):
             return "bad_fragment", None
-        row = {k: [_text(x) for x in f[k]] for k in LIST_FIELDS if isinstance(f.get(k), list)}
+        row = {k: [json_text(x) for x in f[k]] for k in LIST_FIELDS if isinstance(f.get(k), list)}
         if any(None in values for values in row.values()):
             return "bad_fragment", None
         row["ratio"] = float(f["ratio"]) if isinstance(f.get("ratio"), Number) else None
         row["offset"] = _whole_number(f.get("offset"))
-        row["text"] = _text(f.get("text"))
+        row["text"] = json_text(f.get("text"))
         out.append(row)
     return None, out
 
 
+def segmented(html: Column, segmenter: Callable[[str], str]) -> Column:
+    """Struct of ``error`` and ``frags`` for each page, by a function of the caller.
+
+    ``segmenter`` takes a page's text and gives an answer in the segmentation
+    service's form.  An object with a method ``start`` is started once in each
+    task and gives that function, for segmenters that load something first.  An
+    exception is the error of its page only.
+    """
+    result = schemas.PARSED_ANSWER
+
+    def answer_of(segment: Callable[[str], str], page: str) -> tuple[str | None, list[dict] | None]:
+        try:
+            return parse_answer(segment(page))
+        except Exception as reason:
+            return f"{type(reason).__name__}: {reason}", None
+
+    @F.arrow_udf(result)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        segment = segmenter.start() if hasattr(segmenter, "start") else segmenter
+        for pages in batches:
+            yield pa.array([dict(zip(("error", "frags"), answer_of(segment, x.as_py()))) for x in pages], to_arrow_type(result))
+
+    return run(html)
+
+
 def parse_fragments(answer: Column) -> Column:
     """Struct of ``error`` and ``frags`` for each answer."""
     result = schemas.PARSED_ANSWER

@@ -156,6 +156,17 @@ def segment_html(html: str | None) -> list[dict]:
     return out
 
 
+def time_fragments(html: str) -> str:
+    """An answer with the text of each ``<time>`` element of a page, which is its date as well.
+
+    An example of a caller's own segmenter; it refuses pages that were cut off.
+    """
+    if "</html>" not in html:
+        raise ValueError("the page is cut off")
+    times = [before.rpartition(">")[2] for before in html.split("</time>")[:-1]]
+    return json.dumps([{"text": t, "date": [t]} for t in times], ensure_ascii=False)
+
+
 def segment_json(html: str | None) -> str:
     """The fragments of a page as the segmentation service's JSON answer.
 

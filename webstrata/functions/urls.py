@@ -26,6 +26,11 @@ def url_host(url: Column) -> Column:
     return F.regexp_extract(url, _HOST, 1)
 
 
+def url_rest(url: Column) -> Column:
+    """What follows the host, as written."""
+    return F.regexp_replace(url, r"^(?s)(?>(?:.*?://)?)[^/?#]*", "")
+
+
 def host_domain(host: Column) -> Column:
     """Host without user info, port, case or one leading ``www.``."""
     no_user = F.regexp_replace(host, r"^.*@", "")

@@ -8,6 +8,8 @@ by joining the small per-page results back to the versions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +48,17 @@ def spread_by_content(df: DataFrame) -> DataFrame:
     return df.repartition(n, "content_id")
 
 
-def keep_selected(data: DataFrame, versions: DataFrame) -> DataFrame:
-    """Rows of ``data`` whose ``content_id`` some version has.
+def selected_contents(versions: DataFrame) -> DataFrame:
+    """Distinct content ids of the versions, to join other tables with.
 
-    Ids that are proven few are broadcast, so no unselected row of ``data``
-    is shuffled.
+    Ids that are proven few are broadcast, so no unselected row of the other
+    table is shuffled.
     """
-    return data.join(broadcast.small_side(stored(versions.select("content_id").distinct(), "selected-contents")),
-                     "content_id", "left_semi")
+    return broadcast.small_side(stored(versions.select("content_id").distinct(), "selected-contents"))
 
 
-def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Payloads that some version refers to, one per content id.
+def selected_payloads(payload_records: DataFrame, contents: DataFrame) -> DataFrame:
+    """Payloads of the selected contents, one per content id.
 
     The selection runs on the raw data records before the copies are
     removed, so bodies of unselected pages are neither shuffled nor
@@ -65,7 +66,7 @@ def selected_payload_ids(payload_records: DataFrame, versions: DataFrame) -> Dat
     """
     data = (payload_records.where(F.col("kind") == "data")
             .select(F.col("record_id").alias("content_id"), "body"))
-    return (spread_by_content(keep_selected(data, versions))
+    return (spread_by_content(data.join(contents, "content_id", "left_semi"))
             .dropDuplicates(["content_id"])
             .withColumn("n_bytes", F.octet_length("body").cast("long")))
 
@@ -114,22 +115,22 @@ def fragment_documents(page_docs: DataFrame, fragments: DataFrame) -> DataFrame:
     return d.select("window_start", *DOCUMENT_FIELDS)
 
 
-def first_dates(frags: Column) -> Column:
+def first_dates(frags: Column, date_formats: Sequence[str] = ()) -> Column:
     """Each fragment's first valid date, for fragments that have one."""
     firsts = F.transform(frags, lambda f: F.try_element_at(
-        F.filter(F.transform(F.coalesce(f["date"], F.array().cast("array<string>")), free_text_date),
+        F.filter(F.transform(F.coalesce(f["date"], F.array().cast("array<string>")), lambda d: free_text_date(d, date_formats)),
                  lambda d: d.isNotNull()), F.lit(1)))
     return F.filter(firsts, lambda d: d.isNotNull())
 
 
-def page_events(versions: DataFrame, headers: DataFrame, usable: DataFrame) -> DataFrame:
+def page_events(versions: DataFrame, headers: DataFrame, usable: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One event per titled version dated by its fragments.
 
     The date is the earliest of the fragments' first valid dates; pages
     with no dated fragment or no title give no event.  ``id`` hashes the
     title, so equal titles share an id without being merged.
     """
-    pages = (usable.select("content_id", F.array_min(first_dates(F.col("frags"))).alias("date"))
+    pages = (usable.select("content_id", F.array_min(first_dates(F.col("frags"), date_formats)).alias("date"))
              .where(F.col("date").isNotNull())
              .join(headers.where(F.col("title").isNotNull()).select("content_id", "title"),
                    "content_id"))

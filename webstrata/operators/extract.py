@@ -3,12 +3,14 @@ answers and free-text dates."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webstrata import schemas
 from webstrata.functions.dates import free_text_date
-from webstrata.functions.fragments import parse_fragments
+from webstrata.functions.fragments import parse_fragments, segmented
 from webstrata.functions.html import clean_value, raw_head
 
 REPLACEMENT = "�"
@@ -33,7 +35,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         (_count(html, REPLACEMENT) - _count(latin, "ï¿½")).alias("n_replaced"))
 
 
-def page_headers(decoded: DataFrame) -> DataFrame:
+def page_headers(decoded: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Title, description, publisher and published date of each page.
 
     The description falls back to ``og:description`` and the publisher to
@@ -46,7 +48,7 @@ def page_headers(decoded: DataFrame) -> DataFrame:
         F.coalesce(clean_value("h.description"), clean_value("h.og_description")).alias("description"),
         F.coalesce(clean_value("h.publisher"), clean_value("h.og_site_name")).alias("publisher"),
         clean_value("h.published").alias("published_raw"))
-    return out.withColumn("published_date", free_text_date(F.col("published_raw")))
+    return out.withColumn("published_date", free_text_date(F.col("published_raw"), date_formats))
 
 
 def normalize_dates(raw: Column) -> Column:
@@ -81,7 +83,13 @@ def _list(c: Column) -> Column:
     return F.coalesce(c, F.array().cast("array<string>"))
 
 
-def explode_fragments(pages: DataFrame) -> DataFrame:
+def segment_with(decoded: DataFrame, segmenter: Callable[[str], str]) -> DataFrame:
+    """Classified answers of a caller's own segmenter, as :func:`parse_responses` gives them."""
+    answers = decoded.select("content_id", segmented(F.col("html"), segmenter).alias("answer"))
+    return answers.select("content_id", "answer.error", "answer.frags")
+
+
+def explode_fragments(pages: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One row per fragment at its 0-based position, lists never null.
 
     ``date`` keeps the valid dates of ``date_raw`` in order, normalised.
@@ -95,7 +103,7 @@ def explode_fragments(pages: DataFrame) -> DataFrame:
         _list(f["nodeId"]).alias("node_id"), f["ratio"].alias("ratio"),
         f["offset"].alias("offset"), f["text"].alias("text"),
         _list(f["date"]).alias("date_raw"))
-    return out.withColumn("date", F.filter(F.transform("date_raw", free_text_date),
+    return out.withColumn("date", F.filter(F.transform("date_raw", lambda d: free_text_date(d, date_formats)),
                                            lambda d: d.isNotNull()))
 
 

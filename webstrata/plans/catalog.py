@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.functions.urls import sha256_hex, url_domain, url_space
-from webstrata.operators import selection, versions
+from webstrata.operators import sections, selection, versions
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, DEFAULT_RANGE, Archive
 
 
@@ -81,6 +81,12 @@ def url_attributes_of(urls: DataFrame) -> DataFrame:
         url_space(u).alias("space"))
 
 
+def url_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Section of every captured URL, by the study's own rules."""
+    a = Archive(spark, folder)
+    return sections.url_sections(a.captures(), a.section_rules())
+
+
 def url_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Id, domain and site space of every captured URL."""
     return url_attributes_of(Archive(spark, folder).captures())

@@ -7,13 +7,16 @@ decoded, and each content id is decoded and parsed once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webstrata.functions.segment import time_fragments
 from webstrata.operators import documents as docs
 from webstrata.operators import extract, selection, versions
+from webstrata.operators.sections import url_sections
 from webstrata.plans.catalog import selected_windowed
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
 from webstrata.session import run_dir, stored
@@ -26,37 +29,80 @@ class FragmentRun:
 
     The versions, which choose the payloads and the segmenter's answers and
     feed every output, are written to the shared folder first, so the
-    metadata archive, the largest input, is scanned and grouped once.
-    ``sites`` replaces the archive's own site list.
+    metadata archive, the largest input, is scanned and grouped once.  Their
+    full capture histories are only built for documents.
+
+    ``sites`` replaces the archive's own site list, and ``tables`` names the
+    folder of an earlier ingest (see :class:`Archive`).  ``segmenter`` is a
+    function from a page's text to an answer in the segmentation service's
+    form, used instead of the stored answers.  ``date_formats`` are tried
+    before the usual forms of dates.  ``rules`` (``rule_id, prefix, section``)
+    give the pages' spaces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None):
-        self.archive = Archive(spark, folder, sites)
+    def __init__(self, spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None, tables: str | None = None,
+                 segmenter: Callable[[str], str] | None = None, date_formats: Sequence[str] = (), rules: DataFrame | None = None):
+        self.archive = Archive(spark, folder, sites, tables)
         self.days = selection.check_boundaries(boundaries)
-        self.versions = stored(versions.version_history(selected_windowed(self.archive, boundaries)), "versions")
-        self.parsed = extract.parse_responses(docs.keep_selected(self.archive.responses(), self.versions))
-        self.usable = extract.usable_pages(self.parsed)
+        self.segmenter, self.date_formats, self.rules = segmenter, tuple(date_formats), rules
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Versions with their capture histories."""
+        return stored(versions.version_history(selected_windowed(self.archive, self.days)), "versions")
+
+    @cached_property
+    def summaries(self) -> DataFrame:
+        """Versions; without histories, unless these are there already."""
+        if "versions" in self.__dict__:
+            return self.versions
+        return stored(versions.version_summary(selected_windowed(self.archive, self.days)), "versions")
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        """Content ids of the versions."""
+        return docs.selected_contents(self.summaries)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The segmenter's answer for each selected content."""
+        if self.segmenter:
+            return extract.segment_with(extract.decode_payloads(self.payloads), self.segmenter)
+        return extract.parse_responses(self.archive.responses().join(self.contents, "content_id", "left_semi"))
+
+    @property
+    def usable(self) -> DataFrame:
+        return extract.usable_pages(self.parsed)
 
     @cached_property
     def payloads(self) -> DataFrame:
         """Selected payloads with their bodies."""
-        return docs.selected_payload_ids(self.archive.payload_records(), self.versions)
+        return self.archive.selected_payloads(self.contents)
 
     @cached_property
     def headers(self) -> DataFrame:
-        return extract.page_headers(extract.decode_payloads(self.payloads))
+        return extract.page_headers(extract.decode_payloads(self.payloads), self.date_formats)
+
+    def store_pages(self) -> None:
+        """Write the answers and page heads, for runs with several outputs."""
+        self.parsed = stored(self.parsed, "answers")
+        self.headers = stored(self.headers, "page-heads")
 
     def page_documents(self) -> DataFrame:
-        return docs.page_documents(self.versions, self.headers)
+        pages = docs.page_documents(self.versions, self.headers)
+        if self.rules is None:
+            return pages
+        sections = url_sections(self.versions.select("url"), self.rules).select(F.col("url").alias("page_url"), F.col("section").alias("page_space"))
+        return pages.drop("page_space").join(sections, "page_url").select(pages.columns)
 
     def fragment_documents(self) -> DataFrame:
         """Documents of versions with a payload and a usable answer (the
         inner join with the fragments drops the others)."""
-        return docs.fragment_documents(docs.page_documents(self.versions, self.headers),
-                                       extract.explode_fragments(self.usable))
+        pages = self.page_documents()
+        return docs.fragment_documents(pages, extract.explode_fragments(self.usable, self.date_formats))
 
     def page_events(self) -> DataFrame:
-        return docs.page_events(self.versions, self.headers, self.usable)
+        return docs.page_events(self.summaries, self.headers, self.usable, self.date_formats)
 
     def stage_counts(self) -> DataFrame:
         """Per window: versions, with payload, parsed, failed, fragments.
@@ -64,12 +110,11 @@ class FragmentRun:
         Whether a version has a payload is decided on record ids alone, so
         no body is read into a shuffle.
         """
-        stored = (self.archive.payload_records().where(F.col("kind") == "data")
-                  .select(F.col("record_id").alias("content_id")).distinct())
-        has_payload = stored.select("content_id", F.lit(True).alias("has_payload"))
+        has_payload = (self.archive.payload_sizes().select("content_id").join(self.contents, "content_id", "left_semi")
+                       .withColumn("has_payload", F.lit(True)))
         answers = self.parsed.select("content_id", "error",
                                      F.coalesce(F.size("frags"), F.lit(0)).alias("n_frags"))
-        v = (self.versions.select("window_start", "content_id")
+        v = (self.summaries.select("window_start", "content_id")
              .join(has_payload, "content_id", "left")
              .join(answers, "content_id", "left"))
         stored = F.col("has_payload").isNotNull()
@@ -91,17 +136,18 @@ class FragmentRun:
 def selected_payloads(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """Payloads referred to by a selected version, before any parsing."""
     a = Archive(spark, folder)
-    return docs.keep_selected(a.payload_sizes(), selected_windowed(a, boundaries)).select("content_id", "n_bytes")
+    contents = docs.selected_contents(selected_windowed(a, boundaries))
+    return a.payload_sizes().join(contents, "content_id", "left_semi").select("content_id", "n_bytes")
 
 
-def page_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
-    """Page-level search documents of every selected version with a payload."""
-    return FragmentRun(spark, folder, boundaries, sites).page_documents()
+def page_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None, **settings) -> DataFrame:
+    """Page-level search documents of every selected version with a payload; ``settings`` as for :class:`FragmentRun`."""
+    return FragmentRun(spark, folder, boundaries, sites, **settings).page_documents()
 
 
-def fragment_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
-    """Fragment search documents over all windows in one plan."""
-    return FragmentRun(spark, folder, boundaries, sites).fragment_documents()
+def fragment_documents(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None, **settings) -> DataFrame:
+    """Fragment search documents over all windows in one plan; ``settings`` as for :class:`FragmentRun`."""
+    return FragmentRun(spark, folder, boundaries, sites, **settings).fragment_documents()
 
 
 def stage_counts(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
@@ -121,7 +167,7 @@ def send_documents(fragment_docs: DataFrame, out: str, send, batch_size: int) ->
 
 def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES,
                        sites=None, send=None, out: str | None = None,
-                       batch_size: int = index_sink.DEFAULT_BATCH_SIZE) -> dict:
+                       batch_size: int = index_sink.DEFAULT_BATCH_SIZE, **settings) -> dict:
     """Build the fragment documents and hand them to the index.
 
     With ``send`` (a callable taking a list of JSON documents) the batches
@@ -129,9 +175,12 @@ def run_fragment_index(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUN
     written under ``out`` (by default a new folder in the shared folder).
     Failed pages are written as a rejects table next to the documents, and
     the run's stage counts are returned with the output locations.
+    ``settings`` as for :class:`FragmentRun`.
     """
-    run = FragmentRun(spark, folder, boundaries, sites)
+    run = FragmentRun(spark, folder, boundaries, sites, **settings)
     out = out or run_dir(spark, "fragment-index")
+    run.versions  # with histories, also for the counts
+    run.parsed = stored(run.parsed, "answers")
     send_documents(run.fragment_documents(), out, send, batch_size)
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
     run.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
@@ -176,15 +225,16 @@ def index_upsert(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{out}/v2")
 
 
-def page_events(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
-    """One event per titled, dated page version."""
-    return FragmentRun(spark, folder, boundaries, sites).page_events()
+def page_events(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES, sites=None, **settings) -> DataFrame:
+    """One event per titled, dated page version; ``settings`` as for :class:`FragmentRun`."""
+    return FragmentRun(spark, folder, boundaries, sites, **settings).page_events()
 
 
 def run_page_events(spark: SparkSession, folder: str, out: str,
                     boundaries=DEFAULT_BOUNDARIES, sites=None) -> DataFrame:
     """Write the event lines under ``out``; failed pages go to a rejects table."""
     run = FragmentRun(spark, folder, boundaries, sites)
+    run.parsed = stored(run.parsed, "answers")
     extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
     return line_sink.write_event_lines(run.page_events(), f"{out}/events")
 
@@ -229,7 +279,8 @@ def run_site_study(spark: SparkSession, folder: str, sites, boundaries, out: str
     with its number of documents and the date of its event.
     """
     run = FragmentRun(spark, folder, boundaries, sites)
-    run.headers = stored(run.headers, "page-heads")  # both outputs need them
+    run.versions  # with histories, also for the events
+    run.store_pages()
     fragment_docs = stored(run.fragment_documents(), "fragment-documents")
     send_documents(fragment_docs, out, send, batch_size)
     events = stored(run.page_events(), "page-events")
@@ -250,3 +301,26 @@ def site_study(spark: SparkSession, folder: str, sites=None, boundaries=STUDY_BO
                    .orderBy(F.desc("count"), "site").first())
         sites = [largest["site"]] if largest else []
     return run_site_study(spark, folder, sites, boundaries, run_dir(spark, "site-study"))
+
+
+def run_custom_study(spark: SparkSession, folder: str, out: str, send=None, batch_size: int = index_sink.DEFAULT_BATCH_SIZE,
+                     **settings) -> DataFrame:
+    """Fragment documents built with a researcher's own settings (see :class:`FragmentRun`).
+
+    The documents go to the index, or to bulk files under ``out``.  Pages whose
+    segmenter failed are set aside in ``failed_pages`` with their error.
+    """
+    run = FragmentRun(spark, folder, **settings)
+    run.versions  # with histories, also to select the contents by
+    run.store_pages()
+    extract.failed_pages(run.parsed).write.mode("overwrite").parquet(f"{out}/failed_pages")
+    fragment_docs = stored(run.fragment_documents(), "fragment-documents")
+    send_documents(fragment_docs, out, send, batch_size)
+    return fragment_docs
+
+
+def custom_study(spark: SparkSession, folder: str, segmenter: Callable[[str], str] = time_fragments,
+                 date_formats: Sequence[str] = ("MM/dd/yyyy", "yyyy")) -> DataFrame:
+    """A study of the dated elements of pages, with American dates and bare years."""
+    found = run_custom_study(spark, folder, run_dir(spark, "custom-study"), segmenter=segmenter, date_formats=date_formats)
+    return found.select("window_start", "id", "frag_text", "frag_date_first", "page_published_date", "frag_date_level")

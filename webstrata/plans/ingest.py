@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webstrata import schemas
 from webstrata.operators import selection
 from webstrata.operators.versions import HISTORY_KEY
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
-from webstrata.session import run_dir
-from webstrata.sinks.tables import VersionedTable
+from webstrata.session import run_dir, stored, use_utc
+from webstrata.sinks.tables import VersionedTable, write_by_content
+from webstrata.sources import json_lines
+from webstrata.sources.archive import read_table
 
 
 def by_day_ranges(captures: DataFrame) -> DataFrame:
@@ -25,7 +28,10 @@ def by_day_ranges(captures: DataFrame) -> DataFrame:
 
 
 def run_archive_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write ``captures`` (partitioned by day), ``rejects`` and ``payloads``.
+    """Write ``captures`` (partitioned by day), ``rejects`` and ``payloads`` (bucketed by content id).
+
+    Jobs given ``tables=out`` read only the days they need, and join payloads
+    without moving their bodies.
 
     Each table is replaced as a whole, so a rerun after a stop yields the
     same tables.  Captures are range-partitioned by day and record id
@@ -41,8 +47,9 @@ def run_archive_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     (a.rejects()
      .observe(obs["rejects"], F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(f"{out}/rejects"))
-    (a.payloads().observe(obs["payloads"], F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").parquet(f"{out}/payloads"))
+    write_by_content(a.payload_records().where("kind = 'data'").select(F.col("record_id").alias("content_id"), "body"), f"{out}/payloads",
+                     lambda rows: rows.withColumn("n_bytes", F.octet_length("body").cast("long"))
+                     .observe(obs["payloads"], F.count(F.lit(1)).alias("n")))
     counts = [(t, int(o.get["n"])) for t, o in obs.items()]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
@@ -52,6 +59,26 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return run_archive_ingest(spark, folder, run_dir(spark, "archive-ingest"))
 
 
+def run_lines_ingest(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Load captures from JSON lines (``line_id, line``) into tables under ``out``.
+
+    Usable lines become ``captures``; all others are kept unchanged in
+    ``rejects``, with the reason.  A rerun replaces both.  Returns a row for each
+    line that should hold a capture, with the capture's main fields.
+    """
+    found = stored(json_lines.classify_lines(lines), "capture-lines")
+    good = F.col("reason").isNull()
+    found.where(good).select(*schemas.CAPTURES.fieldNames()).write.mode("overwrite").parquet(f"{out}/captures")
+    found.where(~good).select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
+    return found.select("line_id", "reason", *[F.when(good, F.col(c)).alias(c) for c in ("record_id", "content_id", "url", "day")])
+
+
+def jsonl_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the captures that another archive delivered as JSON lines."""
+    lines = read_table(use_utc(spark), folder, "capture_lines", schemas.CAPTURE_LINES)
+    return run_lines_ingest(spark, lines, run_dir(spark, "lines-ingest"))
+
+
 # ------------------------------------------------------------ merging
 
 VERSION_STATE = T.StructType([

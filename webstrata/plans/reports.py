@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from webstrata.functions.dates import utc_day
 from webstrata.functions.urls import is_forum_thread, sha256_hex, url_domain
 from webstrata.operators import extract, links, profiles, similarity, sketches, timelines
-from webstrata.operators.documents import selected_payload_ids
+from webstrata.operators.documents import selected_contents
 from webstrata.plans.catalog import selected_windowed, url_attributes_of
 from webstrata.plans.documents import FragmentRun
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
@@ -118,7 +118,7 @@ def client_mix(spark: SparkSession, folder: str) -> DataFrame:
 def _headers_of_captured(a: Archive) -> DataFrame:
     """Page heads of the payloads that some usable capture refers to."""
     return extract.page_headers(extract.decode_payloads(
-        selected_payload_ids(a.payload_records(), a.captures())))
+        a.selected_payloads(selected_contents(a.captures()))))
 
 
 def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +334,7 @@ def near_duplicate_versions(spark: SparkSession, folder: str, min_similarity: fl
     a = Archive(spark, folder)
     caps = a.captures()
     pairs = caps.select(F.col("content_id").alias("id"), F.col("url").alias("g")).distinct()
-    pages = extract.decode_payloads(selected_payload_ids(a.payload_records(), caps))
+    pages = extract.decode_payloads(a.selected_payloads(selected_contents(caps)))
     items = pages.select(F.col("content_id").alias("id"),
                          similarity.token_shingles(similarity.strip_tags(F.col("html")), 5,
                                                    lower=False).alias("shingles"))

@@ -43,6 +43,17 @@ LINK_CHECKS = T.StructType([
     T.StructField("content", S),
 ])
 
+CAPTURE_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", S),
+])
+
+SECTION_RULES = T.StructType([
+    T.StructField("rule_id", T.LongType()),
+    T.StructField("prefix", S),
+    T.StructField("section", S),
+])
+
 CAPTURES = T.StructType([
     T.StructField("record_id", S),
     T.StructField("content_id", S),

@@ -17,6 +17,8 @@ one window rewrites that window, not the table.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -47,6 +49,34 @@ def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def write_by_content(rows: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write one row of each ``content_id``, in buckets by that id.
+
+    There is a bucket for each shuffle partition.  Later joins and groups by
+    content id use the buckets as they are, so the rows are not moved again.
+    ``finish`` adds to the rows after copies are removed.
+    """
+    spark = rows.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"by_content_{uuid.uuid4().hex}"
+    once = finish(rows.repartition(buckets, "content_id").dropDuplicates(["content_id"]))
+    once.write.mode("overwrite").bucketBy(buckets, "content_id").sortBy("content_id").option("path", f"{path}/rows").saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog's entry; the files of a table with a path stay
+    layout = spark.createDataFrame([(buckets, once.schema.json())], "buckets int, fields string")
+    layout.coalesce(1).write.mode("overwrite").json(f"{path}/layout")
+
+
+def read_by_content(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that :func:`write_by_content` wrote, with their buckets."""
+    layout = spark.read.schema("buckets int, fields string").json(f"{path}/layout").first()
+    fields = T.StructType.fromJson(json.loads(layout.fields))
+    name = f"by_content_{uuid.uuid5(uuid.NAMESPACE_URL, f'{path} {layout.buckets}').hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (content_id) SORTED BY (content_id) "
+              f"INTO {layout.buckets} BUCKETS LOCATION '{path}/rows'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  partition: str | None = None):

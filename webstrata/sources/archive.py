@@ -50,8 +50,8 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def typed_metadata(records: DataFrame) -> DataFrame:
-    """Project ``metadata`` records into typed capture columns (all rows).
+def typed_metadata(records: DataFrame, *more: str) -> DataFrame:
+    """Project ``metadata`` records into typed capture columns (all rows), and ``more`` columns as they are.
 
     ``site`` is the session text before its first ``@``; ``day`` the date
     text before ``T`` as a real calendar day; ``download_ts`` the date with
@@ -76,6 +76,7 @@ def typed_metadata(records: DataFrame) -> DataFrame:
         _meta("client_country").alias("client_country"),
         _meta("client_lang").alias("client_lang"),
         _meta("level").alias("level"),
+        *more,
     )
 
 
@@ -86,9 +87,9 @@ def reject_reason() -> Column:
             .when(F.col("day").isNull(), F.lit("bad_date")))
 
 
-def classify_captures(records: DataFrame) -> DataFrame:
+def classify_captures(records: DataFrame, *more: str) -> DataFrame:
     """Typed metadata rows with their reject reason, copies included."""
-    return typed_metadata(records).withColumn("reason", reject_reason())
+    return typed_metadata(records, *more).withColumn("reason", reject_reason())
 
 
 def scan_captures(records: DataFrame, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

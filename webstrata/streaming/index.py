@@ -45,9 +45,9 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
         parsed = spark.read.parquet(f"{out}/static/parsed")
         fresh = (batch.where(F.col("kind") == "data")
                  .join(seen.read(exclude=tag), F.col("record_id") == F.col("content_id"), "left_anti"))
-        payloads = docs.selected_payload_ids(fresh, v).persist()
+        payloads = docs.selected_payloads(fresh, docs.selected_contents(v)).persist()
         headers = extract.page_headers(extract.decode_payloads(payloads))
-        usable = extract.usable_pages(parsed)
+        usable = extract.usable_pages(parsed).join(payloads.select("content_id"), "content_id", "left_semi")
         vv = v.join(payloads.select("content_id"), "content_id", "left_semi") \
               .join(usable.select("content_id"), "content_id", "left_semi")
         frag_docs = docs.fragment_documents(docs.page_documents(vv, headers),
