@@ -47,6 +47,23 @@ def test_comments_and_adverts_longer_than_the_article():
     assert main_text(f"<body><article><p>{A}</p></article>{others}</body>") == A
 
 
+def test_whole_articles():
+    """Headlines, short closing paragraphs, short sections and formulas belong to the article."""
+    body = f"<p>{A}</p><p>{B}</p>"
+    more = f'<ul>{"".join(f"<li><a href=/{i}>More news {i}</a>" for i in range(5))}</ul>'
+    assert main_text(f"<article><h1>Short title</h1><div>{body}</div></article>") == f"Short title\n{A}\n{B}"
+    assert main_text(f"<article><div>{body}</div><p>The end.</p>{more}</article>") == f"{A}\n{B}\nThe end."
+    assert main_text(f"<article><section><h2>One</h2>{body}</section><section><h2>Two</h2><p>Short.</p></section></article>") == f"One\n{A}\n{B}\nTwo\nShort."
+    assert main_text(f"<div><h1>Title</h1><div>{body}</div><p>The end.</p></div>") == f"Title\n{A}\n{B}\nThe end."
+    formula = '<math><mi>x</mi> <mo>=</mo> <mn>2</mn><annotation encoding="tex">x = 2</annotation></math>'
+    assert main_text(f"<article>{body}<p>We have {formula} here</p></article>") == f"{A}\n{B}\nWe have x = 2 here"
+
+
+def test_declarations_that_are_no_html():
+    for odd in ("<![x y]>", "<![if !IE]>", "<![endif]>", "<![ ", "<!ELEMENT x>", "<![CDATA[y]]>", "<!>"):
+        assert main_text(f"<article><p>{A}</p>{odd}</article>").startswith(A)
+
+
 def test_odd_pages(spark):
     long_page = "<main>" + "".join(f"<p>{i} {A}</p>" for i in range(5000)) + "</main>"
     pages = {1: (None, ""), 2: ("", ""), 3: ("just text", "just text"), 4: ("<p>one<p>two", "one\ntwo"), 5: ("<div><nav>x</nav></div>", ""),

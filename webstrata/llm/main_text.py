@@ -4,6 +4,8 @@ Every node of a page's DOM gets a density: its characters per tag, lowered
 for text inside links.  A node whose children's densities have the largest
 sum holds the article; the smallest density between it and the body is the
 threshold above which other parts of the page belong to the text as well.
+So do the rest of the article element around that node, apart from lists of
+links, and headings and paragraphs right beside it.
 Parts that declare themselves as page furniture (menus, footers, forms,
 adverts, comments and so on) are taken out first, unless they hold most of
 the page's text.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article's text.
-FURNITURE = set("audio button canvas dialog embed footer form iframe input map math menu nav noscript object "
+FURNITURE = set("annotation annotation-xml audio button canvas dialog embed footer form iframe input map menu nav noscript object "
                 "script select style svg template textarea title video aside".split())
 #: Values of a class, id or role that mark page furniture.
 FURNITURE_NAMES = set("banner breadcrumb breadcrumbs complementary consent "
@@ -33,9 +35,10 @@ FURNITURE_NAMES = set("banner breadcrumb breadcrumbs complementary consent "
 GUEST_NAMES = set("ad ads advert adverts advertisement advertising comment comments comment-body comment-list comments-area "
                   "disqus disqus_thread respond sponsor sponsored".split())
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
              "h4 h5 h6 header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr "
-             "ul".split()) | FURNITURE
+             "ul".split()) | FURNITURE - {"annotation", "annotation-xml"}
 #: Open elements that a start tag ends, and the elements that keep it from looking further out.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -94,6 +97,10 @@ class Page(HTMLParser):
     def handle_data(self, data):
         self.texts.append((self.open[-1], data))
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>``, which is no part of HTML, as browsers do."""
+        return self.parse_bogus_comment(i, 0)
+
 
 def _text_sizes(page: Page, out: list[bool]) -> list[int]:
     """Characters in each node outside links and the nodes that are out."""
@@ -141,8 +148,8 @@ def _furniture(page: Page) -> list[bool]:
     return out
 
 
-def _densities(page: Page, out: list[bool]) -> list[float]:
-    """Composite text density of each node."""
+def _densities(page: Page, out: list[bool]) -> tuple[list[float], list[bool]]:
+    """Composite text density of each node, and whether most of its text is in links."""
     n = len(page.tags)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
@@ -164,20 +171,41 @@ def _densities(page: Page, out: list[bool]) -> list[float]:
     for c, lc, t, lt in zip(chars, link_chars, tags, links):
         base = log(c / max(1, c - lc) * lc + share * c + e)
         found.append(c / max(1, t) * log(max(1, c) / max(1, lc) * max(1, t) / max(1, lt) + 1) / log(base + 1) if c else 0.0)
-    return found
+    return found, [2 * lc > c for c, lc in zip(chars, link_chars)]
+
+
+def _widened(page: Page, out: list[bool], mostly_links: list[bool], best: int) -> tuple[set[int], set[int]]:
+    """The article around the densest node with its headline, and the lists of links in it that stay out."""
+    parents, tags = page.parents, page.tags
+    path = [best]
+    while parents[path[-1]] >= 0:
+        path.append(parents[path[-1]])
+    depth = next((i for i, node in enumerate(path) if tags[node] in ARTICLE), 0)
+    top, inner = path[depth], {*path[1:depth + 1]}
+    links = {i for i in range(len(tags)) if parents[i] in inner and i not in path and mostly_links[i]
+             and tags[i] in BLOCKS and tags[i] != "p" and tags[i] not in HEADINGS}
+    beside = [i for i in range(len(tags)) if parents[i] == parents[top] and not out[i]]
+    chosen, at = {top}, beside.index(top) if top in beside else 0
+    for neighbours in (reversed(beside[:at]), beside[at + 1:]):
+        for i in neighbours:
+            if mostly_links[i] or tags[i] != "p" and tags[i] not in HEADINGS:
+                break
+            chosen.add(i)
+    return chosen, links
 
 
 def main_text(html: str) -> str:
     """Text of a page's article, one line for each block."""
     page = Page(html)
     out = _furniture(page)
-    density = _densities(page, out)
+    density, mostly_links = _densities(page, out)
     parents, n = page.parents, len(page.tags)
     sums = [0.0] * n
     for i in range(1, n):
         sums[parents[i]] += density[i]
     best = max(range(n), key=lambda i: (sums[i] or density[i], page.tags[i] in ARTICLE, -i))
-    chosen, path = {best}, {best}
+    chosen, links = _widened(page, out, mostly_links, best)
+    path = {best}
     while parents[best] >= 0:
         best = parents[best]
         path.add(best)
@@ -185,7 +213,7 @@ def main_text(html: str) -> str:
     chosen |= {i for i in range(n) if density[i] >= least and i not in path}
     kept = [False] * n
     for i in range(n):
-        kept[i] = not out[i] and (i in chosen or i > 0 and kept[parents[i]])
+        kept[i] = not out[i] and i not in links and (i in chosen or i > 0 and kept[parents[i]])
     blocks = [""]
     for node, text in page.texts:
         if not text:
