@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import prose
@@ -58,6 +59,18 @@ def test_passages_from_any_letter(spark):
     assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
 
 
+@pytest.mark.parametrize("pairs", [50_000, 1 << 21])
+def test_repetitive_texts(spark, monkeypatch, pairs):
+    """Equal q-grams of a text and an item are many here, next to a plain copy."""
+    monkeypatch.setattr(benchmark_overlap, "PAIRS", pairs)
+    n = 3000 if pairs == 50_000 else 60_000
+    texts = {1: "0" * n, 2: "01" * n, 3: f"{prose(1, 40)} {item(0)}", 4: "0" * 90, 5: f"{prose(2, 40)} {'0' * 110}"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, "0" * 300), (2, item(0))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (5, 1)}
+    assert [(r.start, r.end) for r in found if r.doc_id == 1] == [(0, n)]
+
+
 def test_portions_of_the_benchmark_find_the_same(spark, monkeypatch):
     docs, benchmark = tables(spark)
     monkeypatch.setattr(benchmark_overlap, "BENCHMARK_CHARS", 1000)

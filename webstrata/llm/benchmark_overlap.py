@@ -6,12 +6,15 @@ Shared q-grams are therefore counted in overlapping bands of diagonals, only
 stretches of an item that reach the bound are kept, and these are verified by
 an alignment within the band.  A passage may start at any letter of an item.
 Starts one letter apart differ by at most one edit, so a few of them are
-aligned first, and the others only near those that come close.  Letters and digits alone are compared, in lower
-case, so layout and punctuation do not hide a copy.
+aligned first, and the others only near those that come close.  Letters and digits
+alone are compared, in lower case, so layout and punctuation do not hide a
+copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,10 @@ PASSAGE_CHARS = 100
 BENCHMARK_CHARS = 4_000_000
 BLOCK_CHARS = 1 << 20
 CANDIDATES = 4096
+#: Pairs of equal q-grams, of a text and of items, that are looked at together.
+PAIRS = 1 << 21
+#: Passages found after which rows are handed on.
+BATCH_ROWS = 1 << 16
 
 #: Lower-case letter or digit of each character; 0 for any other character.
 #: Characters from the last on count as themselves.
@@ -120,6 +127,29 @@ def _align(own: np.ndarray, start: np.ndarray, length: np.ndarray, edits: np.nda
     return fewest, end
 
 
+def _window_codes(chars: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives equal codes for equal stretches of characters, from their starts and ends."""
+    factor, inverse = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
+    powers, back = (np.full(len(chars) + 1, f, np.uint64) for f in (factor, inverse))
+    powers[0] = back[0] = 1
+    powers, back, sums = np.cumprod(powers), np.cumprod(back), np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
+    return lambda start, end: (sums[end] - sums[start]) * back[start]
+
+
+def _align_once(own: np.ndarray, start: np.ndarray, length: np.ndarray, edits: np.ndarray, chars: np.ndarray, diagonal: np.ndarray,
+                first: np.ndarray, last: np.ndarray, own_codes, codes) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_align`, with equal passages and texts aligned once, as repetitive texts have many."""
+    low, high = diagonal - edits, diagonal + length + 4 * int(edits.max()) + 3
+    left, right = np.clip(low, first, last), np.clip(high, first, last)
+    same = np.stack([codes(left, right), own_codes(start, start + length), (left - low).astype(np.uint64),
+                     (right - low).astype(np.uint64), length.astype(np.uint64), edits.astype(np.uint64)], 1)
+    _, row, again = np.unique(same, axis=0, return_index=True, return_inverse=True)
+    cost, end = _align(own, start[row], length[row], edits[row], chars, diagonal[row], first[row], last[row])
+    again = again.ravel()
+    return cost[again], end[again] - diagonal[row][again] + diagonal
+
+
 def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All whole numbers from each ``low`` to its ``high``, and the row that each belongs to."""
     n = np.maximum(high - low + 1, 0)
@@ -127,6 +157,12 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low[row], row
 
 
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """The distinct rows of a table of whole numbers, in order."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[np.concatenate((np.ones(min(1, len(rows)), bool), (rows[1:] != rows[:-1]).any(1)))]
+
+
 def _candidates(passages: Passages, edits: np.ndarray, text: np.ndarray, piece: np.ndarray, at: np.ndarray,
                 place: np.ndarray) -> np.ndarray:
     """Rows ``(text, item, band, start)`` near every passage that shares enough q-grams with a text.
@@ -158,7 +194,7 @@ def _candidates(passages: Passages, edits: np.ndarray, text: np.ndarray, piece:
     number, row = _ranges(low, high)
     ends = np.flatnonzero(highest == last)
     row, start = np.concatenate([row, ends]), np.concatenate([np.minimum(number * step[row], last[row]), last[ends]])
-    return np.unique(np.stack([text[row], piece[row], band[row], start], 1), axis=0)
+    return _distinct(np.stack([text[row], piece[row], band[row], start], 1))
 
 
 def find_passages(texts: list[str | None], passages: Passages, rate: float):
@@ -169,19 +205,28 @@ def find_passages(texts: list[str | None], passages: Passages, rate: float):
     codes = gram_codes(chars)
     hits = np.flatnonzero(passages.known[codes >> np.uint64(40)])
     low, high = (np.searchsorted(passages.grams, codes[hits], side) for side in ("left", "right"))
-    gram, hit = _ranges(low, high - 1)
-    if not len(gram):
+    hits, low, high = (x[high > low] for x in (hits, low, high))
+    if not len(hits):
         return
-    place = hits[hit]
     edits = edit_budget(passages.length, rate)
-    rows = _candidates(passages, edits, np.searchsorted(ends, place, "right"), passages.piece[gram], passages.at[gram], place)
+    # runs of places with a bounded number of pairs; each begins as far back as a passage can reach
+    run = np.cumsum(high - low) // PAIRS
+    firsts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1])))
+    reach = int((passages.length + 2 * edits).max())
+    rows = []
+    for begin, stop in zip(np.searchsorted(hits, hits[firsts] - reach), [*firsts[1:], len(hits)]):
+        gram, hit = _ranges(low[begin:stop], high[begin:stop] - 1)
+        place = hits[begin:stop][hit]
+        rows.append(_candidates(passages, edits, np.searchsorted(ends, place, "right"), passages.piece[gram], passages.at[gram], place))
+    rows = _distinct(np.concatenate(rows))
+    own_codes, text_codes = _window_codes(passages.chars), _window_codes(chars)
     for refined in (False, True):
         close = [np.empty((0, 4), int)]
         for i in range(0, len(rows), CANDIDATES):
             text, piece, band, start = rows[i:i + CANDIDATES].T
             first, allowed, length = np.where(text > 0, ends[text - 1], 0), edits[piece], passages.length[piece]
-            cost, end = _align(passages.chars, passages.start[piece] + start, length, allowed, chars,
-                               band * (allowed + 1) + start, first, ends[text])
+            cost, end = _align_once(passages.chars, passages.start[piece] + start, length, allowed, chars,
+                                    band * (allowed + 1) + start, first, ends[text], own_codes, text_codes)
             for k in np.flatnonzero(cost <= allowed):
                 at = folded[text[k]][1]
                 stop = min(end[k] - first[k], len(at))
@@ -191,7 +236,7 @@ def find_passages(texts: list[str | None], passages: Passages, rate: float):
                 last = passages.size[piece] - length
                 other, row = _ranges(np.maximum(start - allowed, 0)[near], np.minimum(start + allowed, last)[near])
                 close.append(np.stack([text[near][row], piece[near][row], band[near][row], other], 1))
-        rows = np.unique(np.concatenate(close), axis=0)
+        rows = _distinct(np.concatenate(close))
 
 
 def _scan(passages: Passages, rate: float):
@@ -203,8 +248,8 @@ def _scan(passages: Passages, rate: float):
                 if not len(part):
                     continue
                 rows = batch.slice(part[0], len(part))
-                found = list(find_passages(rows.column("text").to_pylist(), passages, rate))
-                if found:
+                passages_found = find_passages(rows.column("text").to_pylist(), passages, rate)
+                while found := list(islice(passages_found, BATCH_ROWS)):
                     text, item, start, end, edits = zip(*found)
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("key").take(pa.array(text)), pa.array(item, pa.int64()), pa.array(start, pa.int64()),
