@@ -21,7 +21,7 @@ from webstrata.operators.broadcast import small_side
 from webstrata.session import run_dir
 
 #: Blocks that the documents of a source are dealt into.
-BLOCKS = 4096
+BLOCKS = 1024
 BISECTIONS = 25
 
 
@@ -85,7 +85,7 @@ def plan_passes(blocks: DataFrame, budget: float | None, evenness: float, max_re
             .where((F.col("room") > 0) | (F.col("epoch") <= F.col("passes"))))
 
 
-def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", key: str = "doc_id",
+def mix_sources(docs: DataFrame, tokens: Column, source: str = "source",
                 budget: float | None = None, evenness: float = 0.98, max_repeats: float = 4.0) -> DataFrame:
     """Repeat and thin out documents so that the sources reach their target weights.
 
@@ -97,28 +97,31 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", key: st
 
     A null source is a source of its own.  Documents without tokens come with
     every pass that takes the whole of their block, and a source that has none
-    but these gets one pass.  Repeated rows are taken or left together.
+    but these gets one pass.  Each row is placed by its number in the written
+    documents, so rows without an id and repeated rows are mixed like any other.
     """
     spark = docs.sparkSession
-    rows = docs.drop("epoch", "turn").withColumns(
-        {"_source": F.col(source), "_block": F.floor(unit_hash(key, seed=3) * BLOCKS).cast("int")})
     out = run_dir(spark, "mixing")
+    kept = docs.drop("epoch", "turn").columns
+    (docs.select(F.struct(*kept).alias("_doc"), F.col(source).alias("_source"), tokens.alias("_tokens"), F.monotonically_increasing_id().alias("_row"))
+     .write.parquet(f"{out}/documents"))
+    rows = spark.read.parquet(f"{out}/documents").withColumn("_block", F.floor(unit_hash("_row", seed=3) * BLOCKS).cast("int"))
     (rows.groupBy(F.col("_source").alias("source"), F.col("_block").alias("block"))
-     .agg(F.sum(tokens).cast("long").alias("tokens")).write.parquet(f"{out}/blocks"))
+     .agg(F.sum("_tokens").cast("long").alias("tokens")).write.parquet(f"{out}/blocks"))
     plan_passes(spark.read.parquet(f"{out}/blocks"), budget, evenness, max_repeats).write.parquet(f"{out}/passes")
     plan = spark.read.parquet(f"{out}/passes").select(F.struct("*").alias("_plan"))
-    within = unit_hash(key, "_plan.epoch", seed=4)
+    within = unit_hash("_row", "_plan.epoch", seed=4)
     own = F.col("_source").eqNullSafe(F.col("_plan.source")) & (F.col("_block") == F.col("_plan.block"))
     # the block in which a source's budget runs out is taken as far as its documents fit
     last = plan.where(F.col("_plan.room") < F.col("_plan.tokens"))
-    running = F.sum("tokens").over(Window.partitionBy("source", "epoch").orderBy("within"))
-    cut = (rows.join(small_side(last), own).select("_plan.source", "_plan.epoch", "_plan.room", within.alias("within"), tokens.alias("tokens"))
+    running = F.sum("_tokens").over(Window.partitionBy("source", "epoch").orderBy("within"))
+    cut = (rows.join(small_side(last), own).select("_plan.source", "_plan.epoch", "_plan.room", within.alias("within"), "_tokens")
            .withColumn("taken", running).where(F.col("taken") > F.col("room"))
            .groupBy("source", "epoch").agg(F.min("within").alias("end")).select(F.struct("*").alias("_cut")))
     ends = F.col("_plan.source").eqNullSafe(F.col("_cut.source")) & (F.col("_plan.epoch") == F.col("_cut.epoch"))
     plan = (plan.join(cut, ends & (F.col("_plan.room") < F.col("_plan.tokens")), "left")
             .select("_plan", F.coalesce("_cut.end", F.lit(1.0)).alias("_end")))
     place = (F.col("_plan.before") + within * F.col("_plan.tokens")) / F.greatest("_plan.all_tokens", F.lit(1))
+    turn = F.least((F.col("_plan.epoch") - 1 + place) / F.greatest("_plan.passes", F.lit(1e-9)), F.lit(1.0))
     return (rows.join(small_side(plan), own).where(within < F.col("_end"))
-            .select(*docs.drop("epoch", "turn").columns, F.col("_plan.epoch").alias("epoch"),
-                    F.least((F.col("_plan.epoch") - 1 + place) / F.greatest("_plan.passes", F.lit(1e-9)), F.lit(1.0)).alias("turn")))
+            .select(*[F.col("_doc").getField(c).alias(c) for c in kept], F.col("_plan.epoch").alias("epoch"), turn.alias("turn")))
