@@ -74,6 +74,21 @@ def test_version_history_and_alerts_from_stream(spark, sf001, shard_dir, scratch
     assert got == want
 
 
+def test_a_replayed_micro_batch_counts_once(spark, sf001, shard_dir, scratch_dir, monkeypatch):
+    """The last micro-batch stops after its tables are written, and is run again."""
+    replay = lambda stream, process, checkpoint: run(stream, lambda batch, i: (process(batch, i), process(batch, i)), checkpoint)
+    run = sc.run_stream
+    monkeypatch.setattr(sc, "run_stream", replay)
+    a = Archive(spark, sf001)
+    cols = ["window_start", "content_id", "n_captures", "page_downl_date_first", "page_downl_date_last", "url"]
+    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir), a.sites(), f"{scratch_dir}/v", ("2009-06-01", "2010-06-01", "2011-06-01"))
+    assert spark_rows(v) == spark_rows(catalog.version_history(spark, sf001).select(*cols))
+    changes = sc.stream_change_alerts(spark, capture_record_stream(spark, shard_dir), a.watch(), f"{scratch_dir}/c")
+    assert spark_rows(changes) == spark_rows(documents.change_timeline(spark, sf001))
+    alerts = spark.read.parquet(f"{scratch_dir}/c/alerts").groupBy("url", "content_id").agg(F.min("first_day"))
+    assert spark_rows(alerts)[1] == spark_rows(changes)[1]
+
+
 def test_fragment_index_from_payload_stream(spark, sf001, scratch_dir):
     d = os.path.join(scratch_dir, "payload-arrivals")
     _shards(f"{sf001}/payload_records.parquet", d, "payload_records", 3)

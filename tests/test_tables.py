@@ -1,4 +1,4 @@
-"""Versioned tables: partition-scoped commits, replays and merged versions."""
+"""Tables that grow by batches: replays, upserts and merged versions."""
 
 from __future__ import annotations
 
@@ -6,42 +6,16 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.helpers import rows_of, spark_rows
 from webstrata.plans import catalog, ingest
-from webstrata.sinks.tables import BatchSet, VersionedTable
+from webstrata.sinks.tables import BatchSet
 
 SCHEMA = T.StructType([T.StructField("w", T.DateType()), T.StructField("k", T.StringType()),
                        T.StructField("n", T.LongType())])
 
 
-def _add(cur, rows):
-    return cur.unionByName(rows).groupBy("w", "k").agg(F.sum("n").cast("long").alias("n"))
-
-
-def test_commit_rewrites_only_touched_partitions(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "parted")
-    t = VersionedTable(spark, path, SCHEMA, partition="w")
-    w1, w2 = dt.date(2010, 1, 1), dt.date(2011, 1, 1)
-    a = spark.createDataFrame([(w1, "x", 1), (w2, "x", 2), (w2, "y", 3)], SCHEMA)
-    b = spark.createDataFrame([(w2, "y", 10), (w2, "z", 1)], SCHEMA)
-    assert t.commit("a", lambda cur: _add(cur, a), touched=a)
-    assert t.commit("b", lambda cur: _add(cur, b), touched=b)
-    assert not t.commit("b", lambda cur: _add(cur, b), touched=b)
-    _, _, parts = t._head()
-    assert parts == {"2010-01-01": 0, "2011-01-01": 1}
-    assert not os.path.exists(os.path.join(path, "v=1", "_part=2010-01-01"))
-    _, got = spark_rows(t.read())
-    assert got == rows_of([(w1, "x", 1), (w2, "x", 2), (w2, "y", 13), (w2, "z", 1)])
-    # a build that leaves a partition empty removes it from the table
-    assert t.commit("c", lambda cur: cur.where(F.col("w") != F.lit(w1)),
-                    touched=spark.createDataFrame([(w1, "x", 0)], SCHEMA))
-    _, got = spark_rows(t.read())
-    assert got == rows_of([(w2, "x", 2), (w2, "y", 13), (w2, "z", 1)])
-
-
 def test_batch_set_replay_keeps_one_copy(spark, scratch_dir):
     s = BatchSet(spark, os.path.join(scratch_dir, "seen"), T.StructType([T.StructField("id", T.StringType())]))
     assert s.read().count() == 0
@@ -71,13 +45,11 @@ def test_batch_set_latest_row_per_key(spark, scratch_dir):
     assert rest == rows_of([(w, "x", 1), (w, "x", 2), (w, "y", 2), (w, "z", 1)])
 
 
-def test_unreadable_log_is_not_an_empty_table(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "broken")
-    t = VersionedTable(spark, path, SCHEMA)
-    assert t.read().count() == 0
-    rows = spark.createDataFrame([(dt.date(2010, 1, 1), "x", 1)], SCHEMA)
-    t.commit("a", lambda cur: cur.unionByName(rows))
-    with open(os.path.join(path, "_log", "0", "part-made-up.json.gz"), "wb") as f:
-        f.write(b"made up for the test: not gzip")
+def test_an_unreadable_table_is_not_an_empty_one(spark, scratch_dir):
+    s = BatchSet(spark, os.path.join(scratch_dir, "broken"), SCHEMA)
+    assert s.read().count() == 0
+    os.makedirs(os.path.join(scratch_dir, "broken", "batch=0"))
+    with open(os.path.join(scratch_dir, "broken", "batch=0", "part-0.parquet"), "wb") as f:
+        f.write(b"made up for the test: not Parquet")
     with pytest.raises(Exception):
-        t.read().count()
+        s.read().count()

@@ -63,17 +63,23 @@ def version_history(windowed: DataFrame) -> DataFrame:
     ``crawl_id``, ``crawl_date`` and ``page_downl_date`` list the sessions,
     crawl times and download times in history order, repeats kept.  The
     scalar columns are the same as :func:`version_summary`.
+
+    A content id can have a large share of all captures.  So the captures of
+    each month are sorted on their own, and the sorted months then only follow
+    each other in the version's row.
     """
-    hist = F.array_sort(F.collect_list(F.struct(
-        *[F.col(c) for c in HISTORY_KEY], F.col("crawl_ts"))))
-    grouped = (windowed.groupBy("window_start", "window_end", "content_id")
-               .agg(F.count(F.lit(1)).alias("n_captures"),
-                    F.min("crawl_ts").alias("crawl_date_first"),
-                    F.max("crawl_ts").alias("crawl_date_last"),
-                    F.min("download_ts").alias("page_downl_date_first"),
-                    F.max("download_ts").alias("page_downl_date_last"),
-                    _last_attributes().alias("last"),
-                    hist.alias("hist")))
+    key = ["window_start", "window_end", "content_id"]
+    captures = F.array_sort(F.collect_list(F.struct(*HISTORY_KEY, "crawl_ts")))
+    last = F.max(F.struct(*HISTORY_KEY, "active", "corpus", "mime_type", "client_country", "client_lang"))
+    months = (windowed.groupBy(*key, F.date_trunc("month", "download_ts").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("crawl_ts").alias("crawl_first"), F.max("crawl_ts").alias("crawl_last"),
+                   F.min("download_ts").alias("download_first"), last.alias("last"), captures.alias("captures")))
+    in_order = F.array_sort(F.collect_list(F.struct("month", "captures")))
+    grouped = (months.groupBy(*key)
+               .agg(F.sum("n").alias("n_captures"), F.min("crawl_first").alias("crawl_date_first"), F.max("crawl_last").alias("crawl_date_last"),
+                    F.min("download_first").alias("page_downl_date_first"), F.max("last").alias("last"),
+                    F.flatten(F.transform(in_order, lambda m: m["captures"])).alias("hist"))
+               .withColumn("page_downl_date_last", F.col("last.download_ts")))
     return grouped.select(
         "window_start", "window_end", "content_id", "n_captures",
         F.transform("hist", lambda h: h["crawl_session"]).alias("crawl_id"),

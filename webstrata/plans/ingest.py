@@ -12,7 +12,7 @@ from webstrata.operators import selection
 from webstrata.operators.versions import HISTORY_KEY
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
 from webstrata.session import run_dir, stored, use_utc
-from webstrata.sinks.tables import VersionedTable, write_by_content
+from webstrata.sinks.tables import BatchSet, write_by_content
 from webstrata.sources import json_lines
 from webstrata.sources.archive import read_table
 
@@ -111,23 +111,18 @@ def version_partials(windowed: DataFrame) -> DataFrame:
             .withColumn("url", F.col("last_key.url")))
 
 
-def merge_version_state(current: DataFrame, partial: DataFrame) -> DataFrame:
-    """Combine two version states: counts add, first/last take min/max and
-    the URL follows the later history key."""
-    both = current.unionByName(partial)
-    return (both.groupBy("window_start", "content_id")
+def combine_versions(partials: DataFrame) -> DataFrame:
+    """One row per version from the partial states of any number of batches.
+
+    Counts add up, first and last times take the minimum and maximum, and the
+    URL follows the latest history key.
+    """
+    return (partials.groupBy("window_start", "content_id")
             .agg(F.sum("n_captures").cast("long").alias("n_captures"),
                  F.min("page_downl_date_first").alias("page_downl_date_first"),
                  F.max("page_downl_date_last").alias("page_downl_date_last"),
                  F.max("last_key").alias("last_key"))
-            .withColumn("url", F.col("last_key.url")))
-
-
-def merge_shard(table: VersionedTable, shard_id: str, windowed: DataFrame) -> bool:
-    """Merge one shard of windowed captures into the versions table."""
-    partial = version_partials(windowed)
-    return table.commit(shard_id, lambda cur: merge_version_state(cur, partial),
-                        touched=windowed.select("window_start"))
+            .withColumn("url", F.col("last_key.url")).select(*MERGED_COLUMNS))
 
 
 def _windowed(a: Archive, captures: DataFrame, boundaries) -> DataFrame:
@@ -138,15 +133,12 @@ def _windowed(a: Archive, captures: DataFrame, boundaries) -> DataFrame:
 def merge_versions(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """Build a versions table from one shard of captures, then merge the
     other shard into it (shards split by the first hex digit of the record
-    id).  The second shard is offered twice; the log keeps it from being
-    counted again."""
+    id).  Each shard writes a folder of its own, so the second one, which is
+    merged twice as after a restart, is counted once."""
     a = Archive(spark, folder)
     caps = a.captures()
-    first = F.substring("record_id", 1, 1)
-    old = caps.where(first.isin(list("01234567")))
-    new = caps.where(~first.isin(list("01234567")))
-    table = VersionedTable(spark, run_dir(spark, "versions"), VERSION_STATE, partition="window_start")
-    merge_shard(table, "old", _windowed(a, old, boundaries))
-    merge_shard(table, "new", _windowed(a, new, boundaries))
-    merge_shard(table, "new", _windowed(a, new, boundaries))
-    return table.read().select(*MERGED_COLUMNS)
+    old = F.substring("record_id", 1, 1).isin(list("01234567"))
+    table = BatchSet(spark, run_dir(spark, "versions"), VERSION_STATE)
+    for shard, rows in (("old", caps.where(old)), ("new", caps.where(~old)), ("new", caps.where(~old))):
+        table.add(shard, version_partials(_windowed(a, rows, boundaries)))
+    return combine_versions(table.read())

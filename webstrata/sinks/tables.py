@@ -1,18 +1,6 @@
-"""Versioned tables on any Spark-supported file system.
-
-A table is a folder of snapshots ``v=<n>`` plus a commit log ``_log`` with
-one JSON row per committed snapshot naming the batches (shards,
-micro-batches) it contains.  Writing snapshot ``n`` from snapshot ``n-1``
-is a pure function, so a writer stopped before its commit simply writes the
-same snapshot again, and a batch already listed in the log is never applied
-twice.
-
-A table may be partitioned by one column whose values print as plain text
-(a date or an integer, such as a window start).  A commit then names the
-partition values a batch touches; only those partitions are read, rebuilt
-and written under ``v=<n>``, and the log maps every partition to the
-snapshot folder holding its current rows.  A batch of late captures for
-one window rewrites that window, not the table.
+"""Tables that grow batch by batch, and tables laid out for joins by content id.
+
+They are plain Parquet folders on any file system that Spark writes to.
 """
 
 from __future__ import annotations
@@ -26,15 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batches", T.ArrayType(T.StringType())),
-    T.StructField("parts", T.MapType(T.StringType(), T.LongType())),
-])
-
-_PART = "_part"
-
-
 def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a Parquet folder, none if nothing was written there yet.
 
@@ -77,96 +56,6 @@ def read_by_content(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(name)
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition: str | None = None):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.partition = partition
-
-    def _log(self) -> list:
-        try:
-            rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.path}/_log").collect())
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(rows, key=lambda r: r["version"])
-
-    def _head(self) -> tuple[int, list[str], dict[str, int]]:
-        log = self._log()
-        if not log:
-            return -1, [], {}
-        last = log[-1]
-        return last["version"], list(last["batches"] or []), dict(last["parts"] or {})
-
-    def head(self) -> tuple[int, list[str]]:
-        """Latest committed version and the batches it contains."""
-        v, batches, _ = self._head()
-        return v, batches
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _read_parts(self, parts: dict[str, int], values: list[str] | None = None) -> DataFrame:
-        """Rows of the given partitions (all when ``values`` is None)."""
-        keep = parts if values is None else {k: parts[k] for k in values if k in parts}
-        if not keep:
-            return self._empty()
-        paths = [f"{self.path}/v={ver}/{_PART}={val}" for val, ver in sorted(keep.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        v, _, parts = self._head()
-        if v < 0:
-            return self._empty()
-        if self.partition is not None:
-            return self._read_parts(parts)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
-
-    def contains(self, batch: str) -> bool:
-        return batch in self.head()[1]
-
-    def _written_parts(self, folder: str) -> list[str]:
-        """Partition values that have files in a snapshot folder."""
-        schema = T.StructType(self.schema.fields + [T.StructField(_PART, T.StringType())])
-        files = self.spark.read.schema(schema).parquet(folder).inputFiles()
-        marker = f"/{_PART}="
-        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
-
-    def commit(self, batch: str, build: Callable[[DataFrame], DataFrame],
-               touched: DataFrame | None = None) -> bool:
-        """Write ``build(current)`` as the next version, tagged with ``batch``.
-
-        For a partitioned table ``touched`` holds the partition column of the
-        batch's rows; ``current`` is then the rows of those partitions only,
-        and ``build`` must return rows of those partitions only.  Returns
-        False (and writes nothing) if ``batch`` is already in.
-        """
-        v, batches, parts = self._head()
-        if batch in batches:
-            return False
-        nxt = v + 1
-        folder = f"{self.path}/v={nxt}"
-        fields = self.schema.fieldNames()
-        if self.partition is None:
-            build(self.read()).select(*fields).write.mode("overwrite").parquet(folder)
-            new_parts = None
-        else:
-            # at most one row per partition value reaches the driver
-            values = sorted(str(r[0]) for r in touched.select(self.partition).distinct().collect()
-                            if r[0] is not None)
-            rows = build(self._read_parts(parts, values)).select(*fields)
-            (rows.withColumn(_PART, F.col(self.partition).cast("string"))
-             .write.mode("overwrite").partitionBy(_PART).parquet(folder))
-            written = set(self._written_parts(folder))
-            new_parts = {k: ver for k, ver in parts.items() if k not in values}
-            new_parts.update({k: nxt for k in values if k in written})
-        entry = self.spark.createDataFrame([(nxt, batches + [batch], new_parts)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/{nxt}")
-        return True
-
-
 class BatchSet:
     """An append-only table written as one folder per batch.
 
@@ -174,7 +63,8 @@ class BatchSet:
     batch twice; readers see every batch folder written so far.  Batch tags
     that sort as text in arrival order (zero-padded numbers) also make the
     set an upsert log: :meth:`latest` keeps, per key, the row of the last
-    batch, so each batch writes only its own rows.
+    batch, so each batch writes only its own rows.  Sets of partial aggregates
+    are combined by whoever reads them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):

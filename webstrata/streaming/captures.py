@@ -8,9 +8,8 @@ tables already written, in an order that makes a replayed micro-batch
   anti-join restricted to the micro-batch's day partitions;
 * aggregate views are recomputed for the days a micro-batch touches, from
   the store, and written with dynamic partition overwrite;
-* merged views are versioned tables whose commit log names the
-  micro-batches already applied; the versions table is partitioned by
-  window, so a micro-batch rewrites only the windows its captures fall in.
+* merged views keep the partial result of each micro-batch in a folder of
+  its own, which a replay overwrites; readers combine them.
 """
 
 from __future__ import annotations
@@ -23,9 +22,9 @@ from pyspark.sql import types as T
 
 from webstrata import schemas
 from webstrata.operators import selection
-from webstrata.plans.ingest import (VERSION_STATE, MERGED_COLUMNS, by_day_ranges, merge_version_state,
-                                    version_partials)
-from webstrata.sinks.tables import VersionedTable, read_if_there
+from webstrata.plans.ingest import VERSION_STATE, by_day_ranges, combine_versions, version_partials
+from webstrata.session import stored
+from webstrata.sinks.tables import BatchSet, read_if_there
 from webstrata.sources import archive
 
 
@@ -116,25 +115,32 @@ def stream_daily_captures(spark: SparkSession, stream: DataFrame, out: str) -> D
     return read_if_there(spark, daily_path, DAILY_SCHEMA).select("site", "day", "n_captures", "n_urls")
 
 
+COUNTED_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("day", T.DateType())])
+
+
 def stream_version_history(spark: SparkSession, stream: DataFrame, sites: DataFrame, out: str,
                            boundaries) -> DataFrame:
-    """Keep a versions table current as captures (late ones too) arrive."""
-    store = CaptureStore(spark, f"{out}/store")
-    table = VersionedTable(spark, f"{out}/versions", VERSION_STATE, partition="window_start")
+    """Keep a versions table current as captures (late ones too) arrive.
+
+    Each micro-batch writes the partial state of its versions and the ids of
+    the captures it counted, as folders of its own.  Captures that another
+    micro-batch counted are left out, so a replayed one writes the same again.
+    """
+    versions = BatchSet(spark, f"{out}/versions", VERSION_STATE)
+    counted = BatchSet(spark, f"{out}/counted", COUNTED_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        caps, rej = store.split(batch)
-        new = store.unseen(caps).persist()
-        sel = selection.assign_windows(
-            selection.exclude_urls(selection.filter_sites(new, sites)), boundaries)
-        partial = version_partials(sel)
-        table.commit(f"batch-{batch_id}", lambda cur: merge_version_state(cur, partial),
-                     touched=sel.select("window_start"))
-        store.append(new, rej)
-        new.unpersist()
+        tag = f"{batch_id:012d}"
+        selected = stored(archive.scan_captures(batch, lambda c: selection.assign_windows(
+            selection.exclude_urls(selection.filter_sites(c, sites)), boundaries)), "micro-batch")
+        first, last = selected.agg(F.min("day"), F.max("day")).first()
+        known = counted.read(exclude=tag).where(F.col("day").between(F.lit(first), F.lit(last))).select("record_id")
+        new = selected.join(known, "record_id", "left_anti")
+        versions.add(tag, version_partials(new))
+        counted.add(tag, new)
 
     run_stream(stream, process, f"{out}/_checkpoint")
-    return table.read().select(*MERGED_COLUMNS)
+    return combine_versions(versions.read())
 
 
 CHANGE_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
@@ -145,29 +151,27 @@ CHANGE_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
 def stream_change_alerts(spark: SparkSession, stream: DataFrame, watch: DataFrame, out: str) -> DataFrame:
     """Emit new (or earlier-dated) versions of watched URLs as they arrive.
 
-    The change table keeps the smallest day per (url, content); each
-    micro-batch's new or lowered rows are written as that batch's alerts,
-    replaced if the batch is replayed.
+    Each micro-batch writes the first day on which it saw each (url, content)
+    and, as alerts, those that no other micro-batch saw as early.  Both are
+    replaced if it is replayed.
     """
-    table = VersionedTable(spark, f"{out}/changes", CHANGE_SCHEMA)
+    changes = BatchSet(spark, f"{out}/changes", CHANGE_SCHEMA)
+    alerts = BatchSet(spark, f"{out}/alerts", CHANGE_SCHEMA)
     watch = watch.select("url", "site").distinct()
 
+    def first_days(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("url", "content_id").agg(F.min("day").alias("first_day"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        caps = archive.scan_captures(batch)
-        seen = (selection.watched_captures(caps, watch).groupBy("url", "content_id")
-                .agg(F.min("day").alias("first_day")))
-        seen = seen.persist()
-        current = table.read()
-        alerts = (seen.join(current.withColumnRenamed("first_day", "known"), ["url", "content_id"], "left")
-                  .where(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
-                  .select("url", "content_id", "first_day"))
-        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-        table.commit(f"batch-{batch_id}", lambda cur: cur.unionByName(seen)
-                     .groupBy("url", "content_id").agg(F.min("first_day").alias("first_day")))
-        seen.unpersist()
+        tag = f"{batch_id:012d}"
+        seen = stored(first_days(archive.scan_captures(batch, lambda c: selection.watched_captures(c, watch))), "micro-batch")
+        known = first_days(changes.read(exclude=tag).withColumnRenamed("first_day", "day")).withColumnRenamed("first_day", "known")
+        alerts.add(tag, seen.join(known, ["url", "content_id"], "left")
+                   .where(F.col("known").isNull() | (F.col("first_day") < F.col("known"))))
+        changes.add(tag, seen)
 
     run_stream(stream, process, f"{out}/_checkpoint")
-    return table.read()
+    return first_days(changes.read().withColumnRenamed("first_day", "day"))
 
 
 HOURLY_SCHEMA = "site string, hour_start timestamp, n_captures bigint, day date"
