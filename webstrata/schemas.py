@@ -43,6 +43,15 @@ LINK_CHECKS = T.StructType([
     T.StructField("content", S),
 ])
 
+RECRAWL_ANSWERS = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("url", S),
+    T.StructField("date", S),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("headers", T.ArrayType(T.StructType([T.StructField("name", S), T.StructField("value", S)]))),
+    T.StructField("content", S),
+])
+
 CAPTURE_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("line", S),
