@@ -76,3 +76,9 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     frequent = frequent_words(docs)
     assert len(frequent) == 0 and score_documents(docs, fit_network(docs, frequent), frequent).count() == 0
+
+
+def test_only_the_wanted_columns_are_passed_on(spark):
+    docs = spark.createDataFrame([(1, prose(1, 50), "x")], "doc_id long, text string, n_words string")
+    frequent = frequent_words(docs)
+    assert score_documents(docs, fit_network(docs, frequent), frequent, keep=["doc_id"]).columns == ["doc_id", "n_words", "log_likelihood"]

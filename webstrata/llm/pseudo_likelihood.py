@@ -241,13 +241,13 @@ def _rare_words(code: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.nd
 
 
 def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: str = "text",
-                    counts: DataFrame | None = None) -> DataFrame:
+                    counts: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """Add ``n_words`` and ``log_likelihood``, the summed log-probabilities of all words.
 
     ``counts`` are the ``word_counts`` of the corpus, by default those of
     ``docs``; a word that they lack counts as one that occurs once.  A null
-    text, or one without words, has 0 for both.  Columns of ``docs`` with
-    these names are replaced.
+    text, or one without words, has 0 for both.  ``keep`` names the columns of
+    ``docs`` to return, by default all; those with these names are replaced.
     """
     counts = word_counts(docs, text) if counts is None else counts
     rare = counts.where(~F.col("code").isin(frequent.view(np.int64).tolist()))
@@ -277,7 +277,7 @@ def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: s
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x), t)) for x, t in ((codes, pa.int64()), (times, pa.int32()))]
         return pa.StructArray.from_arrays([pa.array(n_words), pa.array(total), *lists], ["n_words", "log_likelihood", "codes", "times"])
 
-    kept = [c for c in docs.columns if c.lower() not in ("n_words", "log_likelihood")]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("n_words", "log_likelihood")]
     scored = stored(docs.select(*kept, score(F.col(text)).alias("_score"), F.monotonically_increasing_id().alias("_row")), "word-scores")
     # the logarithm of a count of 1 is 0, so only repeated words have to meet their counts
     own = scored.select("_row", F.explode(F.arrays_zip("_score.codes", "_score.times")).alias("w")).select("_row", "w.codes", "w.times")

@@ -71,7 +71,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     counts = pseudo_likelihood.word_counts(docs)
     frequent = pseudo_likelihood.most_frequent(counts)
-    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_network(docs, frequent), frequent, counts=counts)
+    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_network(docs, frequent), frequent, counts=counts, keep=["doc_id"])
     return scored.select("doc_id", "n_words", "log_likelihood",
                          (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("per_word"))
 
