@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from webstrata.session import stored
+
 SHARD_ROWS = 16_384
 LEAF_ROWS = 128
 #: Queries that one pass over the vectors answers; they are sent to all tasks.
@@ -168,7 +170,8 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str = "v
             block = asked.where((F.size("vector") == size) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == i))
             ids, asking = _arrays(block.orderBy("id"), size)
             floor = _first_floor(ids, asking, some_ids, some[firsts], k)
-            found = found.union(rows.mapInArrow(_search(ids, asking, floor, k), found.schema))
+            # written before the next block is asked, so only one block is held at a time
+            found = found.union(stored(rows.mapInArrow(_search(ids, asking, floor, k), found.schema), "nearest"))
     once = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
