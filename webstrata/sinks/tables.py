@@ -38,20 +38,20 @@ def write_by_content(rows: DataFrame, path: str, finish: Callable[[DataFrame], D
     spark = rows.sparkSession
     buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"by_content_{uuid.uuid4().hex}"
     once = finish(rows.repartition(buckets, "content_id").dropDuplicates(["content_id"]))
-    once.write.mode("overwrite").bucketBy(buckets, "content_id").sortBy("content_id").option("path", f"{path}/rows").saveAsTable(name)
+    once.write.mode("overwrite").bucketBy(buckets, "content_id").sortBy("content_id").option("path", path).saveAsTable(name)
     spark.sql(f"DROP TABLE {name}")  # the catalog's entry; the files of a table with a path stay
     layout = spark.createDataFrame([(buckets, once.schema.json())], "buckets int, fields string")
-    layout.coalesce(1).write.mode("overwrite").json(f"{path}/layout")
+    layout.coalesce(1).write.mode("overwrite").json(f"{path}_layout")
 
 
 def read_by_content(spark: SparkSession, path: str) -> DataFrame:
     """Rows that :func:`write_by_content` wrote, with their buckets."""
-    layout = spark.read.schema("buckets int, fields string").json(f"{path}/layout").first()
+    layout = spark.read.schema("buckets int, fields string").json(f"{path}_layout").first()
     fields = T.StructType.fromJson(json.loads(layout.fields))
     name = f"by_content_{uuid.uuid5(uuid.NAMESPACE_URL, f'{path} {layout.buckets}').hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (content_id) SORTED BY (content_id) "
-              f"INTO {layout.buckets} BUCKETS LOCATION '{path}/rows'")
+              f"INTO {layout.buckets} BUCKETS LOCATION '{path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
