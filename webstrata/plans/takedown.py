@@ -38,7 +38,7 @@ def run_takedown(spark: SparkSession, folder: str, sites: DataFrame, out: str) -
               .join(domains, "domain", "left_semi"))
     gone = stored(by_url.select("record_id", "content_id").union(
         captures.where("url is null").join(names, "site", "left_semi").select("record_id", "content_id")).distinct(), "removed-captures")
-    kept = captures.join(gone.select("record_id"), "record_id", "left_anti").select("content_id")
+    kept = captures.join(gone.select("record_id"), "record_id", "left_anti").select("content_id").distinct()
     contents = stored(gone.where("content_id is not null").select("content_id").distinct()
                       .join(kept, "content_id", "left_anti"), "removed-contents")
     removed = []
