@@ -7,6 +7,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+import regex
 
 from tests.helpers import rows_of, spark_rows
 from webstrata.operators.redirects import resolve_redirects
@@ -90,11 +91,10 @@ def test_term_timeline(spark, folder):
     for text, t in first.items():
         month = t.date().replace(day=1)
         months[month] += 1
-        for word in set(re.findall(r"[^\W_]+", text.lower())) if text.isascii() else ():
+        for word in set(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", text.lower())):
             uses[word, month] += 1
-    found = {(r.word, r.month): r for r in web_history.term_timeline(spark, folder).collect()}
-    assert {k[1]: r.n_month for k, r in found.items()}.items() <= months.items()
-    assert all(found[k].n_texts >= n and found[k].share == found[k].n_texts / months[k[1]] for k, n in uses.items())
+    want = [(word, month, n, months[month], n / months[month]) for (word, month), n in uses.items()]
+    assert spark_rows(web_history.term_timeline(spark, folder))[1] == rows_of(want)
 
 
 def test_takedown_leaves_the_same_tables_site_by_site(spark, data_root, scratch_dir):

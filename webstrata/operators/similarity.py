@@ -40,8 +40,8 @@ def token_shingles(text: Column, n: int, lower: bool) -> Column:
     return F.element_at(F.transform(F.array(tokens), of), 1)
 
 
-def minhash_bands(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``(id, band, bucket)`` rows from ``(id, shingles)`` rows.
+def minhash_buckets(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``(id, buckets)`` rows, with a bucket for each band, from ``(id, shingles)`` rows.
 
     Shingles are exploded and each MinHash value is a ``min`` aggregate of
     a seeded hash, so the signature is one code-generated aggregation that
@@ -51,7 +51,7 @@ def minhash_bands(items: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Dat
     n = bands * rows
     sig = sh.groupBy("id").agg(*[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(n)])
     buckets = [F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
-    return sig.select("id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    return sig.select("id", F.array(*buckets).alias("buckets"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -66,17 +66,18 @@ def similar_pairs(items: DataFrame, min_similarity: float, group: DataFrame | No
     because the signatures and both sides of the scoring read it.  With ``group``
     (rows of ``id, g``) only pairs that share some ``g`` are considered; the
     group becomes part of the bucket key, so candidates never form across
-    groups.
+    groups.  An item of many groups meets them with one row, before its bands
+    are spread.
     """
     items = items.where(F.size("shingles") > 0)
     shared_dir(items.sparkSession)
     items = items.checkpoint(eager=True)
-    b = minhash_bands(items)
+    b = minhash_buckets(items)
+    keys = ["band", "bucket"]
     if group is not None:
         b = b.join(group.select("id", "g").distinct(), "id")
-        keys = ["g", "band", "bucket"]
-    else:
-        keys = ["band", "bucket"]
+        keys = ["g", *keys]
+    b = b.select("*", F.posexplode("buckets").alias("band", "bucket"))
     left = b.select(*keys, F.col("id").alias("a"))
     right = b.select(*keys, F.col("id").alias("b"))
     cand = left.join(right, keys).where(F.col("a") < F.col("b")).select("a", "b").distinct()

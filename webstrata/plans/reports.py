@@ -3,7 +3,7 @@ fragment circulation, sketches and near-duplicates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.functions.dates import utc_day
@@ -13,6 +13,7 @@ from webstrata.operators.documents import selected_contents
 from webstrata.plans.catalog import selected_windowed, url_attributes_of
 from webstrata.plans.documents import FragmentRun
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, Archive
+from webstrata.session import stored
 
 # ------------------------------------------------------------ URL history
 
@@ -221,15 +222,28 @@ def _text_ids(a: Archive) -> DataFrame:
             .select("content_id", sha256_hex(F.col("text")).alias("text_id")).distinct())
 
 
+def _per_text(texts: DataFrame, per_content: DataFrame, *totals: Column) -> DataFrame:
+    """Totals over the rows of all contents that carry a text, for each text.
+
+    Most texts of a page occur on that page alone, so they share their totals:
+    texts carried by the same contents, told by two hashes of their set, are
+    counted once.  A shared error page thus meets its many URLs once, not once
+    for each of its texts.
+    """
+    texts = stored(texts, "text-ids")
+    carried = texts.groupBy("text_id").agg(F.struct(*[F.bit_xor(F.xxhash64(F.lit(i), "content_id")).alias(f"h{i}") for i in range(2)]).alias("carriers"))
+    one_each = carried.groupBy("carriers").agg(F.min("text_id").alias("text_id"))
+    found = texts.join(one_each, "text_id").join(per_content, "content_id").groupBy("carriers").agg(*totals)
+    return carried.join(found, "carriers").drop("carriers")
+
+
 def cross_site_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """Identical fragment texts found on pages of several domains."""
     a = Archive(spark, folder)
     per = (a.captures().select("content_id", url_domain(F.col("url")).alias("domain"), "download_ts")
            .groupBy("content_id", "domain").agg(F.min("download_ts").alias("t")))
-    j = _text_ids(a).join(per, "content_id")
-    return (j.groupBy("text_id")
-            .agg(F.array_sort(F.collect_set(F.when(F.col("domain") != "", F.col("domain")))).alias("domains"),
-                 F.min("t").alias("first_seen"))
+    return (_per_text(_text_ids(a), per, F.array_sort(F.collect_set(F.when(F.col("domain") != "", F.col("domain")))).alias("domains"),
+                      F.min("t").alias("first_seen"))
             .withColumn("n_domains", F.size("domains").cast("long"))
             .where(F.col("n_domains") >= 2)
             .select("text_id", "n_domains", "domains", "first_seen"))
@@ -241,10 +255,8 @@ def fragment_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     per = (a.captures().where(F.col("download_ts").isNotNull())
            .groupBy("content_id", "url")
            .agg(F.min("download_ts").alias("lo"), F.max("download_ts").alias("hi")))
-    j = _text_ids(a).join(per, "content_id")
-    return j.groupBy("text_id").agg(
-        F.count_distinct("content_id").alias("n_contents"), F.count_distinct("url").alias("n_urls"),
-        F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"))
+    return _per_text(_text_ids(a), per, F.count_distinct("content_id").alias("n_contents"), F.count_distinct("url").alias("n_urls"),
+                     F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"))
 
 
 # ----------------------------------------------------------------- links
@@ -330,11 +342,16 @@ def near_duplicate_fragments(spark: SparkSession, folder: str, min_similarity: f
 
 
 def near_duplicate_versions(spark: SparkSession, folder: str, min_similarity: float = 0.8) -> DataFrame:
-    """Pairs of contents of one URL whose page texts are near duplicates."""
+    """Pairs of contents of one URL whose page texts are near duplicates.
+
+    URLs that always served one content have no pairs; their pages are not read.
+    """
     a = Archive(spark, folder)
-    caps = a.captures()
-    pairs = caps.select(F.col("content_id").alias("id"), F.col("url").alias("g")).distinct()
-    pages = extract.decode_payloads(a.selected_payloads(selected_contents(caps)))
+    served = a.captures().select("content_id", "url")
+    changing = served.groupBy("url").agg(F.min("content_id").alias("a"), F.max("content_id").alias("b")).where("a != b")
+    served = stored(served.distinct().join(changing, "url", "left_semi"), "changing-urls")
+    pairs = served.select(F.col("content_id").alias("id"), F.col("url").alias("g"))
+    pages = extract.decode_payloads(a.selected_payloads(selected_contents(served)))
     items = pages.select(F.col("content_id").alias("id"),
                          similarity.token_shingles(similarity.strip_tags(F.col("html")), 5,
                                                    lower=False).alias("shingles"))
