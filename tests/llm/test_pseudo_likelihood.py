@@ -51,9 +51,11 @@ def test_score_is_the_sum_over_all_words(spark):
         assert row.n_words == len(own) and row.log_likelihood == pytest.approx(total, rel=1e-4)
 
 
-def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch):
+@pytest.mark.parametrize("common", [0, 1, 1 << 16])
+def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch, common):
     """Invented words with one ending: each has its share of the ending's probability."""
     monkeypatch.setattr(pseudo_likelihood, "most_frequent", lambda counts: np.empty(0, np.uint64))
+    monkeypatch.setattr(pseudo_likelihood, "COMMON_WORDS", common)
     docs = spark.createDataFrame([(1, "maxing"), (1, "maxing"), (None, "maxing"), (2, "qzxing"), (3, "maxing qzxing maxing")], "doc_id long, text string")
     frequent, net = pseudo_likelihood.frequent_words(docs), new_network()
     scored = score_documents(docs.unionByName(spark.createDataFrame([(4, "newing")], docs.schema)), net, frequent, counts=pseudo_likelihood.word_counts(docs))

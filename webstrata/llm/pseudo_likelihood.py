@@ -36,6 +36,7 @@ GROUP = 32
 TOKENS = GROUP * GROUP
 ENDINGS = 256
 FREQUENT_WORDS = TOKENS - ENDINGS - 1  # token 0 stands for "outside the text"
+COMMON_WORDS = 1 << 16  # counts that every task holds; those of all other words are joined
 HIDDEN = 16
 BATCH = 4096
 ROUNDS = 3
@@ -255,6 +256,10 @@ def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: s
     for ending, n in rare.groupBy("ending").agg(F.sum("n")).collect():
         of_ending[ending] = np.log(n)
     less = np.concatenate([np.zeros(1 + FREQUENT_WORDS), of_ending])
+    # the logarithm of a count of 1 is 0, so only repeated words have to meet their counts
+    repeated = rare.where("n > 1")
+    common = repeated.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).select("code", F.log("n").alias("log_n")).toPandas().sort_values("code")
+    common_codes, common_logs = common["code"].to_numpy(np.int64), common["log_n"].to_numpy(float)
 
     @F.arrow_udf("struct<n_words:long,log_likelihood:double,codes:array<long>,times:array<int>>")
     def score(texts: pa.Array) -> pa.Array:
@@ -269,7 +274,13 @@ def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: s
             here = slice(first, first + len(offsets) - 1)
             n_words[here] = np.bincount(of, minlength=len(offsets) - 1)
             total[here] = sums_per_text(logs - less[token], of, len(offsets) - 1)
-            seldom = token > FREQUENT_WORDS
+            seldom = np.flatnonzero(token > FREQUENT_WORDS)
+            if len(common_codes):
+                code = found.code[seldom].view(np.int64)
+                at = np.minimum(np.searchsorted(common_codes, code), len(common_codes) - 1)
+                known = common_codes[at] == code
+                total[here] += sums_per_text(common_logs[at[known]], of[seldom[known]], len(offsets) - 1)
+                seldom = seldom[~known]
             code, n, sizes[here] = _rare_words(found.code[seldom], of[seldom], len(offsets) - 1)
             codes.append(code)
             times.append(n)
@@ -279,9 +290,8 @@ def score_documents(docs: DataFrame, net: Network, frequent: np.ndarray, text: s
 
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("n_words", "log_likelihood")]
     scored = stored(docs.select(*kept, score(F.col(text)).alias("_score"), F.monotonically_increasing_id().alias("_row")), "word-scores")
-    # the logarithm of a count of 1 is 0, so only repeated words have to meet their counts
     own = scored.select("_row", F.explode(F.arrays_zip("_score.codes", "_score.times")).alias("w")).select("_row", "w.codes", "w.times")
-    gained = (own.join(rare.where("n > 1").select("code", F.log("n").alias("log_n")), F.col("codes") == F.col("code"))
+    gained = (own.join(repeated.select("code", F.log("n").alias("log_n")), F.col("codes") == F.col("code"))
               .groupBy("_row").agg(F.sum(F.col("times") * F.col("log_n")).alias("_gained")))
     return (scored.join(gained, "_row", "left")
             .select(*kept, "_score.n_words", (F.col("_score.log_likelihood") + F.coalesce("_gained", F.lit(0.0))).alias("log_likelihood")))
