@@ -18,6 +18,7 @@ JOBS = {
     "forum_threads": catalog.forum_threads,
     "url_attributes": catalog.url_attributes,
     "version_history": catalog.version_history,
+    "version_captures": catalog.version_captures,
     "window_version_report": catalog.window_version_report,
     "change_timeline": documents.change_timeline,
     "url_change_days": reports.url_change_days,

@@ -94,6 +94,22 @@ def test_history_order_and_latest_attributes(spark):
     assert v["n_captures"] == 3
 
 
+def test_long_history_has_the_order_of_the_arrays(spark):
+    """Captures without download time, session or both, several in one hour, and equal times."""
+    d, t = dt.date(2010, 1, 1), dt.datetime
+    times = [None, None, t(2010, 1, 1, 5, 59), t(2010, 1, 1, 5, 1), t(2010, 1, 1, 6), t(2010, 1, 1, 5, 1), None, t(2009, 12, 31, 23), t(1960, 1, 1)]
+    sessions = ["s@2", None, "s@1", None, "s@9", "s@1", "", "s@1", None]
+    rows = [(("r" if c == "a" else "x") + str(i), c, "http://u/", "s", d, when, session, when, "1", None, None, None, None)
+            for c in "ab" for i, (when, session) in enumerate(zip(times, sessions))]
+    w = selection.assign_windows(_caps(spark, rows), ["2010-01-01", "2011-01-01"])
+    found = versions.version_captures(w).orderBy("content_id", "position").collect()
+    assert [(r.content_id, r.position) for r in found] == [(c, i + 1) for c in "ab" for i in range(len(times))]
+    assert [r.record_id for r in found[:9]] == ["r1", "r6", "r0", "r8", "r7", "r3", "r5", "r2", "r4"]
+    for v in versions.version_history(w).collect():
+        own = [r for r in found if r.content_id == v.content_id]
+        assert v.crawl_id == [r.crawl_session for r in own] and v.page_downl_date == [r.download_ts for r in own]
+
+
 def test_change_timeline_returns_and_same_day(spark):
     d = dt.date
     rows = [("1", "A", "u", "s", d(2010, 1, 1)), ("2", "B", "u", "s", d(2010, 1, 2)),

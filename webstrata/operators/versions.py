@@ -9,7 +9,7 @@ first, which is a total order because record ids are unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_KEY = ["download_ts", "crawl_session", "url", "record_id"]
@@ -96,6 +96,28 @@ def version_history(windowed: DataFrame) -> DataFrame:
     )
 
 
+def version_captures(windowed: DataFrame) -> DataFrame:
+    """Version histories as a long table: one row for each capture, with its
+    ``position`` (from 1) in history order.
+
+    However often a content was captured, no row and no task holds its whole
+    history: the captures of each hour are numbered on their own (those
+    without a download time by session) and moved up by the number of
+    captures before them, which comes from counts alone.
+    """
+    version = ["window_start", "window_end", "content_id"]
+    hour = F.coalesce(F.unix_seconds(F.date_trunc("hour", "download_ts")), F.lit(-1 << 62)).alias("hour")
+    session = F.when(F.col("download_ts").isNull(), F.coalesce("crawl_session", F.lit(""))).otherwise("").alias("untimed")
+    captures = windowed.select(*version, hour, session, *HISTORY_KEY, "crawl_ts")
+    part = [*version, "hour", "untimed"]
+    earlier = Window.partitionBy(*version).orderBy("hour", "untimed").rowsBetween(Window.unboundedPreceding, -1)
+    before = (captures.groupBy(*part).agg(F.count("*").alias("n"))
+              .select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    own = F.row_number().over(Window.partitionBy(*part).orderBy(*[F.asc_nulls_first(c) for c in HISTORY_KEY]))
+    return (captures.withColumn("own", own).join(before, part)
+            .select(*version, (F.col("before") + F.col("own")).alias("position"), "record_id", "url", "crawl_session", "crawl_ts", "download_ts"))
+
+
 def window_version_report(versions: DataFrame, boundaries_days) -> DataFrame:
     """Per window: versions, new ones, carried-over ones and captures.
 

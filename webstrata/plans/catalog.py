@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from webstrata.functions.urls import sha256_hex, url_domain, url_space
 from webstrata.operators import sections, selection, versions
 from webstrata.plans.inputs import DEFAULT_BOUNDARIES, DEFAULT_RANGE, Archive
+from webstrata.session import stored
 
 
 def scan_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,12 @@ def version_history(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDAR
     return versions.version_history(selected_windowed(a, boundaries)).select(*versions.VERSION_COLUMNS)
 
 
+def version_captures(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
+    """The captures behind each page version, numbered in the order of its history."""
+    selected = selected_windowed(Archive(spark, folder), boundaries)
+    return versions.version_captures(stored(selected, "selected-captures"))
+
+
 def window_version_report(spark: SparkSession, folder: str, boundaries=DEFAULT_BOUNDARIES) -> DataFrame:
     """New and carried-over versions per window."""
     a = Archive(spark, folder)

@@ -251,7 +251,7 @@ SELECT p.mime_type, sum(p.n) AS n_captures, count(*) AS n_contents, count(s.n_by
 FROM per p LEFT JOIN sizes s USING (content_id) GROUP BY p.mime_type
 """
 
-VERSION_HISTORY_SQL = CAPTURES_CTE + SITES_CTE + """
+WINDOWED_CTE = CAPTURES_CTE + SITES_CTE + """
 , sel AS (
   SELECT *, CASE WHEN day < DATE '2010-06-01' THEN DATE '2009-06-01' ELSE DATE '2010-06-01' END AS window_start
   FROM captures
@@ -259,6 +259,19 @@ VERSION_HISTORY_SQL = CAPTURES_CTE + SITES_CTE + """
     AND position('/forum/archive/' IN url) = 0
     AND day >= DATE '2009-06-01' AND day < DATE '2011-06-01'
 )
+"""
+
+VERSION_CAPTURES_SQL = WINDOWED_CTE + """
+SELECT window_start,
+       CASE WHEN window_start = DATE '2009-06-01' THEN DATE '2010-06-01' ELSE DATE '2011-06-01' END AS window_end,
+       content_id,
+       row_number() OVER (PARTITION BY window_start, content_id
+                          ORDER BY download_ts NULLS FIRST, crawl_session NULLS FIRST, url NULLS FIRST, record_id) AS position,
+       record_id, url, crawl_session, crawl_ts, download_ts
+FROM sel
+"""
+
+VERSION_HISTORY_SQL = WINDOWED_CTE + """
 SELECT window_start,
        CASE WHEN window_start = DATE '2009-06-01' THEN DATE '2010-06-01' ELSE DATE '2011-06-01' END AS window_end,
        content_id, count(*) AS n_captures,
@@ -318,5 +331,6 @@ BY_QUERY = {
     "offsite_captures": OFFSITE_CAPTURES_SQL,
     "mime_profile": MIME_PROFILE_SQL,
     "version_history": VERSION_HISTORY_SQL,
+    "version_captures": VERSION_CAPTURES_SQL,
     "window_version_report": WINDOW_VERSION_REPORT_SQL,
 }
