@@ -44,9 +44,9 @@ def test_capture_ingest_and_daily_counts_survive_restart(spark, sf001, scratch_d
     src = f"{sf001}/capture_records.parquet"
     # the first run sees two shards; more shards arrive before the restart
     _shards(src, arrivals, "capture_records", 4, which=[0, 1])
-    sc.stream_daily_captures(spark, capture_record_stream(spark, arrivals), out)
+    sc.stream_daily_captures(spark, capture_record_stream(spark, arrivals, max_files_per_trigger=1), out)
     _shards(src, arrivals, "capture_records", 4, which=[2, 3])
-    daily = sc.stream_daily_captures(spark, capture_record_stream(spark, arrivals), out)
+    daily = sc.stream_daily_captures(spark, capture_record_stream(spark, arrivals, max_files_per_trigger=1), out)
     store = sc.CaptureStore(spark, f"{out}/store")
     _, caps = spark_rows(store.captures().select("record_id", "day"))
     _, want = spark_rows(catalog.scan_captures(spark, sf001).select("record_id", "day"))
@@ -61,13 +61,13 @@ def test_capture_ingest_and_daily_counts_survive_restart(spark, sf001, scratch_d
 
 def test_version_history_and_alerts_from_stream(spark, sf001, shard_dir, scratch_dir):
     a = Archive(spark, sf001)
-    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir), a.sites(),
+    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir, max_files_per_trigger=1), a.sites(),
                                   os.path.join(scratch_dir, "v"), ("2009-06-01", "2010-06-01", "2011-06-01"))
     cols = ["window_start", "content_id", "n_captures", "page_downl_date_first", "page_downl_date_last", "url"]
     _, got = spark_rows(v)
     _, want = spark_rows(catalog.version_history(spark, sf001).select(*cols))
     assert got == want
-    alerts = sc.stream_change_alerts(spark, capture_record_stream(spark, shard_dir), a.watch(),
+    alerts = sc.stream_change_alerts(spark, capture_record_stream(spark, shard_dir, max_files_per_trigger=1), a.watch(),
                                      os.path.join(scratch_dir, "alerts"))
     _, got = spark_rows(alerts)
     _, want = spark_rows(documents.change_timeline(spark, sf001))
@@ -81,9 +81,9 @@ def test_a_replayed_micro_batch_counts_once(spark, sf001, shard_dir, scratch_dir
     monkeypatch.setattr(sc, "run_stream", replay)
     a = Archive(spark, sf001)
     cols = ["window_start", "content_id", "n_captures", "page_downl_date_first", "page_downl_date_last", "url"]
-    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir), a.sites(), f"{scratch_dir}/v", ("2009-06-01", "2010-06-01", "2011-06-01"))
+    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir, max_files_per_trigger=1), a.sites(), f"{scratch_dir}/v", ("2009-06-01", "2010-06-01", "2011-06-01"))
     assert spark_rows(v) == spark_rows(catalog.version_history(spark, sf001).select(*cols))
-    changes = sc.stream_change_alerts(spark, capture_record_stream(spark, shard_dir), a.watch(), f"{scratch_dir}/c")
+    changes = sc.stream_change_alerts(spark, capture_record_stream(spark, shard_dir, max_files_per_trigger=1), a.watch(), f"{scratch_dir}/c")
     assert spark_rows(changes) == spark_rows(documents.change_timeline(spark, sf001))
     alerts = spark.read.parquet(f"{scratch_dir}/c/alerts").groupBy("url", "content_id").agg(F.min("first_day"))
     assert spark_rows(alerts)[1] == spark_rows(changes)[1]
@@ -97,7 +97,7 @@ def test_fragment_index_from_payload_stream(spark, sf001, scratch_dir):
     from webstrata.plans.catalog import selected_windowed
     v = versions.version_history(selected_windowed(a, ("2009-06-01", "2010-06-01", "2011-06-01")))
     out = os.path.join(scratch_dir, "index")
-    idx = si.stream_fragment_index(spark, payload_record_stream(spark, d), v, a.responses(), out)
+    idx = si.stream_fragment_index(spark, payload_record_stream(spark, d, max_files_per_trigger=1), v, a.responses(), out)
     _, got = spark_rows(idx)
     want_df = documents.export_index(spark, sf001)
     from webstrata.operators.documents import latest_per_id
@@ -112,7 +112,7 @@ def test_streams_read_folder_tables_and_shards_in_any_order(spark, sf001, shard_
     """One file, a folder written by Spark and shards in any order give equal hours."""
     folder = os.path.join(scratch_dir, "spark-written")
     spark.read.parquet(f"{sf001}/capture_records.parquet").repartition(3).write.parquet(f"{folder}/capture_records.parquet")
-    results = [spark_rows(sc.stream_session_activity(spark, capture_record_stream(spark, source), os.path.join(scratch_dir, f"hours-{i}")))[1]
+    results = [spark_rows(sc.stream_session_activity(spark, capture_record_stream(spark, source, max_files_per_trigger=1), os.path.join(scratch_dir, f"hours-{i}")))[1]
                for i, source in enumerate((sf001, folder, shard_dir))]
     assert results[0] and results[0] == results[1] == results[2]
     captures = Archive(spark, sf001).captures().where("download_ts is not null")
@@ -120,3 +120,12 @@ def test_streams_read_folder_tables_and_shards_in_any_order(spark, sf001, shard_
     hours = (captures.groupBy("site", F.date_trunc("hour", "download_ts").alias("h")).count()
              .select("site", "h", (F.col("h") + F.expr("INTERVAL 1 HOUR")).alias("end"), "count").where(F.col("end") <= F.lit(end)))
     assert results[0] == spark_rows(hours)[1]
+
+
+def test_small_files_share_a_micro_batch(spark, shard_dir, scratch_dir):
+    """Each micro-batch reads the tables kept so far, so files are taken together up to a size."""
+    largest = max(os.path.getsize(f"{shard_dir}/{f}") for f in os.listdir(shard_dir))
+    for i, (limit, most) in enumerate((({}, 1), ({"max_bytes_per_trigger": 2 * largest}, 3), ({"max_files_per_trigger": 1}, 4))):
+        rows = []
+        sc.run_stream(capture_record_stream(spark, shard_dir, **limit), lambda batch, _: rows.append(batch.count()), f"{scratch_dir}/{i}")
+        assert len(rows) <= most and sum(rows) == spark.read.parquet(shard_dir).count()

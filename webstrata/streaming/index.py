@@ -52,8 +52,8 @@ def stream_fragment_index(spark: SparkSession, payload_stream: DataFrame, versio
               .join(usable.select("content_id"), "content_id", "left_semi")
         frag_docs = docs.fragment_documents(docs.page_documents(vv, headers),
                                             extract.explode_fragments(usable))
-        new_rows = docs.latest_per_id(frag_docs).select(*INDEX_SCHEMA.fieldNames())
-        index.add(tag, new_rows)
+        # without the other fields, since each document repeats the whole history of its version
+        index.add(tag, docs.latest_per_id(frag_docs.select(*INDEX_SCHEMA.fieldNames())))
         seen.add(tag, payloads.select("content_id"))
         payloads.unpersist()
 
