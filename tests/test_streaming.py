@@ -129,3 +129,12 @@ def test_small_files_share_a_micro_batch(spark, shard_dir, scratch_dir):
         rows = []
         sc.run_stream(capture_record_stream(spark, shard_dir, **limit), lambda batch, _: rows.append(batch.count()), f"{scratch_dir}/{i}")
         assert len(rows) <= most and sum(rows) == spark.read.parquet(shard_dir).count()
+
+
+def test_a_day_is_replaced_by_one_file(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr("id", "date_add(date '2010-01-01', int(id % 2)) AS day").repartition(8)
+    for kept in (rows, rows.where("day = '2010-01-01' and id < 100")):
+        sc.replace_days(kept, f"{scratch_dir}/days")
+    days = spark.read.parquet(f"{scratch_dir}/days")
+    assert {(str(r.day), r["count"]) for r in days.groupBy("day").count().collect()} == {("2010-01-01", 50), ("2010-01-02", 2000)}
+    assert len(days.inputFiles()) == 2

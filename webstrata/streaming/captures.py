@@ -14,6 +14,7 @@ tables already written, in an order that makes a replayed micro-batch
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,9 @@ class CaptureStore:
         """Usable captures and rejects of a micro-batch, one per record id."""
         return archive.scan_captures(batch), archive.capture_rejects(batch)
 
-    def unseen(self, caps: DataFrame) -> DataFrame:
-        """Captures of the batch not yet in the store (same day partitions)."""
-        days = [r["day"] for r in caps.select("day").distinct().collect()]
-        if not days:
-            return caps.limit(0)
-        existing = self.captures().where(F.col("day").isin(days)).select("day", "record_id")
+    def unseen(self, caps: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+        """Captures not yet in the store, which is read for their ``days`` only."""
+        existing = self.captures().where(F.col("day").isin(days_of(caps) if days is None else days)).select("day", "record_id")
         return caps.join(existing, ["day", "record_id"], "left_anti")
 
     def append(self, new_caps: DataFrame, rejects: DataFrame) -> None:
@@ -78,6 +76,23 @@ class CaptureStore:
         seen = self.rejects().select("record_id")
         rejects.join(seen, "record_id", "left_anti").write.mode("append").parquet(self.rejects_path)
 
+    def add(self, batch: DataFrame) -> list[dt.date]:
+        """Append what a micro-batch has new, one row per record id; returns the days of all its captures."""
+        caps = stored(archive.scan_captures(batch), "micro-batch")
+        days = days_of(caps)
+        self.append(self.unseen(caps, days), archive.capture_rejects(batch))
+        return days
+
+
+def days_of(caps: DataFrame) -> list[dt.date]:
+    return [r["day"] for r in caps.select("day").distinct().collect()]
+
+
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Replace the days that ``rows`` hold in a table with a folder, and one file, for each day."""
+    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
 
 def stream_capture_ingest(spark: SparkSession, stream: DataFrame, out: str) -> CaptureStore:
     """Ingest capture records into the store under ``out``."""
@@ -100,16 +115,13 @@ def stream_daily_captures(spark: SparkSession, stream: DataFrame, out: str) -> D
     daily_path = f"{out}/daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        caps, rej = store.split(batch)
-        store.append(store.unseen(caps), rej)
-        days = [r["day"] for r in caps.select("day").distinct().collect()]
+        days = store.add(batch)
         if not days:
             return
         touched = store.captures().where(F.col("day").isin(days))
         agg = touched.groupBy("site", "day").agg(
             F.count(F.lit(1)).alias("n_captures"), F.count_distinct("url").alias("n_urls"))
-        (agg.select("site", "n_captures", "n_urls", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path))
+        replace_days(agg.select("site", "n_captures", "n_urls", "day"), daily_path)
 
     run_stream(stream, process, f"{out}/_checkpoint")
     return read_if_there(spark, daily_path, DAILY_SCHEMA).select("site", "day", "n_captures", "n_urls")
