@@ -201,14 +201,11 @@ def stream_session_activity(spark: SparkSession, stream: DataFrame, out: str) ->
     hourly_path = f"{out}/hourly"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        caps, rej = store.split(batch)
-        store.append(store.unseen(caps), rej)
-        days = [r["day"] for r in caps.select("day").distinct().collect()]
+        days = store.add(batch)
         if days:
             touched = store.captures().where(F.col("day").isin(days) & F.col("download_ts").isNotNull())
-            (touched.groupBy("site", F.date_trunc("hour", "download_ts").alias("hour_start"), "day")
-             .agg(F.count(F.lit(1)).alias("n_captures")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_path))
+            replace_days(touched.groupBy("site", F.date_trunc("hour", "download_ts").alias("hour_start"), "day")
+                         .agg(F.count(F.lit(1)).alias("n_captures")), hourly_path)
 
     run_stream(stream, process, f"{out}/_checkpoint")
     # a day as written can hold downloads of two UTC days
