@@ -61,10 +61,6 @@ class CaptureStore:
     def rejects(self) -> DataFrame:
         return read_if_there(self.spark, self.rejects_path, schemas.REJECTS)
 
-    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Usable captures and rejects of a micro-batch, one per record id."""
-        return archive.scan_captures(batch), archive.capture_rejects(batch)
-
     def unseen(self, caps: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
         """Captures not yet in the store, which is read for their ``days`` only."""
         existing = self.captures().where(F.col("day").isin(days_of(caps) if days is None else days)).select("day", "record_id")
@@ -99,8 +95,7 @@ def stream_capture_ingest(spark: SparkSession, stream: DataFrame, out: str) -> C
     store = CaptureStore(spark, f"{out}/store")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        caps, rej = store.split(batch)
-        store.append(store.unseen(caps), rej)
+        store.add(batch)
 
     run_stream(stream, process, f"{out}/_checkpoint")
     return store
