@@ -138,3 +138,11 @@ def test_a_day_is_replaced_by_one_file(spark, scratch_dir):
     days = spark.read.parquet(f"{scratch_dir}/days")
     assert {(str(r.day), r["count"]) for r in days.groupBy("day").count().collect()} == {("2010-01-01", 50), ("2010-01-02", 2000)}
     assert len(days.inputFiles()) == 2
+
+
+def test_version_history_joins_small_files_once(spark, sf001, shard_dir, scratch_dir):
+    """Four small files are compared with the counted captures together, not each on its own."""
+    boundaries = ("2009-06-01", "2010-06-01", "2011-06-01")
+    v = sc.stream_version_history(spark, capture_record_stream(spark, shard_dir), Archive(spark, sf001).sites(), f"{scratch_dir}/v", boundaries)
+    assert v.agg(F.sum("n_captures")).first()[0] == catalog.version_history(spark, sf001).agg(F.sum("n_captures")).first()[0]
+    assert [f for f in os.listdir(f"{scratch_dir}/v/counted") if f.startswith("batch=")] == ["batch=000000000000"]
