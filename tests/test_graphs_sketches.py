@@ -120,6 +120,16 @@ def test_similar_pairs_recall_and_exactness(spark):
         assert v == pytest.approx(want[k])
 
 
+def test_buckets_are_not_broadcast(spark, capsys):
+    """Each item has a row for each band, which would fill the memory of every task."""
+    buckets = spark.createDataFrame([(1, "x", [5, 6]), (2, "x", [5, 7]), (3, "y", [9, 7]), (4, "x", [7, 5])], "n long, g string, buckets array<long>")
+    for within, want in (((), [(1, 2), (2, 3)]), (("g",), [(1, 2)])):
+        pairs = similarity.bucket_pairs(buckets, *within)
+        pairs.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert sorted(map(tuple, pairs.collect())) == want
+
+
 def test_near_duplicate_versions_match_all_pairs(spark, data_root):
     """Every pair of contents sharing a URL, scored in plain Python."""
     folder = f"{data_root}/sf0.01"

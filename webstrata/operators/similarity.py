@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.session import shared_dir
+from webstrata.session import stored
 
 BANDS = 20
 ROWS = 5
@@ -59,31 +59,37 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def bucket_pairs(buckets: DataFrame, *within: str) -> DataFrame:
+    """Pairs ``(na, nb)``, ``na < nb``, of items ``n`` that share a bucket and the columns ``within``.
+
+    Joined by sorting: spread over the bands, the buckets are many times larger
+    than Spark takes them for, so it would broadcast them.
+    """
+    b = buckets.select("n", *within, F.posexplode("buckets").alias("band", "bucket"))
+    left, right = b.withColumnRenamed("n", "na"), b.withColumnRenamed("n", "nb")
+    return left.hint("merge").join(right, [*within, "band", "bucket"]).where("na < nb").select("na", "nb").distinct()
+
+
 def similar_pairs(items: DataFrame, min_similarity: float, group: DataFrame | None = None) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, with exact Jaccard >= ``min_similarity``.
 
-    ``items`` has ``id`` and a ``shingles`` array; it is checkpointed once
-    because the signatures and both sides of the scoring read it.  With ``group``
-    (rows of ``id, g``) only pairs that share some ``g`` are considered; the
-    group becomes part of the bucket key, so candidates never form across
-    groups.  An item of many groups meets them with one row, before its bands
-    are spread.
+    ``items`` has a row of ``id`` and a ``shingles`` array for each item.  They are
+    stored with a short number, by which their buckets and the candidates go.
+    With ``group`` (rows of ``id, g``) only pairs that share some ``g`` are
+    considered; the group becomes part of the bucket key, so candidates never
+    form across groups.  An item of many groups meets them with one row, before
+    its bands are spread.
     """
-    items = items.where(F.size("shingles") > 0)
-    shared_dir(items.sparkSession)
-    items = items.checkpoint(eager=True)
-    b = minhash_buckets(items)
-    keys = ["band", "bucket"]
+    items = stored(items.where(F.size("shingles") > 0).withColumn("n", F.monotonically_increasing_id()), "shingles")
+    b = minhash_buckets(items.select(F.col("n").alias("id"), "shingles")).withColumnRenamed("id", "n")
     if group is not None:
-        b = b.join(group.select("id", "g").distinct(), "id")
-        keys = ["g", *keys]
-    b = b.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    left = b.select(*keys, F.col("id").alias("a"))
-    right = b.select(*keys, F.col("id").alias("b"))
-    cand = left.join(right, keys).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sa = items.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    sb = items.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    scored = cand.join(sa, "a").join(sb, "b").select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
+        b = b.join(group.select("id", "g").distinct().join(items.select("id", "n"), "id").select("n", "g"), "n")
+    cand = stored(bucket_pairs(b) if group is None else bucket_pairs(b, "g"), "candidates")
+    met = items.join(cand.select(F.explode(F.array("na", "nb")).alias("n")), "n", "left_semi")
+    sa = met.select(F.col("n").alias("na"), F.col("id").alias("ia"), F.col("shingles").alias("sa"))
+    sb = met.select(F.col("n").alias("nb"), F.col("id").alias("ib"), F.col("shingles").alias("sb"))
+    scored = cand.join(sa, "na").join(sb, "nb").select(F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b"),
+                                                       jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
     return scored.where(F.col("similarity") >= F.lit(min_similarity))
 
 
