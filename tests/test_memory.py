@@ -30,6 +30,27 @@ def test_parsed_answers_do_not_pile_up():
     assert len(fragments.answer_array(pa.array([], pa.string()), fragments.parse_answer)) == 0
 
 
+def test_answers_are_parsed_once(spark, capsys):
+    """A filter on the parsed answers takes no second pass through Python."""
+    answers = spark.createDataFrame([("a", '[{"text": "x"}]'), ("b", "no JSON")], "content_id string, response string")
+    pages = extract.decode_fragment_json(answers)
+    pages.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.content_id, r.text) for r in pages.collect()] == [("a", "x")]
+
+
+def test_pages_are_segmented_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def segment(page: str) -> str:
+        calls.add(1)
+        return '[{"text": "x"}]'
+
+    pages = spark.range(20).selectExpr("string(id) AS content_id", "'<p>x' AS html")
+    assert len(extract.usable_pages(extract.segment_with(pages, segment)).collect()) == 20
+    assert calls.value == 20
+
+
 def test_segmented_pages_do_not_pile_up():
     class Pages:
         """Stands for a table of pages; gives the function that segments its batches."""
