@@ -30,6 +30,14 @@ def test_parsed_answers_do_not_pile_up():
     assert len(fragments.answer_array(pa.array([], pa.string()), fragments.parse_answer)) == 0
 
 
+def test_parsed_answers_are_handed_back_in_parts():
+    """A worker holds the fragments of a part of its batch, not of all of it."""
+    answers = pa.array(['[{"text": "a b"}]', "no JSON"] * 4000)
+    parts = list(fragments.answer_arrays(iter([answers, answers.slice(0, 3)]), fragments.parse_answer))
+    assert max(len(p) for p in parts) <= len(answers) / 4
+    assert [p["error"] for part in parts for p in part.to_pylist()] == [None, "not_json"] * 4001 + [None]
+
+
 def test_answers_are_parsed_once(spark, capsys):
     """A filter on the parsed answers takes no second pass through Python."""
     answers = spark.createDataFrame([("a", '[{"text": "x"}]'), ("b", "no JSON")], "content_id string, response string")
